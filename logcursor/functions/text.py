@@ -52,6 +52,4 @@ def no_time_set(ts: Column | str) -> Column:
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds, with fractions (microsecond precision)."""
-    return (
-        F.unix_micros(_col(later).cast("timestamp")) - F.unix_micros(_col(earlier).cast("timestamp"))
-    ) / F.lit(1_000_000.0)
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(1_000_000.0)

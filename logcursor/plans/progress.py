@@ -348,7 +348,8 @@ def time_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 LATEST_VERSIONS_CTE = """rec AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset"
-                                     ORDER BY "timestamp" DESC, value DESC NULLS LAST, key DESC NULLS LAST) AS rn
+                                     ORDER BY "timestamp" DESC, value DESC NULLS LAST, key DESC NULLS LAST,
+                                              timestamp_type DESC NULLS LAST, headers DESC NULLS LAST) AS rn
         FROM log_records) WHERE rn = 1)"""
 NO_TIME_SET_SQL = "TIMESTAMP '1969-12-31 23:59:59.999'"
 

@@ -58,12 +58,20 @@ def canon_rows(rows):
     return sorted(tuple(_canon(v) for v in r) for r in rows)
 
 
-def assert_same(df, sql: str, base_dir: str, rel_tol: float = 1e-6):
+def utf8(b):
+    """Reference decoding: UTF-8 with each maximal invalid sequence as U+FFFD."""
+    return None if b is None else bytes(b).decode("utf-8", "replace")
+
+
+def assert_same(df, sql: str, base_dir: str, rel_tol: float = 1e-6, fix=None):
+    """``fix``, when given, maps each SQL row (a tuple) before comparing."""
     got_rows = df.collect()
     con = duck(base_dir)
     res = con.execute(sql)
     want_cols = [d[0] for d in res.description]
     want_rows = res.fetchall()
+    if fix is not None:
+        want_rows = [fix(r) for r in want_rows]
     assert [c.lower() for c in df.columns] == [c.lower() for c in want_cols], (df.columns, want_cols)
     got, want = canon_rows(got_rows), canon_rows(want_rows)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
