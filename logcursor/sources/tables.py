@@ -34,11 +34,21 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS["log_records"]).parquet(path)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    hpath, fs = _file_system(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _file_system(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
 def stream_parquet(
