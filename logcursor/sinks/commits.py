@@ -45,14 +45,16 @@ class CommitLog:
         commits.select(*COMMIT_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.path)
         return self
 
-    def append(self, rows: DataFrame, metadata: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, metadata: str | None = None, single_file: bool = True) -> DataFrame:
         """Append commit rows and return exactly the rows written.
 
         ``rows`` has ``group_id, topic, partition, next_offset`` and optionally
         ``commit_seq``; without it each row gets one more than the highest
         ``commit_seq`` of its group and partition (rows with -1 included).
         The rows are materialised once, so the returned frame does not change
-        when the log grows. A failed write raises.
+        when the log grows. A failed write raises. ``single_file=False`` lets
+        every task write its share (for large appends such as per-record
+        commits).
         """
         if "commit_seq" not in rows.columns:
             top = self.read().groupBy(*GROUP_PARTITION).agg(F.max("commit_seq").alias("_top"))
@@ -73,5 +75,5 @@ class CommitLog:
             meta.alias("metadata"),
         )
         out = cut_lineage(out)
-        out.coalesce(1).write.mode("append").parquet(self.path)
+        (out.coalesce(1) if single_file else out).write.mode("append").parquet(self.path)
         return out
