@@ -288,3 +288,88 @@ def land_raw_log(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     )
     clean.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy(*PARTITION_KEY).parquet(f"{out}/clean")
     return read_or_empty(spark, f"{out}/clean", LOG_SCHEMA).select(*LOG_SCHEMA.fieldNames())
+
+
+# SQL statements of the jobs' results over the tables they read.
+_RECORDS_CTE = """rec AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset"
+                                     ORDER BY "timestamp" DESC, value DESC NULLS LAST, key DESC NULLS LAST,
+                                              timestamp_type DESC NULLS LAST, headers DESC NULLS LAST) AS rn
+        FROM log_records) WHERE rn = 1),
+cur AS (
+    SELECT group_id, topic, "partition", arg_max(next_offset, commit_seq) AS next_offset
+    FROM commits WHERE next_offset >= 0 GROUP BY ALL),
+top AS (SELECT group_id, topic, "partition", max(commit_seq) AS top FROM commits GROUP BY ALL),
+ext AS (SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS latest FROM log_records GROUP BY ALL),
+gp AS (SELECT DISTINCT g.group_id, g.topic, p."partition" FROM consumer_groups g JOIN topic_partitions p USING (topic))"""
+
+COMMIT_BATCH_OFFSETS_SQL = f"""WITH {_RECORDS_CTE},
+rng AS (SELECT gp.*, coalesce(c.next_offset, e.earliest, 0) AS f,
+               greatest(coalesce(c.next_offset, e.earliest, 0), coalesce(e.latest, 0)) AS u
+        FROM gp LEFT JOIN cur c USING (group_id, topic, "partition") LEFT JOIN ext e USING (topic, "partition"))
+SELECT rng.group_id, rng.topic, rng."partition", rng.u AS next_offset, coalesce(top.top, 0) + 1 AS commit_seq
+FROM rng LEFT JOIN top USING (group_id, topic, "partition")
+WHERE EXISTS (SELECT 1 FROM rec WHERE rec.topic = rng.topic AND rec."partition" = rng."partition"
+              AND rec."offset" >= rng.f AND rec."offset" < rng.u)"""
+
+RESET_GROUP_TO_TIME_SQL = f"""WITH {_RECORDS_CTE},
+hit AS (SELECT topic, "partition", min("offset") AS o FROM log_records WHERE "timestamp" >= TIMESTAMP '{DEFAULT_TIME}' GROUP BY ALL)
+SELECT gp.group_id, gp.topic, gp."partition", coalesce(hit.o, ext.latest, 0) AS next_offset,
+       coalesce(top.top, 0) + 1 AS commit_seq
+FROM gp LEFT JOIN hit USING (topic, "partition") LEFT JOIN ext USING (topic, "partition")
+LEFT JOIN top USING (group_id, topic, "partition")
+WHERE gp.group_id = 'billing-loader'"""
+
+RETENTION_TRIM_SQL = """WITH d AS (SELECT t.topic, t.retention_ms FROM topics t WHERE cleanup_policy = 'delete' AND retention_ms >= 0),
+r AS (SELECT topic, "partition", "offset", max("timestamp") AS ts FROM log_records JOIN d USING (topic) GROUP BY ALL),
+c AS (SELECT topic, max(ts) - to_milliseconds(any_value(d.retention_ms)) AS cutoff
+      FROM r JOIN d USING (topic) WHERE ts <> TIMESTAMP '1969-12-31 23:59:59.999' GROUP BY topic),
+p AS (SELECT r.topic, r."partition", min(r."offset") AS old_earliest,
+             coalesce(max(r."offset") FILTER (WHERE r.ts < c.cutoff AND r.ts <> TIMESTAMP '1969-12-31 23:59:59.999') + 1,
+                      min(r."offset")) AS new_earliest
+      FROM r LEFT JOIN c USING (topic) GROUP BY ALL)
+SELECT p.topic, p."partition", p.old_earliest, p.new_earliest,
+       (SELECT count(*) FROM r WHERE r.topic = p.topic AND r."partition" = p."partition" AND r."offset" < p.new_earliest) AS records_removed
+FROM p"""
+
+RATE_LIMITED_BACKFILL_SQL = f"""WITH {_RECORDS_CTE},
+g AS (SELECT DISTINCT group_id, topic, auto_offset_reset, max_records_per_batch AS m FROM consumer_groups
+      WHERE max_records_per_batch IS NOT NULL),
+s AS (SELECT gp.group_id, gp.topic, gp."partition", g.m,
+             CASE WHEN c.next_offset IS NULL THEN
+                       CASE WHEN g.auto_offset_reset = 'latest' THEN coalesce(e.latest, 0) ELSE coalesce(e.earliest, 0) END
+                  ELSE least(greatest(c.next_offset, coalesce(e.earliest, 0)), coalesce(e.latest, 0)) END AS start
+      FROM gp JOIN g USING (group_id, topic) LEFT JOIN cur c USING (group_id, topic, "partition")
+      LEFT JOIN ext e USING (topic, "partition")),
+k AS (SELECT s.group_id, s.topic, s."partition", s.start, rec."offset",
+             (row_number() OVER (PARTITION BY s.group_id, s.topic, s."partition" ORDER BY rec."offset") - 1) // s.m AS batch_no
+      FROM s JOIN rec ON rec.topic = s.topic AND rec."partition" = s."partition" AND rec."offset" >= s.start),
+b AS (SELECT group_id, topic, "partition", batch_no, any_value(start) AS start, max("offset") + 1 AS until_offset,
+             count(*) AS n_records FROM k GROUP BY ALL)
+SELECT group_id, topic, "partition", batch_no,
+       coalesce(lag(until_offset) OVER (PARTITION BY group_id, topic, "partition" ORDER BY batch_no), start) AS from_offset,
+       until_offset, n_records
+FROM b"""
+
+# Rows of the record consumer, with the value bytes the checking side renders.
+PARTITION_RECORD_CONSUMER_BYTES_SQL = f"""WITH {_RECORDS_CTE},
+s AS (SELECT gp.topic, gp."partition",
+             least(greatest(coalesce(c.next_offset, 0), coalesce(e.earliest, 0)), coalesce(e.latest, 0)) AS start
+      FROM gp LEFT JOIN cur c USING (group_id, topic, "partition") LEFT JOIN ext e USING (topic, "partition")
+      WHERE gp.group_id = 'capacity-report'),
+r AS (SELECT rec.topic, rec."partition", rec."offset", rec.value FROM rec JOIN s USING (topic, "partition") WHERE rec."offset" >= s.start),
+st AS (SELECT topic, "partition", min("offset") AS stop FROM r WHERE value = 'STOP'::BLOB GROUP BY ALL)
+SELECT r.topic, r."partition", r."offset",
+       row_number() OVER (PARTITION BY r.topic, r."partition" ORDER BY r."offset") AS seq, r.value
+FROM r LEFT JOIN st USING (topic, "partition") WHERE st.stop IS NULL OR r."offset" <= st.stop"""
+
+LAND_RAW_LOG_SQL = """WITH d AS (SELECT DISTINCT * FROM log_records),
+v AS (SELECT topic, "partition", "offset", count(*) AS n FROM d GROUP BY ALL),
+ok AS (SELECT d.* FROM d JOIN v USING (topic, "partition", "offset")
+       JOIN (SELECT DISTINCT topic, "partition" FROM topic_partitions) tp USING (topic, "partition")
+       WHERE v.n = 1 AND d."offset" >= 0)
+SELECT topic, "partition", "offset", key, value,
+       CASE WHEN "timestamp" = TIMESTAMP '1969-12-31 23:59:59.999' THEN NULL ELSE "timestamp" END AS "timestamp",
+       timestamp_type, headers
+FROM ok"""

@@ -48,7 +48,7 @@ def _canon(v):
     if isinstance(v, (list, tuple)):
         return (5, tuple(_canon(x) for x in v))
     if isinstance(v, dict):
-        return (6, tuple(sorted((k, _canon(x)) for k, x in v.items())))
+        return (5, tuple(_canon(x) for x in v.values()))
     if hasattr(v, "asDict"):
         return (6, tuple(_canon(x) for x in v))
     return (7, str(v))
