@@ -213,13 +213,14 @@ def exactly_once_table_sink(
     group: str = "search-indexer",
     max_files_per_trigger: int | None = None,
     work_dir: str | None = None,
+    checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Stream the log into an output table so each record appears exactly once.
 
     See ``ExactlyOnceTableRunner``: each batch lands in its own folder named by
     its commit number and becomes visible when that commit is saved. Passing
-    ``work_dir`` of an earlier run resumes it (its commits and output), with or
-    without the old checkpoint.
+    ``work_dir`` of an earlier run resumes it (its commits and output), with
+    its old checkpoint or, given ``checkpoint_dir``, a new one.
     """
     t = LogTables(spark, base_dir)
     ws = Workspace(spark, "exactly-once", root=work_dir)
@@ -229,7 +230,7 @@ def exactly_once_table_sink(
         commit_log = CommitLog(spark, ws("commits"))
     positions = GroupPositions(spark, group, commit_log, t.groups)
     runner = ExactlyOnceTableRunner(positions, ws("out"), RECORD_COLUMNS)
-    run_stream(subscribed_stream(t, positions, max_files_per_trigger), runner, ws("checkpoint"))
+    run_stream(subscribed_stream(t, positions, max_files_per_trigger), runner, checkpoint_dir or ws("checkpoint"))
     return read_committed(spark, ws("out"), commit_log, group, RECORD_SCHEMA)
 
 

@@ -56,7 +56,12 @@ def sqlite_connector(path: str) -> Callable[[], sqlite3.Connection]:
     return connect
 
 
-def _store_group(con, topic: str, partition: int, start: int, end: int, rows: list[tuple]) -> str:
+def store_partition_batch(con, topic: str, partition: int, start: int, end: int, rows: list[tuple]) -> str:
+    """Store one log partition's batch ``[start, end)`` in one transaction.
+
+    Returns ``stored`` or ``skipped`` (already stored); raises ``BatchGapError``
+    when the stored offset lies before ``start``.
+    """
     con.execute("BEGIN IMMEDIATE")
     try:
         cur = con.execute(
@@ -117,7 +122,7 @@ def _store_partitions(connect: Callable) -> Callable[[Iterator[pd.DataFrame]], I
 
         def flush():
             if current is not None:
-                status = _store_group(con, current[0], current[1], bounds[0], bounds[1], rows)
+                status = store_partition_batch(con, current[0], current[1], bounds[0], bounds[1], rows)
                 out.append((current[0], current[1], bounds[0], bounds[1], status))
 
         try:
