@@ -392,3 +392,44 @@ FROM e GROUP BY ALL"""
 # selected byte columns itself (UTF-8, invalid sequences as U+FFFD).
 RECORD_BYTES_SQL = f"""WITH {LATEST_VERSIONS_CTE}
 SELECT topic, "partition", "offset", key, value, "timestamp" FROM rec"""
+
+_BATCH_CTES = f"""{LATEST_VERSIONS_CTE},
+cur AS (SELECT group_id, topic, "partition", arg_max(next_offset, commit_seq) AS next_offset
+        FROM commits WHERE next_offset >= 0 GROUP BY ALL),
+ext AS (SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS latest FROM log_records GROUP BY ALL),
+gp AS (SELECT DISTINCT g.group_id, g.topic, p."partition" FROM consumer_groups g JOIN topic_partitions p USING (topic)),
+rng AS (SELECT gp.*, coalesce(c.next_offset, e.earliest, 0) AS f,
+               greatest(coalesce(c.next_offset, e.earliest, 0), coalesce(e.latest, 0)) AS until_offset
+        FROM gp LEFT JOIN cur c USING (group_id, topic, "partition") LEFT JOIN ext e USING (topic, "partition")),
+tagged AS (SELECT rng.group_id, rec.topic, rec."partition", rec."offset", rng.until_offset, rec.value
+           FROM rec JOIN rng ON rec.topic = rng.topic AND rec."partition" = rng."partition"
+           WHERE rec."offset" >= rng.f AND rec."offset" < rng.until_offset)"""
+
+# Statements whose byte columns the checking side decodes.
+TAG_WITH_RANGE_BYTES_SQL = f"""WITH {_BATCH_CTES}
+SELECT group_id, topic, "partition", "offset", until_offset, value FROM tagged"""
+
+PARTITION_SLICE_BYTES_SQL = f"""WITH {_BATCH_CTES}
+SELECT value FROM tagged WHERE group_id = 'billing-loader' AND topic = 'meter-readings' AND "partition" = 0"""
+
+PER_PARTITION_LOGIC_BYTES_SQL = f"""WITH {_BATCH_CTES}
+SELECT group_id, topic, "partition", until_offset, count(*) AS n_records, min("offset") AS first_offset,
+       max("offset") AS last_offset, CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS value_bytes,
+       arg_min_null(value, "offset") AS first_value, arg_max_null(value, "offset") AS last_value
+FROM tagged GROUP BY ALL"""
+
+ORDERED_DELIVERY_BYTES_SQL = f"""WITH {LATEST_VERSIONS_CTE}
+SELECT topic, "partition", "offset", row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS seq, value
+FROM rec"""
+
+RECORD_HANDLER_SQL = f"""WITH {LATEST_VERSIONS_CTE},
+s AS (SELECT topic, "partition", min("offset") AS stop FROM rec WHERE value = 'STOP'::BLOB GROUP BY ALL),
+k AS (SELECT rec.* FROM rec LEFT JOIN s USING (topic, "partition") WHERE s.stop IS NULL OR rec."offset" <= s.stop)
+SELECT topic, "partition", "offset",
+       row_number() OVER w AS seq,
+       CAST(sum(coalesce(octet_length(value), 0)) OVER w AS BIGINT) AS running_bytes,
+       coalesce(value = 'STOP'::BLOB, false) AS is_stop
+FROM k WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+SCAN_PARTITION_SQL = f"""WITH {LATEST_VERSIONS_CTE}
+SELECT "offset", key, value, "timestamp" FROM rec WHERE topic = 'audit-trail' AND "partition" = 0 AND "offset" >= 0"""

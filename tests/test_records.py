@@ -1,10 +1,13 @@
 """Record jobs against SQL statements (decoding done on the checking side)."""
 
+import contextlib
+import io
+
 import pytest
 
 from logcursor.plans import records as r
 from tests.conftest import data_dir
-from tests.oracle import assert_same, utf8
+from tests.oracle import assert_same, canon_rows, duck, utf8
 
 REC = r.RECORD_BYTES_SQL
 
@@ -58,3 +61,51 @@ def _check_fixed(df, sql, base, fix):
     want = [fix(x) for x in duck(base).execute(sql).fetchall()]
     got = [tuple(row) for row in df.collect()]
     assert canon_rows(got) == canon_rows(want)
+
+
+def _fixed(df, sql, base, fix):
+    want = [fix(x) for x in duck(base).execute(sql).fetchall()]
+    assert canon_rows([tuple(x) for x in df.collect()]) == canon_rows(want)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_batch_record_jobs(spark, dataset):
+    base = data_dir(dataset)
+    _fixed(r.tag_with_range(spark, base), r.TAG_WITH_RANGE_BYTES_SQL, base, lambda x: (*x[:5], utf8(x[5])))
+    _fixed(r.partition_slice(spark, base), r.PARTITION_SLICE_BYTES_SQL, base, lambda x: (utf8(x[0]),))
+    _fixed(
+        r.per_partition_logic(spark, base),
+        r.PER_PARTITION_LOGIC_BYTES_SQL,
+        base,
+        lambda x: (*x[:8], utf8(x[8]), utf8(x[9])),
+    )
+    _fixed(r.ordered_delivery(spark, base), r.ORDERED_DELIVERY_BYTES_SQL, base, lambda x: (*x[:4], utf8(x[4])))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_record_handler_and_scan(spark, dataset):
+    base = data_dir(dataset)
+    assert_same(r.record_handler(spark, base), r.RECORD_HANDLER_SQL, base)
+    assert_same(r.scan_partition(spark, base), r.SCAN_PARTITION_SQL, base)
+
+
+def explain(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def test_scan_partition_bounds_reach_the_scan(spark):
+    plan = explain(r.scan_partition(spark, data_dir("sf0.01"), until_offset=10**9))
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert pushed and "GreaterThanOrEqual(offset,0)" in pushed[0] and "LessThan(offset,1000000000)" in pushed[0]
+    assert "EqualTo(topic,audit-trail)" in pushed[0] and "EqualTo(partition,0)" in pushed[0]
+
+
+def test_progress_lookups_are_broadcast(spark):
+    from logcursor.plans import progress
+
+    plan = explain(progress.records_read(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan
+    assert "BroadcastExchange" in plan
