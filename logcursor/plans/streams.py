@@ -121,18 +121,21 @@ def stream_from_offsets(
     return latest_versions(read_or_empty(spark, ws("out"), RECORD_SCHEMA))
 
 
-def stream_from_latest(
-    spark: SparkSession, base_dir: str, topic: str | None = None, log_path: str | None = None
-) -> DataFrame:
-    """Emit only records that arrive after the query starts.
+def follow_from_latest(
+    spark: SparkSession,
+    log_path: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    topic: str | None = None,
+    processing_time: str | None = None,
+):
+    """Start a stream that emits only records arriving after it starts.
 
     The log's latest offsets are saved before the stream starts; the stream
-    then keeps records at or beyond them (all records of partitions that had
-    none). Over a log that receives nothing new, the result is empty.
+    keeps records at or beyond them (all records of partitions that had none)
+    and appends them to ``out_dir``. With ``processing_time`` the running query
+    is returned; otherwise the available input is drained first.
     """
-    t = LogTables(spark, base_dir)
-    ws = Workspace(spark, "stream-from-latest")
-    log_path = log_path or t.path("log_records")
     snapshot = cut_lineage(pos.log_extent(spark.read.schema(LOG_SCHEMA).parquet(log_path)).select(*PARTITION_KEY, "latest"))
     stream = stream_log(spark, log_path)
     if topic is not None:
@@ -140,15 +143,27 @@ def stream_from_latest(
     rows = stream.join(F.broadcast(snapshot), PARTITION_KEY, "left").where(
         F.col("latest").isNull() | (F.col("offset") >= F.col("latest"))
     )
-    query = (
+    writer = (
         rows.select(*RECORD_COLUMNS)
         .writeStream.format("parquet")
-        .option("path", ws("out"))
-        .option("checkpointLocation", ws("checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
     )
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
+
+
+def stream_from_latest(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+    """Subscribe to the log (or one topic) and emit only records that arrive after the start.
+
+    Over a log that receives nothing new while the job runs, the result is empty.
+    """
+    t = LogTables(spark, base_dir)
+    ws = Workspace(spark, "stream-from-latest")
+    follow_from_latest(spark, t.path("log_records"), ws("out"), ws("checkpoint"), topic)
     return read_or_empty(spark, ws("out"), RECORD_SCHEMA)
 
 

@@ -32,6 +32,7 @@ from logcursor.streaming.transactional import (
     sqlite_connector,
 )
 from tests.conftest import data_dir
+from tests.oracle import canon_rows
 
 GROUP = "search-indexer"
 TABLES = ["commits", "consumer_groups", "topic_partitions", "topics", "acks", "deliveries"]
@@ -239,3 +240,54 @@ def test_transactional_gap_fails(spark, three_file_base, scratch):
     assert store_partition_batch(con, "account-events", 0, 5, 7, [("account-events", 0, 5, "a"), ("account-events", 0, 6, "b")]) == "stored"
     assert store_partition_batch(con, "account-events", 0, 5, 7, [("account-events", 0, 5, "a"), ("account-events", 0, 6, "b")]) == "skipped"
     con.close()
+
+
+def _copy_file(src, dst, stamp):
+    shutil.copy(src, dst)
+    os.utime(dst, (stamp, stamp))
+
+
+def test_stream_from_latest_emits_only_new_records(spark, three_file_base, scratch):
+    src = f"{three_file_base}/log_records.parquet"
+    folder = f"{scratch}/log"
+    os.makedirs(folder)
+    _copy_file(f"{src}/part-1.parquet", f"{folder}/part-1.parquet", time.time() - 50)
+    query = s.follow_from_latest(spark, folder, f"{scratch}/out", f"{scratch}/cp", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _copy_file(f"{src}/part-2.parquet", f"{folder}/part-2.parquet", time.time())
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r.topic, r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/out").collect())
+    want = sorted(
+        (r.topic, r.partition, r.offset) for r in spark.read.parquet(f"{src}/part-2.parquet").collect()
+    )
+    assert got == want
+
+
+def test_batch_ranges_meet(spark, three_file_base, scratch):
+    report = s.batch_transform(spark, three_file_base, max_files_per_trigger=1).collect()
+    assert sorted({r.batch_id for r in report}) == [0, 1, 2]
+    per = {}
+    for r in sorted(report, key=lambda r: r.batch_id):
+        key = (r.topic, r.partition)
+        if key in per:
+            assert r.from_offset == per[key]
+        per[key] = r.until_offset
+    total = sum(r.n_records for r in report)
+    assert total == spark.read.parquet(f"{three_file_base}/log_records.parquet").select("topic", "partition", "offset").distinct().count()
+
+
+def test_multi_batch_results_equal_single_batch(spark, three_file_base):
+    from logcursor.plans import records as rec
+
+    merged = canon_rows(s.changelog_merge_stream(spark, three_file_base, max_files_per_trigger=1).collect())
+    assert merged == canon_rows(rec.compact_latest_by_key(spark, three_file_base).collect())
+    counts = canon_rows(s.throughput_stream(spark, three_file_base, max_files_per_trigger=1).collect())
+    assert counts == canon_rows(s.throughput_stream(spark, three_file_base).collect())
+    deduped = s.dedupe_stream(spark, three_file_base, max_files_per_trigger=1)
+    keys = [(r.topic, r.partition, r.offset) for r in deduped.collect()]
+    assert len(keys) == len(set(keys))
+    stops = canon_rows(s.stop_across_batches(spark, three_file_base, max_files_per_trigger=1).collect())
+    assert stops == canon_rows(s.stop_across_batches(spark, three_file_base).collect())
