@@ -140,16 +140,27 @@ def count_records_in_ranges(
 
     ``ranges`` is keyed by group and partition; ``row_bound`` is a proven upper
     bound on its rows (e.g. the number of subscribed declared partitions).
-    Offsets are de-duplicated once, joined to the broadcast ranges and counted
-    with a map-side partial aggregate, so only per-range counts are shuffled.
+    Offsets below every range of their partition (the part all groups have
+    read) are dropped before the de-duplicating shuffle, so only the unread
+    tail moves; the surviving offsets meet the broadcast ranges and are
+    counted with a map-side partial aggregate.
     """
-    keyed = ranges.select(*GROUP_PARTITION, F.col(lo).alias("_lo"), (F.col(hi) if hi else F.lit(None).cast("long")).alias("_hi"))
+    keyed = ranges.select(
+        *GROUP_PARTITION, F.col(lo).alias("_lo"), (F.col(hi) if hi else F.lit(None).cast("long")).alias("_hi")
+    )
+    floor = keyed.groupBy(*PARTITION_KEY).agg(F.min("_lo").alias("_floor"))
+    tail = (
+        log.select("topic", "partition", "offset")
+        .join(bounded_broadcast(floor, row_bound), PARTITION_KEY)
+        .where(F.col("offset") >= F.col("_floor"))
+        .select("topic", "partition", "offset")
+        .distinct()
+    )
     cond = F.col("offset") >= F.col("_lo")
     if hi is not None:
         cond = cond & (F.col("offset") < F.col("_hi"))
     counts = (
-        distinct_offsets(log)
-        .join(bounded_broadcast(keyed, row_bound), PARTITION_KEY)
+        tail.join(bounded_broadcast(keyed, row_bound), PARTITION_KEY)
         .where(cond)
         .groupBy(*GROUP_PARTITION)
         .agg(F.count("*").alias("n_records"))

@@ -44,39 +44,40 @@ def with_neighbour(
 
     New columns are ``prev_<col>`` (or ``next_<col>``) and ``has_prev`` (or
     ``has_next``). ``order`` must be unique within ``keys``.
+
+    The block summary (each block's edge values) is taken from the windowed
+    rows themselves, so the input is read and shuffled once; only the summary
+    (one row per block) is shuffled again.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
     keys = list(keys)
-    d = _with_block(df, order, block_size)
     ordering = F.col(order).asc() if direction == "prev" else F.col(order).desc()
     w_in = Window.partitionBy(*keys, _BLK).orderBy(ordering)
+    w_block = Window.partitionBy(*keys, _BLK)
     marker = f"has_{direction}"
-    edge = "_edge"
-    d = d.withColumn(edge, F.row_number().over(w_in) == 1)
+    d = _with_block(df, order, block_size).withColumn("_pos", F.row_number().over(w_in))
+    d = d.withColumn("_size", F.count(F.lit(1)).over(w_block))
     for c in cols:
         # Over the reversed order, lag is the next row.
         d = d.withColumn(f"{direction}_{c}", F.lag(c).over(w_in))
-    pick = F.max_by if direction == "prev" else F.min_by
-    summary = (
-        _with_block(df, order, block_size)
-        .groupBy(*keys, _BLK)
-        .agg(*[pick(c, order).alias(f"_edge_{c}") for c in cols], F.lit(True).alias("_present"))
-    )
+    # The far edge of each block (last row for "prev", first row for "next")
+    # is what the following block needs.
     block_order = F.col(_BLK).asc() if direction == "prev" else F.col(_BLK).desc()
     w_blocks = Window.partitionBy(*keys).orderBy(block_order)
-    summary = summary.select(
+    summary = d.where(F.col("_pos") == F.col("_size")).select(
         *keys,
         _BLK,
-        *[F.lag(f"_edge_{c}").over(w_blocks).alias(f"_nb_{c}") for c in cols],
-        F.coalesce(F.lag("_present").over(w_blocks), F.lit(False)).alias("_nb_present"),
+        *[F.lag(F.col(c)).over(w_blocks).alias(f"_nb_{c}") for c in cols],
+        F.coalesce(F.lag(F.lit(True)).over(w_blocks), F.lit(False)).alias("_nb_present"),
     )
     d = d.join(summary, [*keys, _BLK], "left")
-    out = d.withColumn(marker, F.when(F.col(edge), F.col("_nb_present")).otherwise(F.lit(True)))
+    edge = F.col("_pos") == 1
+    out = d.withColumn(marker, F.when(edge, F.col("_nb_present")).otherwise(F.lit(True)))
     for c in cols:
         name = f"{direction}_{c}"
-        out = out.withColumn(name, F.when(F.col(edge), F.col(f"_nb_{c}")).otherwise(F.col(name)))
-    return out.drop(edge, _BLK, "_nb_present", *[f"_nb_{c}" for c in cols])
+        out = out.withColumn(name, F.when(edge, F.col(f"_nb_{c}")).otherwise(F.col(name)))
+    return out.drop("_pos", "_size", _BLK, "_nb_present", *[f"_nb_{c}" for c in cols])
 
 
 def with_prefix(
@@ -92,39 +93,35 @@ def with_prefix(
     ``sum``, ``max`` or ``count`` (``column`` ignored for count); ``inclusive``
     says whether the current row counts. ``order`` must be unique within
     ``keys``. Sums and counts are 0 and maxima NULL before the first row.
+
+    Block totals come from the same windowed rows (one scan, one shuffle of
+    the input); only one summary row per block is shuffled again.
     """
     keys = list(keys)
     d = _with_block(df, order, block_size)
     w_in = Window.partitionBy(*keys, _BLK).orderBy(F.col(order).asc())
+    w_block = Window.partitionBy(*keys, _BLK)
     w_blocks = Window.partitionBy(*keys).orderBy(F.col(_BLK).asc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    block_aggs = []
-    for name, kind, col, _inclusive in specs:
+    d = d.withColumn("_pos", F.row_number().over(w_in))
+    for name, kind, col, inclusive in specs:
+        end = Window.currentRow if inclusive else -1
+        frame = w_in.rowsBetween(Window.unboundedPreceding, end)
         if kind == "sum":
-            block_aggs.append(F.sum(col).alias(f"_bt_{name}"))
+            inner, total = F.sum(col).over(frame), F.sum(col).over(w_block)
         elif kind == "max":
-            block_aggs.append(F.max(col).alias(f"_bt_{name}"))
+            inner, total = F.max(col).over(frame), F.max(col).over(w_block)
         elif kind == "count":
-            block_aggs.append(F.count(F.lit(1)).alias(f"_bt_{name}"))
+            inner, total = F.count(F.lit(1)).over(frame), F.count(F.lit(1)).over(w_block)
         else:
             raise ValueError(f"unknown prefix aggregate {kind!r}")
-    summary = d.groupBy(*keys, _BLK).agg(*block_aggs)
+        d = d.withColumn(f"_in_{name}", inner).withColumn(f"_bt_{name}", total)
     prior = []
     for name, kind, _col, _inclusive in specs:
         agg = F.max if kind == "max" else F.sum
         prior.append(agg(f"_bt_{name}").over(w_blocks).alias(f"_pr_{name}"))
-    summary = summary.select(*keys, _BLK, *prior)
-
-    for name, kind, col, inclusive in specs:
-        end = Window.currentRow if inclusive else -1
-        frame = w_in.rowsBetween(Window.unboundedPreceding, end)
-        if kind == "sum":
-            d = d.withColumn(f"_in_{name}", F.sum(col).over(frame))
-        elif kind == "max":
-            d = d.withColumn(f"_in_{name}", F.max(col).over(frame))
-        else:
-            d = d.withColumn(f"_in_{name}", F.count(F.lit(1)).over(frame))
+    summary = d.where(F.col("_pos") == 1).select(*keys, _BLK, *prior)
     d = d.join(summary, [*keys, _BLK], "left")
     for name, kind, _col, _inclusive in specs:
         inner, before = F.col(f"_in_{name}"), F.col(f"_pr_{name}")
@@ -132,5 +129,5 @@ def with_prefix(
             d = d.withColumn(name, F.greatest(inner, before))
         else:
             d = d.withColumn(name, (F.coalesce(inner, F.lit(0)) + F.coalesce(before, F.lit(0))).cast("long"))
-    drop = [_BLK] + [f"_in_{n}" for n, *_ in specs] + [f"_pr_{n}" for n, *_ in specs]
+    drop = ["_pos", _BLK] + [f"_{p}_{n}" for n, *_ in specs for p in ("in", "bt", "pr")]
     return d.drop(*drop)

@@ -122,7 +122,7 @@ class GroupPositions:
 
         Adds ``group_id``; stopped partitions are left out.
         """
-        recs = latest_versions(batch).join(F.broadcast(self.subscriptions), "topic")
+        recs = latest_versions(batch).join(bounded_broadcast(self.subscriptions, self.row_bound), "topic")
         pos = bounded_broadcast(self.current(), self.row_bound)
         joined = recs.join(pos, GROUP_PARTITION, "left")
         keep = (F.col("position").isNull() | (F.col("offset") >= F.col("position"))) & ~F.coalesce(
