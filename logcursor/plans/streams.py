@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from logcursor.functions import byte_length, decode_utf8, text_or_null_word
 from logcursor.operators import positions as pos
+from logcursor.operators.joins import bounded_broadcast
 from logcursor.operators.records import latest_versions
 from logcursor.schema import GROUP_PARTITION, LOG_SCHEMA, PARTITION_KEY
 from logcursor.sinks.commits import CommitLog
@@ -106,7 +107,8 @@ def stream_from_offsets(
         )
     )
     stream = t.stream_log(max_files_per_trigger).where(F.col("topic").isin(topics))
-    rows = stream.join(F.broadcast(start), PARTITION_KEY, "left").where(
+    # Materialised above, so counting it is cheap and proves its size.
+    rows = stream.join(bounded_broadcast(start, start.count()), PARTITION_KEY, "left").where(
         F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))
     )
     query = (
@@ -140,7 +142,7 @@ def follow_from_latest(
     stream = stream_log(spark, log_path)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
-    rows = stream.join(F.broadcast(snapshot), PARTITION_KEY, "left").where(
+    rows = stream.join(bounded_broadcast(snapshot, snapshot.count()), PARTITION_KEY, "left").where(
         F.col("latest").isNull() | (F.col("offset") >= F.col("latest"))
     )
     writer = (

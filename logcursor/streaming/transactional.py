@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logcursor.functions import decode_utf8
+from logcursor.operators.joins import bounded_broadcast
 from logcursor.operators.records import latest_versions
 from logcursor.schema import PARTITION_KEY
 from logcursor.workspace import cut_lineage
@@ -231,7 +232,7 @@ class TransactionalPartitionRunner:
         parts = recs.select(*PARTITION_KEY).distinct()
         # Fixed once per batch, so task retries see the offsets the batch started from.
         stored = cut_lineage(stored_offsets(self.spark, parts, self.connect))
-        rows = recs.join(F.broadcast(stored), PARTITION_KEY, "left").where(
+        rows = recs.join(bounded_broadcast(stored, stored.count()), PARTITION_KEY, "left").where(
             F.col("stored_offset").isNull() | (F.col("offset") >= F.col("stored_offset"))
         )
         ranges = rows.groupBy(*PARTITION_KEY).agg(
