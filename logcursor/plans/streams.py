@@ -456,7 +456,7 @@ def transform_batches(
         recs = latest_versions(batch)
         ranges = cut_lineage(batch_ranges_of(recs, prev))
         fn(recs, ranges).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
-        commit_log.append(ranges.select(F.lit(runner_group).alias("group_id"), *PARTITION_KEY, F.col("until_offset").alias("next_offset")))
+        commit_log.append(ranges.select(F.lit(runner_group).alias("group_id"), *PARTITION_KEY, F.col("until_offset").alias("next_offset")), return_rows=False)
 
     return run_stream(stream, on_batch, checkpoint_dir, processing_time=processing_time)
 

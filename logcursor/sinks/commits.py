@@ -45,7 +45,9 @@ class CommitLog:
         commits.select(*COMMIT_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.path)
         return self
 
-    def append(self, rows: DataFrame, metadata: str | None = None, single_file: bool = True) -> DataFrame:
+    def append(
+        self, rows: DataFrame, metadata: str | None = None, single_file: bool = True, return_rows: bool = True
+    ) -> DataFrame | None:
         """Append commit rows and return exactly the rows written.
 
         ``rows`` has ``group_id, topic, partition, next_offset`` and optionally
@@ -54,7 +56,8 @@ class CommitLog:
         The rows are materialised once, so the returned frame does not change
         when the log grows. A failed write raises. ``single_file=False`` lets
         every task write its share (for large appends such as per-record
-        commits).
+        commits). With ``return_rows=False`` nothing is materialised or
+        returned, saving a pass when the caller does not need the rows.
         """
         if "commit_seq" not in rows.columns:
             top = self.read().groupBy(*GROUP_PARTITION).agg(F.max("commit_seq").alias("_top"))
@@ -74,6 +77,7 @@ class CommitLog:
             F.localtimestamp().alias("committed_at"),
             meta.alias("metadata"),
         )
-        out = cut_lineage(out)
+        if return_rows:
+            out = cut_lineage(out)
         (out.coalesce(1) if single_file else out).write.mode("append").parquet(self.path)
-        return out
+        return out if return_rows else None

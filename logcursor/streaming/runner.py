@@ -174,7 +174,7 @@ class AtLeastOnceRunner:
                 ends = ends.join(stop_rows, GROUP_PARTITION, "left").withColumn(
                     "metadata", F.when(F.col("_stop").isNotNull(), F.lit(STOPPED))
                 ).drop("_stop")
-            self.positions.commit_log.append(ends)
+            self.positions.commit_log.append(ends, return_rows=False)
         finally:
             rows.unpersist()
 
@@ -209,7 +209,7 @@ class ExactlyOnceTableRunner:
                 .parquet(self.output_path)
             )
             ends = batch_ends(rows).withColumn("commit_seq", F.lit(n).cast("long"))
-            self.positions.commit_log.append(ends)
+            self.positions.commit_log.append(ends, return_rows=False)
         finally:
             rows.unpersist()
 
