@@ -264,20 +264,24 @@ def land_raw_log(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     raw = spark.read.schema(LOG_SCHEMA).parquet(log_path or t.path("log_records"))
     declared = pos.declared_partitions(t.partitions).withColumn("_declared", F.lit(True))
     n_declared = t.partitions.count()
-    by_address = raw.repartition(*ADDRESS)
+    complete = F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
+    # Rows without a full address need no grouping; keeping them out of the
+    # address shuffle stops a mass of NULL keys from landing in one task.
+    missing = raw.where(~complete).withColumn("reason", F.lit("missing_address"))
+    by_address = raw.where(complete).repartition(*ADDRESS)
     versions = by_address.dropDuplicates().groupBy(*ADDRESS).agg(F.count("*").alias("_versions"))
-    flagged = (
+    keyed = (
         by_address.join(versions, ADDRESS, "left")
         .join(bounded_broadcast(declared, n_declared), PARTITION_KEY, "left")
         .withColumn(
             "reason",
-            F.when(F.col("topic").isNull() | F.col("partition").isNull() | F.col("offset").isNull(), F.lit("missing_address"))
-            .when(F.col("offset") < 0, F.lit("negative_offset"))
+            F.when(F.col("offset") < 0, F.lit("negative_offset"))
             .when(F.col("_declared").isNull(), F.lit("undeclared_partition"))
             .when(F.col("_versions") > 1, F.lit("conflicting_versions")),
         )
         .drop("_versions", "_declared")
     )
+    flagged = keyed.unionByName(missing)
     flagged = cut_lineage(flagged)
     flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     clean = (

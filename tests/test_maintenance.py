@@ -111,3 +111,31 @@ def test_write_lines(spark, scratch):
         text = "null" if v is None else utf8(v)
         want.extend(text.replace("\r\n", "\n").replace("\r", "\n").split("\n"))
     assert sorted(got) == sorted(want)
+
+
+def test_land_raw_log_quarantines_each_kind(spark, scratch):
+    import datetime as dt
+
+    from logcursor.schema import LOG_SCHEMA
+
+    base = data_dir("odd")
+    t = dt.datetime(2026, 3, 2)
+    no_time = dt.datetime(1969, 12, 31, 23, 59, 59, 999000)
+    v = bytearray(b"v")
+    rows = [
+        (None, 0, 1, None, v, t, 0, None),  # missing topic
+        ("meter-readings", 0, -1, None, v, t, 0, None),  # negative offset
+        ("meter-readings", 99, 5, None, v, t, 0, None),  # undeclared partition
+        ("meter-readings", 0, 7, None, bytearray(b"a"), t, 0, None),  # conflicting versions
+        ("meter-readings", 0, 7, None, bytearray(b"b"), t, 0, None),
+        ("meter-readings", 0, 8, None, v, no_time, 0, None),  # repeated, no time set
+        ("meter-readings", 0, 8, None, v, no_time, 0, None),
+    ]
+    log_path = f"{scratch}/landed"
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(log_path)
+    clean = m.land_raw_log(spark, base, out_dir=f"{scratch}/out", log_path=log_path).collect()
+    assert [(r.topic, r.partition, r.offset, r.timestamp) for r in clean] == [("meter-readings", 0, 8, None)]
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/out/quarantine").collect())
+    assert reasons == sorted(
+        ["missing_address", "negative_offset", "undeclared_partition", "conflicting_versions", "conflicting_versions"]
+    )
