@@ -31,7 +31,7 @@ def write_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """
     t = LogTables(spark, base_dir)
     out = out_dir or Workspace(spark, "lines")("text")
-    latest_versions(t.log).select(text_or_null_word("value").alias("value")).write.mode("errorifexists").text(out)
+    latest_versions(t.log.select(*ADDRESS, "timestamp", "value")).select(text_or_null_word("value").alias("value")).write.mode("errorifexists").text(out)
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
@@ -170,7 +170,7 @@ def partition_record_consumer(
     )
     bound = pos.group_partitions(t.groups, t.partitions).count()
     recs = (
-        latest_versions(t.log)
+        latest_versions(t.log.select(*ADDRESS, "timestamp", "value"))
         .join(bounded_broadcast(start, bound), PARTITION_KEY)
         .where(F.col("offset") >= F.col("start"))
     )

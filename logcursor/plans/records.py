@@ -23,14 +23,20 @@ from logcursor.sources import LogTables
 DEFAULT_GROUP = "billing-loader"
 
 
-def records(t: LogTables) -> DataFrame:
-    """The log's records: one row per address, latest version."""
-    return latest_versions(t.log)
+def records(t: LogTables, *extra: str) -> DataFrame:
+    """The log's records: one row per address, latest version.
+
+    Only the address, ``timestamp``, ``value`` and the ``extra`` columns are
+    read. Versions that tie on timestamp and value agree on both, so jobs
+    that need nothing else never read keys or headers; ``extra`` columns also
+    break such ties, deterministically.
+    """
+    return latest_versions(t.log.select(*ADDRESS, "timestamp", "value", *extra))
 
 
 def key_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record's address with its key and message as UTF-8 text."""
-    r = records(LogTables(spark, base_dir))
+    r = records(LogTables(spark, base_dir), "key")
     return r.select(*ADDRESS, decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
 
 
@@ -74,7 +80,7 @@ def scan_partition(
     if until_offset is not None:
         cond = cond & (F.col("offset") < until_offset)
     log = LogTables(spark, base_dir).log.where(cond)
-    return latest_versions(log).select("offset", "key", "value", "timestamp")
+    return latest_versions(log.select(*ADDRESS, "key", "value", "timestamp")).select("offset", "key", "value", "timestamp")
 
 
 def tagged_batches(t: LogTables) -> DataFrame:
@@ -315,7 +321,7 @@ def compact_latest_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """The compacted view of compacted topics: latest record per key, tombstoned keys dropped."""
     t = LogTables(spark, base_dir)
     compact = t.topics.where(F.col("cleanup_policy") == "compact").select("topic")
-    return compacted_view(records(t), compact, t.topics.count())
+    return compacted_view(records(t, "key"), compact, t.topics.count())
 
 
 COMPACT_LATEST_BY_KEY_SQL = f"""WITH {LATEST_VERSIONS_CTE},
@@ -328,7 +334,7 @@ FROM k JOIN rec USING (topic, "partition", "offset") WHERE rec.value IS NOT NULL
 
 def top_keys(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` keys with the most records per topic, ties by key bytes ascending."""
-    r = records(LogTables(spark, base_dir)).where(F.col("key").isNotNull())
+    r = records(LogTables(spark, base_dir), "key").where(F.col("key").isNotNull())
     per_part = r.groupBy("topic", "key", "partition").agg(F.count("*").alias("_n"))
     per_key = per_part.groupBy("topic", "key").agg(
         F.sum("_n").alias("n_records"), F.count("*").alias("n_partitions")
@@ -369,7 +375,7 @@ FROM rec GROUP BY ALL"""
 
 def header_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic and header key: records carrying it, entries, and entries with a NULL value."""
-    r = records(LogTables(spark, base_dir)).select(*ADDRESS, "headers")
+    r = records(LogTables(spark, base_dir), "key", "timestamp_type", "headers").select(*ADDRESS, "headers")
     entries = r.select(*ADDRESS, F.explode("headers").alias("h"))
     per_record = entries.groupBy("topic", F.col("h.key").alias("header_key"), "partition", "offset").agg(
         F.count("*").alias("_entries"), F.count_if(F.col("h.value").isNull()).alias("_nulls")
