@@ -128,11 +128,6 @@ def batch_ranges(log: DataFrame, commits: DataFrame, groups: DataFrame, partitio
     )
 
 
-def in_range(offset: Column, lo: Column, hi: Column | None = None) -> Column:
-    cond = offset >= lo
-    return cond if hi is None else cond & (offset < hi)
-
-
 def count_records_in_ranges(
     log: DataFrame, ranges: DataFrame, row_bound: int, lo: str = "from_offset", hi: str | None = "until_offset"
 ) -> DataFrame:

@@ -19,15 +19,19 @@ log = logging.getLogger(__name__)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up when it is missing."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session, set up when it is missing.
+
+    Read from ``spark.checkpoint.dir`` (or a folder already given to
+    ``setCheckpointDir``). Without either, a local run gets a new temporary
+    folder, registered as the session's checkpoint folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="logcursor-")
         log.warning("spark.checkpoint.dir is unset; using %s (local runs only)", root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -26,9 +26,8 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         root = tempfile.mkdtemp(prefix="logcursor-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
         session.sparkContext.setCheckpointDir(root)
     yield session
 
