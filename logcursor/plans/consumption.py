@@ -16,7 +16,9 @@ from logcursor.operators.quantiles import exact_percentiles
 from logcursor.operators.records import distinct_offsets, latest_versions, partition_record_counts
 from logcursor.operators.sequence import with_neighbour
 from logcursor.schema import ADDRESS, GROUP_PARTITION, PARTITION_KEY
+from logcursor.sinks.commits import CommitLog
 from logcursor.sources import LogTables
+from logcursor.workspace import cut_lineage, new_work_dir
 
 NO_TIME_SET_SQL = "TIMESTAMP '1969-12-31 23:59:59.999'"
 
@@ -198,19 +200,32 @@ SELECT s.group_id, s.topic, s."partition", coalesce(n.n_records, 0) AS n_records
 FROM s JOIN m USING (group_id, topic, "partition") LEFT JOIN n USING (topic, "partition")"""
 
 
-def commit_record_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+def positions_from_acks(acks: DataFrame) -> DataFrame:
     """Each group's position from per-record acknowledgements: the last ack wins, plus one.
 
-    The stored position is the next offset to read. ``logcursor.sinks.commits``
-    appends these rows to a commits table.
+    The position is the next offset to read, and can move back when a later
+    acknowledgement is for an earlier record. ``acks_seen`` counts distinct
+    acknowledgements.
     """
-    acks = LogTables(spark, base_dir).acks
     return acks.groupBy(*GROUP_PARTITION).agg(
         (F.max_by("offset", "ack_seq") + 1).alias("next_offset"),
         F.count_distinct("ack_seq").alias("acks_seen"),
     )
 
 
+def commit_record_offsets(spark: SparkSession, base_dir: str, commits_dir: str | None = None) -> DataFrame:
+    """Save each group's position from its acknowledgements, one commit per partition.
+
+    Appends to ``commits_dir`` (by default a new copy of the deployment's
+    commits) in one write and returns the positions with ``acks_seen``.
+    """
+    t = LogTables(spark, base_dir)
+    saved = cut_lineage(positions_from_acks(t.acks))
+    log = CommitLog(spark, commits_dir) if commits_dir else CommitLog(spark, new_work_dir(spark, "ack-commits")).seed(t.commits)
+    log.append(saved.select(*GROUP_PARTITION, "next_offset"), return_rows=False)
+    return saved
+
+
 COMMIT_RECORD_OFFSETS_SQL = """SELECT group_id, topic, "partition", arg_max("offset", ack_seq) + 1 AS next_offset,
        count(DISTINCT ack_seq) AS acks_seen
 FROM acks GROUP BY ALL"""

@@ -37,3 +37,14 @@ def test_approx_latency_within_five_percent(spark, dataset):
         assert row.n == n
         for est, ref in zip([row.p50, row.p95, row.p99], qs):
             assert abs(est - ref) <= 0.05 * abs(ref) + 1e-9
+
+
+def test_commit_record_offsets_saves_positions(spark, scratch):
+    from logcursor.sinks.commits import CommitLog
+
+    base = data_dir("odd")
+    log = CommitLog(spark, f"{scratch}/commits").seed(spark.read.parquet(f"{base}/commits.parquet"))
+    saved = {(r.group_id, r.topic, r.partition): r.next_offset for r in c.commit_record_offsets(spark, base, log.path).collect()}
+    cur = {(r.group_id, r.topic, r.partition): r.next_offset for r in log.current().collect()}
+    for key, offset in saved.items():
+        assert cur[key] == offset
