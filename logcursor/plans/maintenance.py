@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from logcursor.functions import format_record, is_stop, no_time_set, text_or_null_word
 from logcursor.operators import positions as pos
@@ -282,15 +283,19 @@ def land_raw_log(spark: SparkSession, base_dir: str, out_dir: str | None = None,
         .drop("_versions", "_declared")
     )
     flagged = keyed.unionByName(missing)
-    flagged = cut_lineage(flagged)
-    flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean = (
-        flagged.where(F.col("reason").isNull())
-        .drop("reason")
-        .dropDuplicates(ADDRESS)
-        .withColumn("timestamp", F.when(no_time_set("timestamp"), F.lit(None)).otherwise(F.col("timestamp")))
-    )
-    clean.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy(*PARTITION_KEY).parquet(f"{out}/clean")
+    # Used by both writes; kept for their duration (recomputed if an executor is lost).
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+        clean = (
+            flagged.where(F.col("reason").isNull())
+            .drop("reason")
+            .dropDuplicates(ADDRESS)
+            .withColumn("timestamp", F.when(no_time_set("timestamp"), F.lit(None)).otherwise(F.col("timestamp")))
+        )
+        clean.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy(*PARTITION_KEY).parquet(f"{out}/clean")
+    finally:
+        flagged.unpersist()
     return read_or_empty(spark, f"{out}/clean", LOG_SCHEMA).select(*LOG_SCHEMA.fieldNames())
 
 
