@@ -75,15 +75,24 @@ def seeded_commit_log(t: LogTables, ws: Workspace) -> CommitLog:
     return CommitLog(t.spark, ws("commits")).seed(t.commits)
 
 
+def run_commit_log(t: LogTables, ws: Workspace, commits_dir: str | None) -> CommitLog:
+    """The commit log a run resumes from and appends to.
+
+    ``commits_dir`` names a live commit log; without it the run starts from a
+    copy of the table folder's commits (which may be read-only).
+    """
+    return CommitLog(t.spark, commits_dir) if commits_dir else seeded_commit_log(t, ws)
+
+
 def subscribed_stream(t: LogTables, positions: GroupPositions, max_files_per_trigger: int | None) -> DataFrame:
     """The log as a stream, restricted to the groups' topics by a literal filter the scan receives."""
     return t.stream_log(max_files_per_trigger).where(F.col("topic").isin(positions.topics()))
 
 
-def runner_start(t: LogTables, group: str) -> DataFrame:
+def runner_start(t: LogTables, group: str, commits: DataFrame) -> DataFrame:
     """Start per declared partition, fixed before the first batch: the commit raised
     to the earliest offset and lowered to latest, or earliest without a commit."""
-    p = pos.positions_with_extent(t.log, t.commits, t.groups.where(F.col("group_id") == group), t.partitions)
+    p = pos.positions_with_extent(t.log, commits, t.groups.where(F.col("group_id") == group), t.partitions)
     start = pos.resolved_start(F.col("position"), F.col("earliest"), F.col("latest"))
     return cut_lineage(p.select(*GROUP_PARTITION, start.alias("start_offset")))
 
@@ -170,7 +179,11 @@ def stream_from_latest(spark: SparkSession, base_dir: str, topic: str | None = N
 
 
 def process_then_commit(
-    spark: SparkSession, base_dir: str, group: str = "fraud-scorer", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    group: str = "fraud-scorer",
+    max_files_per_trigger: int | None = None,
+    commits_dir: str | None = None,
 ) -> DataFrame:
     """Per batch, write the output of all partitions, then commit once (at least once).
 
@@ -181,7 +194,8 @@ def process_then_commit(
     """
     t = LogTables(spark, base_dir)
     ws = Workspace(spark, "process-then-commit")
-    positions = GroupPositions(spark, group, seeded_commit_log(t, ws), t.groups, runner_start(t, group))
+    log = run_commit_log(t, ws, commits_dir)
+    positions = GroupPositions(spark, group, log, t.groups, runner_start(t, group, log.read()))
 
     def output(rows: DataFrame, batch_id: int) -> None:
         rows.select(*PARTITION_KEY, "offset", decode_utf8("value").alias("value")).write.mode("append").parquet(
@@ -193,7 +207,11 @@ def process_then_commit(
 
 
 def streaming_resume_commit_per_batch(
-    spark: SparkSession, base_dir: str, group: str = "billing-loader", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    group: str = "billing-loader",
+    max_files_per_trigger: int | None = None,
+    commits_dir: str | None = None,
 ) -> DataFrame:
     """The streaming job: resume from commits or start all at latest, write lines, commit per batch.
 
@@ -205,12 +223,13 @@ def streaming_resume_commit_per_batch(
     """
     t = LogTables(spark, base_dir)
     ws = Workspace(spark, "streaming-job")
+    log = run_commit_log(t, ws, commits_dir)
     start = cut_lineage(
-        pos.start_all_or_latest(t.log, t.commits, t.groups.where(F.col("group_id") == group), t.partitions).select(
+        pos.start_all_or_latest(t.log, log.read(), t.groups.where(F.col("group_id") == group), t.partitions).select(
             *GROUP_PARTITION, "start_offset"
         )
     )
-    positions = GroupPositions(spark, group, seeded_commit_log(t, ws), t.groups, start)
+    positions = GroupPositions(spark, group, log, t.groups, start)
 
     def output(rows: DataFrame, batch_id: int) -> None:
         (
@@ -521,22 +540,27 @@ STOP_REPORT_SCHEMA = T.StructType(
 )
 
 
-def stop_across_batches(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stop_across_batches(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, commits_dir: str | None = None
+) -> DataFrame:
     """Run every group batch by batch, stopping a partition for good at its first stop record.
 
     A stopped partition's commit goes through the stop record and is marked
     stopped; later batches and restarts leave it out. Reports per group and
     declared partition whether it stopped, where it ends and how many records
-    it processed.
+    this run processed. With ``commits_dir`` the run resumes from and appends
+    to that commit log; otherwise it starts from the table folder's commits
+    and keeps its own commits apart.
     """
     t = LogTables(spark, base_dir)
     ws = Workspace(spark, "stop-across-batches")
     groups = [r.group_id for r in t.groups.select("group_id").distinct().collect()]
-    p = pos.positions_with_extent(t.log, t.commits, t.groups, t.partitions)
+    commits = CommitLog(spark, commits_dir).read() if commits_dir else t.commits
+    p = pos.positions_with_extent(t.log, commits, t.groups, t.partitions)
     start = cut_lineage(
         p.select(*GROUP_PARTITION, pos.resolved_start(F.col("position"), F.col("earliest"), F.col("latest")).alias("start_offset"), "latest")
     )
-    commit_log = CommitLog(spark, ws("commits"))
+    commit_log = CommitLog(spark, commits_dir or ws("commits"))
     bound = pos.group_partitions(t.groups, t.partitions).count()
     positions = GroupPositions(spark, groups, commit_log, t.groups, start.drop("latest"), row_bound=bound)
 

@@ -41,8 +41,8 @@ class CommitLog:
         return 1 if top is None else int(top) + 1
 
     def seed(self, commits: DataFrame) -> "CommitLog":
-        """Start this log as a copy of existing commit rows (one write)."""
-        commits.select(*COMMIT_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.path)
+        """Start this log as a copy of existing commit rows (one parallel write)."""
+        commits.select(*COMMIT_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)
         return self
 
     def append(

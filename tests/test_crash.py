@@ -291,3 +291,36 @@ def test_multi_batch_results_equal_single_batch(spark, three_file_base):
     assert len(keys) == len(set(keys))
     stops = canon_rows(s.stop_across_batches(spark, three_file_base, max_files_per_trigger=1).collect())
     assert stops == canon_rows(s.stop_across_batches(spark, three_file_base).collect())
+
+
+def test_restart_with_live_commit_log_reads_nothing_new(spark, three_file_base, scratch):
+    base = three_file_base
+    log = CommitLog(spark, f"{scratch}/commits").seed(spark.read.parquet(f"{base}/commits.parquet"))
+    first = s.process_then_commit(spark, base, group=GROUP, max_files_per_trigger=1, commits_dir=log.path)
+    assert first.count() > 0
+    again = s.process_then_commit(spark, base, group=GROUP, max_files_per_trigger=1, commits_dir=log.path)
+    assert again.count() == 0
+    # A rewind (a new commit at an earlier offset) reads those records again.
+    (cur,) = log.current(GROUP).orderBy("topic", "partition").limit(1).collect()
+    back = cur.next_offset - 50
+    log.append(spark.createDataFrame([(GROUP, cur.topic, cur.partition, back)], "group_id string, topic string, partition int, next_offset long"))
+    want = (
+        LogTables(spark, base).log.where(
+            (F.col("topic") == cur.topic) & (F.col("partition") == cur.partition)
+            & (F.col("offset") >= back) & (F.col("offset") < cur.next_offset)
+        ).select("offset").distinct().count()
+    )
+    assert want > 0
+    replayed = s.process_then_commit(spark, base, group=GROUP, max_files_per_trigger=1, commits_dir=log.path)
+    assert replayed.count() == want
+
+
+def test_stopped_partitions_stay_stopped(spark, three_file_base, scratch):
+    base = three_file_base
+    log = CommitLog(spark, f"{scratch}/commits")
+    first = {(r.group_id, r.topic, r.partition): r for r in s.stop_across_batches(spark, base, 1, commits_dir=log.path).collect()}
+    again = {(r.group_id, r.topic, r.partition): r for r in s.stop_across_batches(spark, base, 1, commits_dir=log.path).collect()}
+    for key, row in first.items():
+        if row.stopped:
+            assert again[key].stopped and again[key].final_offset == row.final_offset
+            assert again[key].n_processed == 0
