@@ -22,3 +22,21 @@ def bounded_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
     if row_bound <= MAX_BROADCAST_ROWS:
         return F.broadcast(df)
     return df
+
+
+def join_back(df: DataFrame, summary: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join ``df`` to a small ``summary`` derived from it, on key columns that are never NULL.
+
+    The condition is null-safe equality. With a plain equi-join Spark adds
+    not-null filters to one side only, which makes the two copies of the
+    common input differ, so it is scanned and shuffled twice; null-safe
+    equality keeps them identical and Spark reuses one exchange for both.
+    """
+    renamed = summary
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_jb_{k}")
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(renamed[f"_jb_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(renamed, cond, how).drop(*[f"_jb_{k}" for k in keys])

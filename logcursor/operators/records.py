@@ -33,19 +33,24 @@ def latest_versions(log: DataFrame) -> DataFrame:
     """One row per address: the latest version of that record.
 
     Ordering: latest ``timestamp``, then greatest ``value`` bytes (a missing
-    value loses to any present one), then the other columns for determinism.
-    The plan is one shuffle on the address and a sort within it; addresses are
-    nearly unique, so no task receives a hot group.
+    value loses to any present one), then the other columns present for
+    determinism. The plan is one shuffle on the address and a sort within it;
+    addresses are nearly unique, so no task receives a hot group.
+
+    The winner is the last row of its address in ascending order (the row
+    with no successor). Unlike a ``row_number() = 1`` filter, this adds no
+    per-task top-1 pass with its own sort before the shuffle, which buys
+    nothing when almost every address has a single row.
     """
-    tie_breaks = [F.col("timestamp").desc_nulls_last(), F.col("value").desc_nulls_last()]
+    order = [F.col("timestamp").asc_nulls_first(), F.col("value").asc_nulls_first()]
     for extra in ("key", "timestamp_type", "headers"):
         if extra in log.columns:
-            tie_breaks.append(F.col(extra).desc_nulls_last())
-    w = Window.partitionBy(*ADDRESS).orderBy(*tie_breaks)
+            order.append(F.col(extra).asc_nulls_first())
+    w = Window.partitionBy(*ADDRESS).orderBy(*order)
     return (
-        log.withColumn("_version_rank", F.row_number().over(w))
-        .where(F.col("_version_rank") == 1)
-        .drop("_version_rank")
+        log.withColumn("_successor", F.lead(F.lit(1)).over(w))
+        .where(F.col("_successor").isNull())
+        .drop("_successor")
     )
 
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logcursor.operators.joins import join_back
+
 # Default rows per block: large enough that the per-block summary is a tiny
 # fraction of the data, small enough that one window group fits any task.
 DEFAULT_BLOCK = 1 << 16
@@ -71,7 +73,7 @@ def with_neighbour(
         *[F.lag(F.col(c)).over(w_blocks).alias(f"_nb_{c}") for c in cols],
         F.coalesce(F.lag(F.lit(True)).over(w_blocks), F.lit(False)).alias("_nb_present"),
     )
-    d = d.join(summary, [*keys, _BLK], "left")
+    d = join_back(d, summary, [*keys, _BLK])
     edge = F.col("_pos") == 1
     out = d.withColumn(marker, F.when(edge, F.col("_nb_present")).otherwise(F.lit(True)))
     for c in cols:
@@ -122,7 +124,7 @@ def with_prefix(
         agg = F.max if kind == "max" else F.sum
         prior.append(agg(f"_bt_{name}").over(w_blocks).alias(f"_pr_{name}"))
     summary = d.where(F.col("_pos") == 1).select(*keys, _BLK, *prior)
-    d = d.join(summary, [*keys, _BLK], "left")
+    d = join_back(d, summary, [*keys, _BLK])
     for name, kind, _col, _inclusive in specs:
         inner, before = F.col(f"_in_{name}"), F.col(f"_pr_{name}")
         if kind == "max":

@@ -12,7 +12,7 @@ from pyspark.storagelevel import StorageLevel
 
 from logcursor.functions import format_record, is_stop, no_time_set, text_or_null_word
 from logcursor.operators import positions as pos
-from logcursor.operators.joins import bounded_broadcast
+from logcursor.operators.joins import bounded_broadcast, join_back
 from logcursor.operators.records import latest_versions
 from logcursor.operators.sequence import with_neighbour, with_prefix
 from logcursor.plans.streams import Workspace, read_or_empty, seeded_commit_log
@@ -176,7 +176,7 @@ def partition_record_consumer(
         .where(F.col("offset") >= F.col("start"))
     )
     stops = recs.where(is_stop("value")).groupBy(*GROUP_PARTITION).agg(F.min("offset").alias("_stop"))
-    read = recs.join(stops, GROUP_PARTITION, "left").where(
+    read = join_back(recs, stops, GROUP_PARTITION).where(
         F.col("_stop").isNull() | (F.col("offset") <= F.col("_stop"))
     )
     numbered = with_prefix(read.select(*GROUP_PARTITION, "offset", "value"), GROUP_PARTITION, "offset", [("seq", "count", F.lit(1), True)])

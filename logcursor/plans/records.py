@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logcursor.functions import byte_length, decode_utf8, format_record as format_line, is_stop, no_time_set, seconds_between
 from logcursor.operators import positions as pos
-from logcursor.operators.joins import bounded_broadcast
+from logcursor.operators.joins import bounded_broadcast, join_back
 from logcursor.operators.records import distinct_offsets, latest_versions
 from logcursor.operators.sequence import with_neighbour, with_prefix
 from logcursor.schema import ADDRESS, GROUP_PARTITION, PARTITION_KEY
@@ -137,7 +137,7 @@ def stop_offsets(recs: DataFrame) -> DataFrame:
 def take_until(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records up to and including each partition's first stop record; all without one."""
     r = records(LogTables(spark, base_dir)).select(*ADDRESS, "value")
-    kept = r.join(stop_offsets(r), PARTITION_KEY, "left").where(
+    kept = join_back(r, stop_offsets(r), PARTITION_KEY).where(
         F.col("stop_offset").isNull() | (F.col("offset") <= F.col("stop_offset"))
     )
     return kept.select(*ADDRESS)
@@ -162,7 +162,7 @@ def record_handler(spark: SparkSession, base_dir: str) -> DataFrame:
     task. ``logcursor.operators.handlers`` runs arbitrary Python handlers.
     """
     r = records(LogTables(spark, base_dir)).select(*ADDRESS, "value")
-    kept = r.join(stop_offsets(r), PARTITION_KEY, "left").where(
+    kept = join_back(r, stop_offsets(r), PARTITION_KEY).where(
         F.col("stop_offset").isNull() | (F.col("offset") <= F.col("stop_offset"))
     )
     state = with_prefix(

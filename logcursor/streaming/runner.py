@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
 from logcursor.functions import is_stop
-from logcursor.operators.joins import bounded_broadcast
+from logcursor.operators.joins import bounded_broadcast, join_back
 from logcursor.operators.records import latest_versions
 from logcursor.schema import GROUP_PARTITION
 from logcursor.sinks.commits import CommitLog
@@ -161,7 +161,7 @@ class AtLeastOnceRunner:
         if self.stop_at_stop_record:
             stops = rows.where(is_stop("value")).groupBy(*GROUP_PARTITION).agg(F.min("offset").alias("_stop"))
             rows = (
-                rows.join(stops, GROUP_PARTITION, "left")
+                join_back(rows, stops, GROUP_PARTITION)
                 .where(F.col("_stop").isNull() | (F.col("offset") <= F.col("_stop")))
                 .drop("_stop")
             )
