@@ -19,6 +19,7 @@ from logcursor.operators.records import distinct_offsets, latest_versions
 from logcursor.operators.sequence import with_neighbour, with_prefix
 from logcursor.schema import ADDRESS, GROUP_PARTITION, PARTITION_KEY
 from logcursor.sources import LogTables
+from logcursor.workspace import cut_lineage
 
 DEFAULT_GROUP = "billing-loader"
 
@@ -84,11 +85,19 @@ def scan_partition(
 
 
 def tagged_batches(t: LogTables) -> DataFrame:
-    """Every record of every group's next batch, tagged with the batch end of its partition."""
-    ranges = pos.batch_ranges(t.log, t.commits, t.groups, t.partitions)
+    """Every record of every group's next batch, tagged with the batch end of its partition.
+
+    The ranges (one row per group and declared partition) are materialised
+    once; their per-topic lowest start becomes a literal filter on the log scan,
+    so the already-read prefix of each topic is skipped by row group before any
+    payload is read or shuffled.
+    """
+    ranges = cut_lineage(pos.batch_ranges(t.log, t.commits, t.groups, t.partitions))
     bound = pos.group_partitions(t.groups, t.partitions).count()
+    floor = pos.offset_floor_predicate(ranges)
+    log = t.log if floor is None else t.log.where(floor)
     return (
-        records(t)
+        latest_versions(log.select(*ADDRESS, "timestamp", "value"))
         .join(bounded_broadcast(ranges, bound), PARTITION_KEY)
         .where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
     )

@@ -109,3 +109,11 @@ def test_progress_lookups_are_broadcast(spark):
     plan = explain(progress.records_read(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan
     assert "BroadcastExchange" in plan
+
+
+def test_batch_tagging_pushes_offset_floor_to_scan(spark):
+    from logcursor.sources import LogTables
+
+    tagged = r.tagged_batches(LogTables(spark, data_dir("sf0.01")))
+    pushed = [line for line in explain(tagged).splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(offset" in line and "Or(" in line for line in pushed)
