@@ -56,3 +56,27 @@ def test_range_counts(spark, parts, starts, repeats):
         for p in range(4):
             want = len([o for o in parts.get(p, ()) if o >= s])
             assert got[(f"g{i}", p)] == want
+
+
+values = st.lists(st.integers(-5000, 5000), min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(groups=st.dictionaries(st.sampled_from(["a", "b", "c"]), values, min_size=1), block=st.sampled_from([1, 64, 1 << 20]))
+def test_exact_percentiles_nearest_rank(spark, groups, block):
+    import math
+
+    from logcursor.operators.quantiles import exact_percentiles
+
+    rows = [(g, v / 1000.0) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, x double")
+    ps = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "x", ps, scale=1000, with_max="mx", block_size=block).collect()}
+    for g, vs in groups.items():
+        ordered = sorted(v / 1000.0 for v in vs)
+        n = len(ordered)
+        row = got[g]
+        assert row.n == n and row.mx == ordered[-1]
+        for name, p in ps.items():
+            rank = math.ceil(round(p * n, 9))
+            assert row[name] == ordered[rank - 1]
