@@ -6,6 +6,7 @@ from logcursor.functions.text import (
     byte_length,
     decode_utf8,
     format_record,
+    hour_of,
     is_stop,
     no_time_set,
     seconds_between,
@@ -18,6 +19,7 @@ __all__ = [
     "byte_length",
     "decode_utf8",
     "format_record",
+    "hour_of",
     "is_stop",
     "no_time_set",
     "seconds_between",

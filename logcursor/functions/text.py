@@ -53,3 +53,9 @@ def no_time_set(ts: Column | str) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds, with fractions (microsecond precision)."""
     return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(1_000_000.0)
+
+
+def hour_of(ts: Column | str) -> Column:
+    """The wall-clock hour a ``timestamp_ntz`` falls in, independent of the session time zone."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

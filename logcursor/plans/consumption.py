@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logcursor.functions import no_time_set, seconds_between
+from logcursor.functions import hour_of, no_time_set, seconds_between
 from logcursor.operators import positions as pos
 from logcursor.operators.joins import bounded_broadcast
 from logcursor.operators.quantiles import exact_percentiles
@@ -53,7 +53,7 @@ def commit_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
         "delta", F.when(F.col("has_prev"), F.col("next_offset") - F.col("prev_next_offset"))
     )
     return (
-        h.withColumn("hour", F.date_trunc("hour", "committed_at").cast("timestamp_ntz"))
+        h.withColumn("hour", hour_of("committed_at"))
         .groupBy("group_id", "topic", "hour")
         .agg(
             F.coalesce(F.sum(F.when(F.col("delta") > 0, F.col("delta"))), F.lit(0).cast("long")).alias("offsets_advanced"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logcursor.functions import byte_length, decode_utf8, format_record as format_line, is_stop, no_time_set, seconds_between
+from logcursor.functions import byte_length, decode_utf8, hour_of, format_record as format_line, is_stop, no_time_set, seconds_between
 from logcursor.operators import positions as pos
 from logcursor.operators.joins import bounded_broadcast, join_back
 from logcursor.operators.records import distinct_offsets, latest_versions
@@ -364,7 +364,7 @@ def hourly_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records, payload bytes and tombstones per topic and hour of record time."""
     r = records(LogTables(spark, base_dir))
     return (
-        r.withColumn("hour", F.date_trunc("hour", "timestamp").cast("timestamp_ntz"))
+        r.withColumn("hour", hour_of("timestamp"))
         .groupBy("topic", "hour")
         .agg(
             F.count("*").alias("n_records"),
