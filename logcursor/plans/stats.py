@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logcursor.functions import decode_utf8
 from logcursor.operators.records import latest_versions
+from logcursor.operators.sketches import frequent_keys
 from logcursor.schema import ADDRESS, PARTITION_KEY
 from logcursor.sources import LogTables
 
@@ -28,20 +29,25 @@ APPROX_DISTINCT_KEYS_EXACT_SQL = """SELECT topic, "partition", CAST(count(DISTIN
 FROM log_records GROUP BY ALL"""
 
 
-def approx_heavy_keys(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``min_share`` of their topic's records.
+def approx_heavy_keys(
+    spark: SparkSession, base_dir: str, min_share: float = 0.01, capacity: int = 2000
+) -> DataFrame:
+    """Keys holding at least ``min_share`` of their topic's records, from bounded summaries.
 
-    Counts come from a partial (map-side) aggregate per topic and key, which
-    collapses a hot key to one row per task before the shuffle; the reported
-    share is therefore exact, well inside the allowed error.
+    Each task keeps at most ``capacity`` counters per topic (Misra–Gries), so
+    memory and the shuffle stay bounded however many keys exist. A counter
+    undercounts by at most ``1 / (capacity + 1)`` of the topic's records, so
+    keys are reported down to ``min_share`` minus that slack: every key at or
+    above ``min_share`` is found, none below ``min_share - 1/(capacity + 1)``
+    is, and the reported share is within that slack of the truth.
     """
     recs = latest_versions(LogTables(spark, base_dir).log.select(*ADDRESS, "key", "value", "timestamp"))
-    per_key = recs.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count("*").alias("_n"))
-    totals = recs.groupBy("topic").agg(F.count("*").alias("_total"))
-    share = F.col("_n") / F.col("_total")
+    estimates, totals = frequent_keys(recs, "topic", "key", capacity)
+    share = F.col("est") / F.col("n")
+    slack = 1.0 / (capacity + 1)
     return (
-        per_key.join(totals, "topic")
-        .where(share >= min_share)
+        estimates.join(totals, "topic")
+        .where(share >= min_share - slack)
         .select("topic", "key", share.alias("approx_share"))
     )
 

@@ -61,3 +61,30 @@ def test_sample_laws(spark):
     assert again == sorted(keys)
     other = sorted((r.topic, r.partition, r.offset) for r in s.sample_per_partition(spark, base, k=100, seed=8).collect())
     assert other != sorted(keys)
+
+
+def test_frequent_keys_bound_with_tiny_capacity(spark):
+    import random
+
+    from logcursor.operators.sketches import frequent_keys
+
+    rnd = random.Random(5)
+    # A skewed key mix made up for the test: one key holds a third of the rows.
+    keys = ["hot"] * 3000 + [f"k{rnd.randint(0, 400)}" for _ in range(6000)] + [None] * 200
+    rnd.shuffle(keys)
+    df = spark.createDataFrame([("t", k) for k in keys], "topic string, key string").repartition(5)
+    capacity = 20
+    est, tot = frequent_keys(df, "topic", "key", capacity)
+    n = tot.first().n
+    assert n == len(keys)
+    got = {r.key: r.est for r in est.collect()}
+    exact = {}
+    for k in keys:
+        if k is not None:
+            exact[k] = exact.get(k, 0) + 1
+    slack = n / (capacity + 1)
+    for k, c in got.items():
+        assert c <= exact[k] and exact[k] - c <= slack
+    for k, c in exact.items():
+        if c > slack:
+            assert k in got
