@@ -324,3 +324,36 @@ def test_stopped_partitions_stay_stopped(spark, three_file_base, scratch):
         if row.stopped:
             assert again[key].stopped and again[key].final_offset == row.final_offset
             assert again[key].n_processed == 0
+
+
+def test_transactional_crash_after_store_replays_to_no_change(spark, three_file_base, scratch):
+    base = three_file_base
+    t = LogTables(spark, base)
+    connect = sqlite_connector(f"{scratch}/db.sqlite")
+    topics = ["account-events"]
+    start = CommitLog(spark, f"{base}/commits.parquet").current("fraud-scorer").select("topic", "partition", "next_offset")
+    seed_offsets(start, connect)
+    runner = TransactionalPartitionRunner(spark, connect, topics)
+    state = {"raised": False}
+
+    def on_batch(df, batch_id):
+        runner(df, batch_id)
+        if batch_id == 1 and not state["raised"]:
+            state["raised"] = True
+            raise Boom("after the transactions")
+
+    def stream():
+        return t.stream_log(1).where(F.col("topic").isin(topics))
+
+    with pytest.raises(Exception):
+        run_stream(stream(), on_batch, f"{scratch}/cp")
+    run_stream(stream(), on_batch, f"{scratch}/cp")
+    rows, _ = _db_rows(connect)
+    assert len(rows) == len(set(rows))
+    cur = {(r.topic, r.partition): r.next_offset for r in start.collect()}
+    want = {
+        (r.topic, r.partition, r.offset)
+        for r in t.log.where(F.col("topic").isin(topics)).select("topic", "partition", "offset").distinct().collect()
+        if cur.get((r.topic, r.partition)) is None or r.offset >= cur[(r.topic, r.partition)]
+    }
+    assert set(rows) == want
