@@ -156,27 +156,26 @@ class AtLeastOnceRunner:
         self.stop_at_stop_record = stop_at_stop_record
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.positions.unread(batch)
-        stop_rows = None
-        if self.stop_at_stop_record:
-            stops = rows.where(is_stop("value")).groupBy(*GROUP_PARTITION).agg(F.min("offset").alias("_stop"))
-            rows = (
-                join_back(rows, stops, GROUP_PARTITION)
-                .where(F.col("_stop").isNull() | (F.col("offset") <= F.col("_stop")))
-                .drop("_stop")
-            )
-            stop_rows = stops
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        # Output, stop offsets and batch ends all read this one cached frame.
+        unread = self.positions.unread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            rows, stops = unread, None
+            if self.stop_at_stop_record:
+                stops = unread.where(is_stop("value")).groupBy(*GROUP_PARTITION).agg(F.min("offset").alias("_stop"))
+                rows = (
+                    join_back(unread, stops, GROUP_PARTITION)
+                    .where(F.col("_stop").isNull() | (F.col("offset") <= F.col("_stop")))
+                    .drop("_stop")
+                )
             self.output(rows, batch_id)
             ends = batch_ends(rows)
-            if stop_rows is not None:
-                ends = ends.join(stop_rows, GROUP_PARTITION, "left").withColumn(
+            if stops is not None:
+                ends = ends.join(stops, GROUP_PARTITION, "left").withColumn(
                     "metadata", F.when(F.col("_stop").isNotNull(), F.lit(STOPPED))
                 ).drop("_stop")
             self.positions.commit_log.append(ends, return_rows=False)
         finally:
-            rows.unpersist()
+            unread.unpersist()
 
 
 class ExactlyOnceTableRunner:
