@@ -47,30 +47,32 @@ def with_neighbour(
     New columns are ``prev_<col>`` (or ``next_<col>``) and ``has_prev`` (or
     ``has_next``). ``order`` must be unique within ``keys``.
 
-    The block summary (each block's edge values) is taken from the windowed
-    rows themselves, so the input is read and shuffled once; only the summary
-    (one row per block) is shuffled again.
+    The block summary (each block's edge values) is a grouped aggregate on the
+    window's own partitioning key, so it is combined map-side: the full rows
+    are shuffled and windowed once, and only one row per block and task is
+    shuffled for the summary.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
     keys = list(keys)
     ordering = F.col(order).asc() if direction == "prev" else F.col(order).desc()
     w_in = Window.partitionBy(*keys, _BLK).orderBy(ordering)
-    w_block = Window.partitionBy(*keys, _BLK)
     marker = f"has_{direction}"
-    d = _with_block(df, order, block_size).withColumn("_pos", F.row_number().over(w_in))
-    d = d.withColumn("_size", F.count(F.lit(1)).over(w_block))
+    blocked = _with_block(df, order, block_size)
+    d = blocked.withColumn("_pos", F.row_number().over(w_in))
     for c in cols:
         # Over the reversed order, lag is the next row.
         d = d.withColumn(f"{direction}_{c}", F.lag(c).over(w_in))
     # The far edge of each block (last row for "prev", first row for "next")
     # is what the following block needs.
+    edge_of = F.max_by if direction == "prev" else F.min_by
+    edges = blocked.groupBy(*keys, _BLK).agg(*[edge_of(F.col(c), F.col(order)).alias(f"_e_{c}") for c in cols])
     block_order = F.col(_BLK).asc() if direction == "prev" else F.col(_BLK).desc()
     w_blocks = Window.partitionBy(*keys).orderBy(block_order)
-    summary = d.where(F.col("_pos") == F.col("_size")).select(
+    summary = edges.select(
         *keys,
         _BLK,
-        *[F.lag(F.col(c)).over(w_blocks).alias(f"_nb_{c}") for c in cols],
+        *[F.lag(F.col(f"_e_{c}")).over(w_blocks).alias(f"_nb_{c}") for c in cols],
         F.coalesce(F.lag(F.lit(True)).over(w_blocks), F.lit(False)).alias("_nb_present"),
     )
     d = join_back(d, summary, [*keys, _BLK])
@@ -79,7 +81,7 @@ def with_neighbour(
     for c in cols:
         name = f"{direction}_{c}"
         out = out.withColumn(name, F.when(edge, F.col(f"_nb_{c}")).otherwise(F.col(name)))
-    return out.drop("_pos", "_size", _BLK, "_nb_present", *[f"_nb_{c}" for c in cols])
+    return out.drop("_pos", _BLK, "_nb_present", *[f"_nb_{c}" for c in cols])
 
 
 def with_prefix(
@@ -96,40 +98,42 @@ def with_prefix(
     says whether the current row counts. ``order`` must be unique within
     ``keys``. Sums and counts are 0 and maxima NULL before the first row.
 
-    Block totals come from the same windowed rows (one scan, one shuffle of
-    the input); only one summary row per block is shuffled again.
+    Block totals are a grouped aggregate on the window's own partitioning key
+    (combined map-side), so the full rows are shuffled and windowed once and
+    only one summary row per block and task is shuffled again.
     """
     keys = list(keys)
     d = _with_block(df, order, block_size)
     w_in = Window.partitionBy(*keys, _BLK).orderBy(F.col(order).asc())
-    w_block = Window.partitionBy(*keys, _BLK)
     w_blocks = Window.partitionBy(*keys).orderBy(F.col(_BLK).asc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    d = d.withColumn("_pos", F.row_number().over(w_in))
+    totals = []
+    windowed = d
     for name, kind, col, inclusive in specs:
         end = Window.currentRow if inclusive else -1
         frame = w_in.rowsBetween(Window.unboundedPreceding, end)
         if kind == "sum":
-            inner, total = F.sum(col).over(frame), F.sum(col).over(w_block)
+            inner, total = F.sum(col).over(frame), F.sum(col)
         elif kind == "max":
-            inner, total = F.max(col).over(frame), F.max(col).over(w_block)
+            inner, total = F.max(col).over(frame), F.max(col)
         elif kind == "count":
-            inner, total = F.count(F.lit(1)).over(frame), F.count(F.lit(1)).over(w_block)
+            inner, total = F.count(F.lit(1)).over(frame), F.count(F.lit(1))
         else:
             raise ValueError(f"unknown prefix aggregate {kind!r}")
-        d = d.withColumn(f"_in_{name}", inner).withColumn(f"_bt_{name}", total)
+        windowed = windowed.withColumn(f"_in_{name}", inner)
+        totals.append(total.alias(f"_bt_{name}"))
     prior = []
     for name, kind, _col, _inclusive in specs:
         agg = F.max if kind == "max" else F.sum
         prior.append(agg(f"_bt_{name}").over(w_blocks).alias(f"_pr_{name}"))
-    summary = d.where(F.col("_pos") == 1).select(*keys, _BLK, *prior)
-    d = join_back(d, summary, [*keys, _BLK])
+    summary = d.groupBy(*keys, _BLK).agg(*totals).select(*keys, _BLK, *prior)
+    d = join_back(windowed, summary, [*keys, _BLK])
     for name, kind, _col, _inclusive in specs:
         inner, before = F.col(f"_in_{name}"), F.col(f"_pr_{name}")
         if kind == "max":
             d = d.withColumn(name, F.greatest(inner, before))
         else:
             d = d.withColumn(name, (F.coalesce(inner, F.lit(0)) + F.coalesce(before, F.lit(0))).cast("long"))
-    drop = ["_pos", _BLK] + [f"_{p}_{n}" for n, *_ in specs for p in ("in", "bt", "pr")]
+    drop = [_BLK] + [f"_{p}_{n}" for n, *_ in specs for p in ("in", "pr")]
     return d.drop(*drop)
