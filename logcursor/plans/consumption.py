@@ -15,6 +15,7 @@ from logcursor.operators.joins import bounded_broadcast
 from logcursor.operators.quantiles import exact_percentiles
 from logcursor.operators.records import distinct_offsets, latest_versions, partition_record_counts
 from logcursor.operators.sequence import with_neighbour
+from logcursor.plans import progress
 from logcursor.schema import ADDRESS, GROUP_PARTITION, PARTITION_KEY
 from logcursor.sinks.commits import CommitLog
 from logcursor.sources import LogTables
@@ -294,3 +295,63 @@ SELECT group_id, topic, n,
        max(latency) FILTER (WHERE rk = ceil(0.95 * n)) AS p95,
        max(latency) FILTER (WHERE rk = ceil(0.99 * n)) AS p99
 FROM r GROUP BY group_id, topic, n"""
+
+
+def consumer_group_report(spark: SparkSession, base_dir: str, stall_hours: float = 24.0) -> DataFrame:
+    """One row per group for an operations dashboard.
+
+    Combines, per group: its declared partitions and how many have no commit,
+    the unread records and the worst offset lag over committed partitions,
+    NULL without any commit (from ``progress.consumer_lag``), partitions
+    stalled for ``stall_hours`` (``progress.stalled_partitions``), commits that
+    moved a position back
+    (``commit_rewinds``) and current commits outside the log
+    (``progress.invalid_commits``). Every group named in the group table or the
+    commit history gets a row; counts without findings are 0. Each part is
+    grouped per group before the joins, so only one row per group meets.
+    """
+    t = LogTables(spark, base_dir)
+    zero = F.lit(0).cast("long")
+    lag = progress.consumer_lag(spark, base_dir).groupBy("group_id").agg(
+        F.count("*").alias("n_partitions"),
+        F.count_if(F.col("committed_offset").isNull()).alias("n_uncommitted"),
+        F.sum("record_lag").alias("record_lag"),
+        F.max(F.when(F.col("offset_lag").isNotNull(), F.greatest(zero, F.col("offset_lag")))).alias("max_offset_lag"),
+    )
+    stalled = progress.stalled_partitions(spark, base_dir, stall_hours).groupBy("group_id").agg(
+        F.count("*").alias("n_stalled")
+    )
+    rewinds = commit_rewinds(spark, base_dir).groupBy("group_id").agg(F.count("*").alias("n_rewinds"))
+    invalid = progress.invalid_commits(spark, base_dir).groupBy("group_id").agg(
+        F.count("*").alias("n_invalid_commits")
+    )
+    groups = t.groups.select("group_id").union(t.commits.select("group_id")).distinct()
+    out = groups
+    for part in (lag, stalled, rewinds, invalid):
+        out = out.join(part, "group_id", "left")
+    return out.select(
+        "group_id",
+        F.coalesce("n_partitions", zero).alias("n_partitions"),
+        F.coalesce("n_uncommitted", zero).alias("n_uncommitted"),
+        F.coalesce("record_lag", zero).alias("record_lag"),
+        "max_offset_lag",
+        F.coalesce("n_stalled", zero).alias("n_stalled"),
+        F.coalesce("n_rewinds", zero).alias("n_rewinds"),
+        F.coalesce("n_invalid_commits", zero).alias("n_invalid_commits"),
+    )
+
+
+CONSUMER_GROUP_REPORT_SQL = f"""WITH lag AS ({progress.CONSUMER_LAG_SQL}),
+st AS ({progress.STALLED_PARTITIONS_SQL}),
+rw AS ({COMMIT_REWINDS_SQL}),
+inv AS ({progress.INVALID_COMMITS_SQL}),
+g AS (SELECT group_id FROM consumer_groups UNION SELECT group_id FROM commits)
+SELECT g.group_id,
+       (SELECT count(*) FROM lag WHERE lag.group_id = g.group_id) AS n_partitions,
+       (SELECT count(*) FROM lag WHERE lag.group_id = g.group_id AND committed_offset IS NULL) AS n_uncommitted,
+       (SELECT coalesce(sum(record_lag), 0) FROM lag WHERE lag.group_id = g.group_id) AS record_lag,
+       (SELECT max(CASE WHEN offset_lag IS NOT NULL THEN greatest(0, offset_lag) END) FROM lag WHERE lag.group_id = g.group_id) AS max_offset_lag,
+       (SELECT count(*) FROM st WHERE st.group_id = g.group_id) AS n_stalled,
+       (SELECT count(*) FROM rw WHERE rw.group_id = g.group_id) AS n_rewinds,
+       (SELECT count(*) FROM inv WHERE inv.group_id = g.group_id) AS n_invalid_commits
+FROM g"""

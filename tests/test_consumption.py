@@ -16,6 +16,7 @@ CASES = [
     (c.ack_coverage, c.ACK_COVERAGE_SQL),
     (c.commit_record_offsets, c.COMMIT_RECORD_OFFSETS_SQL),
     (c.ack_latency, c.ACK_LATENCY_SQL),
+    (c.consumer_group_report, c.CONSUMER_GROUP_REPORT_SQL),
 ]
 
 
