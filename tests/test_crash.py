@@ -181,7 +181,8 @@ def test_exactly_once_job_resumes_without_checkpoint(spark, three_file_base, scr
     first = s.exactly_once_table_sink(spark, base, max_files_per_trigger=1)
     rows = sorted((r.topic, r.partition, r.offset) for r in first.collect())
     assert rows == _expected_once(spark, base)
-    root = first.inputFiles()[0].split("/out/")[0]
+    # inputFiles() also lists the commit log's files, in no fixed order.
+    (root,) = {f.split("/out/")[0] for f in first.inputFiles() if "/out/" in f}
     again = s.exactly_once_table_sink(
         spark, base, max_files_per_trigger=1, work_dir=root, checkpoint_dir=f"{scratch}/new-checkpoint"
     )
