@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +33,23 @@ LETTERS = 1 << 14
 GAPS = [(1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.25), (2, 4, 0.25), (3, 4, 0.25)]
 SHARPNESS = 4
 #: Below this, two words have nothing in common; it also spares most words the full comparison.
-LEAST_SIMILARITY = 0.35
+LEAST_SIMILARITY = 0.45
 SENTENCE_WORDS = 40
 WORD_CACHE = 400_000
 NOT_LETTERS = re.compile(r"[\W\d_]+")
-SPACED = re.compile(r"(?<!\S)(?:[^\W\d_] ){3,}[^\W\d_](?!\S)")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words of a text, with letters written apart put together."""
-    low = (text or "").lower()
-    if SPACED.search(low):
-        low = SPACED.sub(lambda m: m[0].replace(" ", ""), low)
-    return low.split()
+    return (text or "").lower().split()
+
+
+def join_letters(words: list[str]) -> list[str]:
+    """The words, with four and more single letters in a row put together as one."""
+    out: list[str] = []
+    for single, run in groupby(words, lambda w: len(w) == 1 and w.isalpha()):
+        part = list(run)
+        out.extend(["".join(part)] if single and len(part) > 3 else part)
+    return out
 
 
 def triples_of(words: list[str]) -> list[tuple[np.ndarray, np.ndarray, float]]:
@@ -109,27 +114,45 @@ class Landmarks:
 
 def sentence_starts(ends: np.ndarray) -> np.ndarray:
     """Where sentences begin, given which words end one; after so many words a new one begins anyway."""
-    first = np.flatnonzero(np.concatenate([[True], ends[:-1]]))
-    sizes = np.diff(first, append=len(ends))
+    first = np.concatenate([[0], np.flatnonzero(ends[:-1]) + 1])
+    sizes = np.append(first[1:], len(ends)) - first
+    if sizes.max() <= SENTENCE_WORDS:
+        return first
     pieces = -(-sizes // SENTENCE_WORDS)
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     return np.repeat(first, pieces) + nth * SENTENCE_WORDS
 
 
-class WordValues(dict):
-    """Values of words, worked out for many words at a time and kept up to a bound."""
+class WordNumbers(dict):
+    """Numbers words in the order they turn up and notes the new ones."""
 
-    def __init__(self, work):
+    def __init__(self) -> None:
         super().__init__()
-        self.work = work
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
+class WordValues:
+    """Looks words up in a table that ``work`` fills for many new words at a time."""
+
+    def __init__(self, work) -> None:
+        self.work, self.numbers, self.table = work, WordNumbers(), None
 
-    def add(self, texts: list[list[str]]) -> None:
-        if len(self) > WORD_CACHE:
-            self.clear()
-        new = list(set().union(*texts) - self.keys())
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
-            self.update(zip(part, self.work(part), strict=True))
+    def of(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The values of each text's words. Once there are too many words, all are forgotten."""
+        if len(self.numbers) > WORD_CACHE:
+            self.numbers, self.table = WordNumbers(), None
+        numbers = self.numbers
+        places = [np.array([numbers[w] for w in words], np.int64) for words in texts]
+        new, numbers.new = numbers.new, []
+        parts = [self.work(new[at : at + 4096]) for at in range(0, len(new), 4096)]
+        if parts:
+            self.table = np.concatenate(parts if self.table is None else [self.table, *parts])
+        return [self.table[p] if len(p) else p for p in places]
 
 
 @dataclass
@@ -143,21 +166,22 @@ class ToxicityModel:
         if self.landmarks is None:
             return lambda texts: [float(sigmoid(self.bias))] * len(texts)
 
-        def value(words: list[str]) -> list[complex]:
-            """A word's worth, and 1j if it ends a sentence."""
-            ends = np.fromiter((w[-1] in ".!?" for w in words), bool, len(words))
-            return (self.landmarks.similarity(words) @ self.weights + 1j * ends).tolist()
+        def value(words: list[str]) -> np.ndarray:
+            """A word's worth, and 1j if it ends a sentence or 2j if it is a letter."""
+            marks = np.fromiter((1 if w[-1] in ".!?" else 2 * (len(w) == 1) for w in words), int, len(words))
+            return self.landmarks.similarity(words) @ self.weights + 1j * marks
 
         values = WordValues(value)
 
         def score(texts: list) -> list[float]:
-            split = [words_of(t) for t in texts]
-            values.add(split)
             worst = np.zeros(len(texts))
-            for i, words in enumerate(split):
-                if words:
-                    each = np.array([values[w] for w in words])
-                    worst[i] = np.add.reduceat(each.real, sentence_starts(each.imag > 0)).max()
+            for i, each in enumerate(values.of([words_of(t) for t in texts])):
+                letter = each.imag == 2
+                if (letter[3:] & letter[2:-1] & letter[1:-2] & letter[:-3]).any():
+                    words = join_letters(words_of(texts[i]))
+                    each = value(words)
+                if len(each):
+                    worst[i] = np.add.reduceat(each.real, sentence_starts(each.imag == 1)).max()
             return sigmoid(worst + self.bias).tolist()
 
         return score
@@ -214,18 +238,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     marks = Landmarks(words)
 
     def nearest() -> object:
-        values = WordValues(lambda new: list(marks.similarity(new)))
+        values = WordValues(marks.similarity)
 
         def work(texts: list) -> list:
-            split = [words_of(t) for t in texts]
-            values.add(split)
+            split = [join_letters(words_of(t)) for t in texts]
             found = []
-            for part in split:
+            for part, each in zip(split, values.of(split), strict=True):
                 if not part:
                     found.append(np.zeros(len(words), np.float32))
                     continue
                 ends = np.fromiter((w[-1] in ".!?" for w in part), bool, len(part))
-                sums = np.add.reduceat(np.array([values[w] for w in part]), sentence_starts(ends))
+                sums = np.add.reduceat(each, sentence_starts(ends))
                 found.append(sums[sums.sum(1).argmax()])
             return found
 
