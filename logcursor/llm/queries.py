@@ -10,12 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logcursor.llm.bpe import decode, encode
+from logcursor.llm.html_text import extract
+from logcursor.llm.language_id import fit_language
 from logcursor.llm.packing import pack_documents
 from logcursor.llm.quality_classifier import fit_quality
+from logcursor.llm.quality_rules import fit_rules, passes, statistics
 from logcursor.llm.simhash import hexadecimal, near_duplicates
 from logcursor.llm.substring_dedup import remove_repeated_passages
 from logcursor.llm.tables import fold, read_table
 from logcursor.llm.toxicity import fit_toxicity
+from logcursor.llm.vector_search import nearest
 
 
 def tokenizer_path(name: str) -> str:
@@ -63,3 +68,45 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every tokenized document goes in sequences of 4096 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), closing_id=2, size=4096)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, whether it fails the base limits, and whether the rules keep it."""
+    documents = read_table(spark, folder, "documents")
+    rules = fit_rules(documents, read_table(spark, folder, "labels"))
+    described = documents.select("doc_id", statistics(F.col("text")).alias("s")).select("doc_id", "s.*")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return described.withColumn("base_failed", failed).withColumn("kept", ~failed & passes(rules))
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoded = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text"), path).alias("ids"))
+    decoded = encoded.withColumn("decoded", decode(F.col("ids"), path))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of the labels is kept from the model."""
+    documents = read_table(spark, folder, "documents")
+    held = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    model = fit_language(documents, ~held & F.col("doc_id").isNotNull())
+    found = documents.select("doc_id", held.alias("held_out"), model.identify(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = read_table(spark, folder, "pages").select("page_id", "url", extract(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best vectors for every fiftieth one, by inner product of whole numbers."""
+    return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, count=5, scale=256)
