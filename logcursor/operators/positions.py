@@ -165,26 +165,23 @@ def count_records_in_ranges(
     )
 
 
-def offset_floor_predicate(ranges: DataFrame, lo: str = "from_offset", max_topics: int = 1000) -> Column | None:
+def offset_floor_predicate(ranges: DataFrame, lo: str = "from_offset") -> Column:
     """A literal predicate ``topic = t AND offset >= m_t`` (OR over topics) from small ``ranges``.
 
     ``m_t`` is the smallest ``lo`` of topic ``t``. Joined filters do not reach
     the Parquet reader; this literal one does, so row groups wholly below every
     range are skipped. Only valid where rows of topics absent from ``ranges``
-    would be dropped anyway (an inner join to the ranges). Returns None (no
-    filter) beyond ``max_topics`` topics. ``ranges`` is collected: pass a
-    materialised, metadata-sized frame.
+    would be dropped anyway (an inner join to the ranges). ``ranges`` is
+    collected: pass a materialised, metadata-sized frame.
     """
     floors = ranges.groupBy("topic").agg(F.min(lo).alias("_m")).collect()
-    if len(floors) > max_topics:
-        return None
-    cond = F.lit(False)
-    for r in floors:
-        term = F.col("topic") == r.topic
-        if r["_m"] is not None:
-            term = term & (F.col("offset") >= int(r["_m"]))
-        cond = cond | term
-    return cond
+    terms = [
+        (F.col("topic") == r.topic) & (F.col("offset") >= int(r["_m"])) if r["_m"] is not None else F.col("topic") == r.topic
+        for r in floors
+    ] or [F.lit(False)]
+    while len(terms) > 1:  # halved each time, so that many topics make no deep expression
+        terms = [a | b for a, b in zip(terms[::2], terms[1::2])] + terms[len(terms) & ~1 :]
+    return terms[0]
 
 
 def offset_for_time(log: DataFrame, partitions: DataFrame, at: str) -> DataFrame:

@@ -29,8 +29,13 @@ def distinct_rows(log: DataFrame) -> DataFrame:
     return log.dropDuplicates()
 
 
-def latest_versions(log: DataFrame) -> DataFrame:
-    """One row per address: the latest version of that record.
+def record_times(log: DataFrame) -> DataFrame:
+    """One row per address with the time of its latest version, read and shuffled without payloads."""
+    return log.groupBy(*ADDRESS).agg(F.max("timestamp").alias("timestamp"))
+
+
+def latest_versions(log: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """One row per address (and further ``key`` columns): the latest version of that record.
 
     Ordering: latest ``timestamp``, then greatest ``value`` bytes (a missing
     value loses to any present one), then the other columns present for
@@ -46,7 +51,7 @@ def latest_versions(log: DataFrame) -> DataFrame:
     for extra in ("key", "timestamp_type", "headers"):
         if extra in log.columns:
             order.append(F.col(extra).asc_nulls_first())
-    w = Window.partitionBy(*ADDRESS).orderBy(*order)
+    w = Window.partitionBy(*(key or []), *ADDRESS).orderBy(*order)
     return (
         log.withColumn("_successor", F.lead(F.lit(1)).over(w))
         .where(F.col("_successor").isNull())

@@ -13,7 +13,7 @@ from logcursor.functions import hour_of, no_time_set, seconds_between
 from logcursor.operators import positions as pos
 from logcursor.operators.joins import bounded_broadcast
 from logcursor.operators.quantiles import exact_percentiles
-from logcursor.operators.records import distinct_offsets, latest_versions, partition_record_counts
+from logcursor.operators.records import distinct_offsets, partition_record_counts, record_times
 from logcursor.operators.sequence import with_neighbour
 from logcursor.plans import progress
 from logcursor.schema import ADDRESS, GROUP_PARTITION, PARTITION_KEY
@@ -237,11 +237,7 @@ def ack_latencies(t: LogTables) -> DataFrame:
     first_ack = t.acks.groupBy(*GROUP_PARTITION, "offset").agg(
         F.min_by("acked_at", "ack_seq").alias("first_ack")
     )
-    recs = (
-        latest_versions(t.log.select(*ADDRESS, "timestamp", "value"))
-        .where(~no_time_set("timestamp"))
-        .select(*ADDRESS, "timestamp")
-    )
+    recs = record_times(t.log).where(~no_time_set("timestamp"))
     return first_ack.join(recs, ADDRESS).select(
         "group_id", "topic", seconds_between("first_ack", "timestamp").alias("latency")
     )

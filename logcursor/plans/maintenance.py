@@ -13,7 +13,7 @@ from pyspark.storagelevel import StorageLevel
 from logcursor.functions import format_record, is_stop, no_time_set, text_or_null_word
 from logcursor.operators import positions as pos
 from logcursor.operators.joins import bounded_broadcast, join_back
-from logcursor.operators.records import latest_versions
+from logcursor.operators.records import distinct_offsets, latest_versions
 from logcursor.operators.sequence import with_neighbour, with_prefix
 from logcursor.plans.streams import Workspace, read_or_empty, seeded_commit_log
 from logcursor.schema import ADDRESS, GROUP_PARTITION, LOG_SCHEMA, PARTITION_KEY
@@ -50,7 +50,7 @@ def commit_batch_offsets(spark: SparkSession, base_dir: str, commits_dir: str |
     """
     t = LogTables(spark, base_dir)
     log = _commit_log_for(t, commits_dir, "commit-batch")
-    ranges = pos.batch_ranges(t.log, t.commits, t.groups, t.partitions)
+    ranges = pos.batch_ranges(t.log, log.read(), t.groups, t.partitions)
     counted = pos.count_records_in_ranges(t.log, ranges, pos.group_partitions(t.groups, t.partitions).count())
     rows = counted.where(F.col("n_records") > 0).select(*GROUP_PARTITION, F.col("until_offset").alias("next_offset"))
     return log.append(rows).select(*GROUP_PARTITION, "next_offset", "commit_seq")
@@ -77,9 +77,9 @@ def reset_group_to_time(
     return log.append(target).select(*GROUP_PARTITION, "next_offset", "commit_seq")
 
 
-def _backfill_start(t: LogTables) -> DataFrame:
+def _backfill_start(t: LogTables, commits: DataFrame) -> DataFrame:
     groups = t.groups.where(F.col("max_records_per_batch").isNotNull())
-    p = pos.positions_with_extent(t.log, t.commits, groups, t.partitions)
+    p = pos.positions_with_extent(t.log, commits, groups, t.partitions)
     cfg = groups.select("group_id", "topic", "auto_offset_reset", "max_records_per_batch").dropDuplicates(["group_id", "topic"])
     without = F.when(F.col("auto_offset_reset") == "latest", F.col("latest")).otherwise(F.col("earliest"))
     start = F.when(
@@ -88,13 +88,12 @@ def _backfill_start(t: LogTables) -> DataFrame:
     return p.join(cfg, ["group_id", "topic"]).select(*GROUP_PARTITION, start.alias("start"), "max_records_per_batch")
 
 
-def backfill_plan(t: LogTables) -> DataFrame:
+def backfill_plan(t: LogTables, commits: DataFrame) -> DataFrame:
     """Batches of at most each group's per-partition cap, from its start, in offset order."""
-    start = _backfill_start(t)
+    start = _backfill_start(t, commits)
     bound = pos.group_partitions(t.groups, t.partitions).count()
     offs = (
-        latest_versions(t.log.select(*ADDRESS, "timestamp", "value"))
-        .select(*ADDRESS)
+        distinct_offsets(t.log)
         .join(bounded_broadcast(start, bound), PARTITION_KEY)
         .where(F.col("offset") >= F.col("start"))
     )
@@ -126,7 +125,7 @@ def rate_limited_backfill(
     """
     t = LogTables(spark, base_dir)
     log = _commit_log_for(t, commits_dir, "backfill")
-    plan = cut_lineage(backfill_plan(t))
+    plan = cut_lineage(backfill_plan(t, log.read()))
     top = log.read().groupBy(*GROUP_PARTITION).agg(F.max("commit_seq").alias("_top"))
     commits = plan.join(top, GROUP_PARTITION, "left").select(
         *GROUP_PARTITION,
@@ -162,7 +161,7 @@ def partition_record_consumer(
     """
     t = LogTables(spark, base_dir)
     log = _commit_log_for(t, commits_dir, "record-consumer")
-    p = pos.positions_with_extent(t.log, t.commits, t.groups.where(F.col("group_id") == group), t.partitions)
+    p = pos.positions_with_extent(t.log, log.read(), t.groups.where(F.col("group_id") == group), t.partitions)
     start = p.select(
         *GROUP_PARTITION,
         F.least(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logcursor.functions import no_time_set, seconds_between
 from logcursor.operators import positions as pos
 from logcursor.operators.joins import bounded_broadcast
-from logcursor.operators.records import latest_versions
+from logcursor.operators.records import record_times
 from logcursor.schema import GROUP_PARTITION, PARTITION_KEY
 from logcursor.sources import LogTables
 
@@ -324,9 +324,7 @@ FROM c WHERE next_offset < earliest OR next_offset > latest"""
 def time_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per current commit: newest record time minus the time of the first unread record."""
     t = LogTables(spark, base_dir)
-    recs = latest_versions(t.log.select("topic", "partition", "offset", "timestamp", "value")).where(
-        ~no_time_set("timestamp")
-    ).select("topic", "partition", "offset", "timestamp")
+    recs = record_times(t.log).where(~no_time_set("timestamp"))
     cur = pos.current_commits(t.commits).select(*GROUP_PARTITION, "next_offset")
     lookup = bounded_broadcast(cur, cur.count())
     first_unread = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logcursor.functions import byte_length, decode_utf8, hour_of, format_record as format_line, is_stop, no_time_set, seconds_between
 from logcursor.operators import positions as pos
 from logcursor.operators.joins import bounded_broadcast, join_back
-from logcursor.operators.records import distinct_offsets, latest_versions
+from logcursor.operators.records import distinct_offsets, latest_versions, record_times
 from logcursor.operators.sequence import with_neighbour, with_prefix
 from logcursor.schema import ADDRESS, GROUP_PARTITION, PARTITION_KEY
 from logcursor.sources import LogTables
@@ -95,7 +95,7 @@ def tagged_batches(t: LogTables) -> DataFrame:
     ranges = cut_lineage(pos.batch_ranges(t.log, t.commits, t.groups, t.partitions))
     bound = pos.group_partitions(t.groups, t.partitions).count()
     floor = pos.offset_floor_predicate(ranges)
-    log = t.log if floor is None else t.log.where(floor)
+    log = t.log.where(floor)
     return (
         latest_versions(log.select(*ADDRESS, "timestamp", "value"))
         .join(bounded_broadcast(ranges, bound), PARTITION_KEY)
@@ -285,7 +285,7 @@ FROM n WHERE nxt > "offset" + 1"""
 
 def late_records(spark: SparkSession, base_dir: str, threshold_seconds: float = 300.0) -> DataFrame:
     """Records stamped more than ``threshold_seconds`` before some earlier record of their partition."""
-    r = records(LogTables(spark, base_dir)).where(~no_time_set("timestamp")).select(*ADDRESS, "timestamp")
+    r = record_times(LogTables(spark, base_dir).log).where(~no_time_set("timestamp"))
     prior = with_prefix(r, PARTITION_KEY, "offset", [("prior_max", "max", F.col("timestamp"), False)])
     delay = seconds_between("prior_max", "timestamp")
     return (

@@ -41,6 +41,8 @@ from logcursor.streaming.transactional import (
 )
 from logcursor.workspace import cut_lineage, new_work_dir
 
+#: Offsets of one log partition that a task writes into one file of a partitioned output.
+OFFSETS_PER_FILE = 1_000_000
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 RECORD_SCHEMA = T.StructType([f for f in LOG_SCHEMA.fields if f.name in RECORD_COLUMNS])
 TEXT_SCHEMA = T.StructType(
@@ -55,7 +57,7 @@ LINE_SCHEMA = T.StructType(TEXT_SCHEMA.fields[:3] + [T.StructField("line", T.Str
 
 
 class Workspace:
-    """The folders of one run of a streaming job (a new one unless ``root`` is given)."""
+    """The folders of one streaming job: new ones unless ``root`` names those of a run to resume."""
 
     def __init__(self, spark: SparkSession, job: str, root: str | None = None):
         self.root = root or new_work_dir(spark, job)
@@ -63,6 +65,18 @@ class Workspace:
     def __call__(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
+    def once(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` as they were when the job first ran; a resumed run reads them back."""
+        return saved_once(self(name), rows)
+
+
+def saved_once(path: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to ``path`` unless a complete copy is there, and read it back."""
+    spark = rows.sparkSession
+    if not path_exists(spark, posixpath.join(path, "_SUCCESS")):
+        rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, path):
@@ -81,7 +95,15 @@ def run_commit_log(t: LogTables, ws: Workspace, commits_dir: str | None) -> Comm
     ``commits_dir`` names a live commit log; without it the run starts from a
     copy of the table folder's commits (which may be read-only).
     """
-    return CommitLog(t.spark, commits_dir) if commits_dir else seeded_commit_log(t, ws)
+    if commits_dir:
+        return CommitLog(t.spark, commits_dir)
+    return CommitLog(t.spark, ws("commits")) if path_exists(t.spark, ws("commits")) else seeded_commit_log(t, ws)
+
+
+def run_positions(t: LogTables, ws: Workspace, group: str, log: CommitLog, start: DataFrame) -> GroupPositions:
+    """Positions of a run over the declared partitions of a group; the start is kept for when it is resumed."""
+    first = GroupPositions(t.spark, group, log, t.groups, start)
+    return GroupPositions(t.spark, group, log, t.groups, ws.once("start", first.start), declared=lambda: t.partitions)
 
 
 def subscribed_stream(t: LogTables, positions: GroupPositions, max_files_per_trigger: int | None) -> DataFrame:
@@ -98,22 +120,27 @@ def runner_start(t: LogTables, group: str, commits: DataFrame) -> DataFrame:
 
 
 def stream_from_offsets(
-    spark: SparkSession, base_dir: str, group: str = "billing-loader", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    group: str = "billing-loader",
+    max_files_per_trigger: int | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Read every partition of a group's topics from its position onward, as a stream.
 
     Positions (the group's current commits) are read once, before the first
     batch; partitions without one are read from their beginning. The output
     is a file sink (exactly-once with its checkpoint); rows are returned as
-    records (one per address).
+    records (one per address). Passing ``work_dir`` of an earlier run resumes it.
     """
     t = LogTables(spark, base_dir)
-    ws = Workspace(spark, "stream-from-offsets")
+    ws = Workspace(spark, "stream-from-offsets", root=work_dir)
     topics = [r.topic for r in t.groups.where(F.col("group_id") == group).select("topic").distinct().collect()]
-    start = cut_lineage(
+    start = ws.once(
+        "start",
         pos.current_commits(t.commits.where(F.col("group_id") == group)).select(
             *PARTITION_KEY, F.col("next_offset").alias("_from")
-        )
+        ),
     )
     stream = t.stream_log(max_files_per_trigger).where(F.col("topic").isin(topics))
     # Materialised above, so counting it is cheap and proves its size.
@@ -142,12 +169,15 @@ def follow_from_latest(
 ):
     """Start a stream that emits only records arriving after it starts.
 
-    The log's latest offsets are saved before the stream starts; the stream
+    The log's latest offsets are saved beside the checkpoint before the stream
+    first starts, and hold for restarts, so nothing that lands while it is down
+    is lost; the stream
     keeps records at or beyond them (all records of partitions that had none)
     and appends them to ``out_dir``. With ``processing_time`` the running query
     is returned; otherwise the available input is drained first.
     """
-    snapshot = cut_lineage(pos.log_extent(spark.read.schema(LOG_SCHEMA).parquet(log_path)).select(*PARTITION_KEY, "latest"))
+    extent = pos.log_extent(spark.read.schema(LOG_SCHEMA).parquet(log_path)).select(*PARTITION_KEY, "latest")
+    snapshot = saved_once(checkpoint_dir.rstrip("/") + "-latest", extent)
     stream = stream_log(spark, log_path)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
@@ -167,13 +197,15 @@ def follow_from_latest(
     return query
 
 
-def stream_from_latest(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+def stream_from_latest(
+    spark: SparkSession, base_dir: str, topic: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Subscribe to the log (or one topic) and emit only records that arrive after the start.
 
     Over a log that receives nothing new while the job runs, the result is empty.
     """
     t = LogTables(spark, base_dir)
-    ws = Workspace(spark, "stream-from-latest")
+    ws = Workspace(spark, "stream-from-latest", root=work_dir)
     follow_from_latest(spark, t.path("log_records"), ws("out"), ws("checkpoint"), topic)
     return read_or_empty(spark, ws("out"), RECORD_SCHEMA)
 
@@ -184,18 +216,20 @@ def process_then_commit(
     group: str = "fraud-scorer",
     max_files_per_trigger: int | None = None,
     commits_dir: str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Per batch, write the output of all partitions, then commit once (at least once).
 
     The start per partition is fixed before the first batch (commit clamped to
-    the log, earliest without one); each batch then drops rows below the
-    current commits, appends its rows to the output and appends one commit per
-    non-empty partition. A crash between output and commit replays the batch.
+    the log, earliest without one); each batch then drops what was read before,
+    appends its rows to the output and appends one commit per non-empty
+    partition. A crash between output and commit replays the batch. Passing
+    ``work_dir`` of an earlier run resumes it.
     """
     t = LogTables(spark, base_dir)
-    ws = Workspace(spark, "process-then-commit")
+    ws = Workspace(spark, "process-then-commit", root=work_dir)
     log = run_commit_log(t, ws, commits_dir)
-    positions = GroupPositions(spark, group, log, t.groups, runner_start(t, group, log.read()))
+    positions = run_positions(t, ws, group, log, runner_start(t, group, log.read()))
 
     def output(rows: DataFrame, batch_id: int) -> None:
         rows.select(*PARTITION_KEY, "offset", decode_utf8("value").alias("value")).write.mode("append").parquet(
@@ -212,6 +246,7 @@ def streaming_resume_commit_per_batch(
     group: str = "billing-loader",
     max_files_per_trigger: int | None = None,
     commits_dir: str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """The streaming job: resume from commits or start all at latest, write lines, commit per batch.
 
@@ -222,18 +257,19 @@ def streaming_resume_commit_per_batch(
     commit (the batch end) per non-empty partition.
     """
     t = LogTables(spark, base_dir)
-    ws = Workspace(spark, "streaming-job")
+    ws = Workspace(spark, "streaming-job", root=work_dir)
     log = run_commit_log(t, ws, commits_dir)
     start = cut_lineage(
         pos.start_all_or_latest(t.log, log.read(), t.groups.where(F.col("group_id") == group), t.partitions).select(
             *GROUP_PARTITION, "start_offset"
         )
     )
-    positions = GroupPositions(spark, group, log, t.groups, start)
+    positions = run_positions(t, ws, group, log, start)
 
     def output(rows: DataFrame, batch_id: int) -> None:
         (
             rows.select(*PARTITION_KEY, "offset", text_or_null_word("value").alias("line"))
+            .repartition(*PARTITION_KEY, F.floor(F.col("offset") / OFFSETS_PER_FILE))
             .write.mode("append")
             .partitionBy(*PARTITION_KEY)
             .parquet(ws("out"))
@@ -260,30 +296,33 @@ def exactly_once_table_sink(
     """
     t = LogTables(spark, base_dir)
     ws = Workspace(spark, "exactly-once", root=work_dir)
-    if work_dir is None:
-        commit_log = seeded_commit_log(t, ws)
-    else:
-        commit_log = CommitLog(spark, ws("commits"))
+    commit_log = run_commit_log(t, ws, None)
     positions = GroupPositions(spark, group, commit_log, t.groups)
+    start = ws.once("start", positions.start)
+    positions = GroupPositions(spark, group, commit_log, t.groups, start, declared=lambda: t.partitions)
     runner = ExactlyOnceTableRunner(positions, ws("out"), RECORD_COLUMNS)
     run_stream(subscribed_stream(t, positions, max_files_per_trigger), runner, checkpoint_dir or ws("checkpoint"))
     return read_committed(spark, ws("out"), commit_log, group, RECORD_SCHEMA)
 
 
 def transactional_partition_sink(
-    spark: SparkSession, base_dir: str, group: str = "fraud-scorer", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    group: str = "fraud-scorer",
+    max_files_per_trigger: int | None = None,
+    connect=None,
 ) -> DataFrame:
     """Store each partition's batch results and its new offset in one database transaction.
 
-    Runs on the executors against a SQLite file in the run's folder, which is
-    shared by the processes of one machine only; on a cluster pass a shared
-    database's ``connect`` to ``TransactionalPartitionRunner`` instead.
+    ``connect`` opens the database from any executor. Without it a SQLite file
+    in the run's folder is used, which only the processes of one machine share.
     """
     t = LogTables(spark, base_dir)
     ws = Workspace(spark, "transactional")
-    local_root = ws.root.removeprefix("file:")
-    os.makedirs(local_root, exist_ok=True)
-    connect = sqlite_connector(posixpath.join(local_root, "results.sqlite"))
+    if connect is None:
+        local_root = ws.root.removeprefix("file:")
+        os.makedirs(local_root, exist_ok=True)
+        connect = sqlite_connector(posixpath.join(local_root, "results.sqlite"))
     start = pos.positions_with_extent(t.log, t.commits, t.groups.where(F.col("group_id") == group), t.partitions)
     seed_offsets(start.select(*PARTITION_KEY, F.coalesce("position", "earliest").alias("next_offset")), connect)
     topics = [r.topic for r in t.groups.where(F.col("group_id") == group).select("topic").distinct().collect()]
@@ -310,58 +349,56 @@ CHANGELOG_SCHEMA = T.StructType(
 )
 
 
+def latest_by_key(rows: DataFrame) -> DataFrame:
+    """Per key the record with the highest offset; at one offset the latest time, then the greatest value."""
+    newest = rows.groupBy("topic", "partition", "key").agg(F.max(F.struct("offset", "timestamp", "value")).alias("r"))
+    return newest.select("topic", "partition", "key", "r.offset", "r.value", "r.timestamp")
+
+
 def merge_changelog_batch(target_path: str, batch_rows: DataFrame) -> None:
-    """Upsert a batch's keyed records into the table at ``target_path``.
+    """Add a batch's newest record of each key to the changes at ``target_path``.
 
-    Per key the record with the highest offset wins, and a tombstone is kept as
-    a row with a NULL value so an older record can never come back. The merge
-    is therefore idempotent and order-free: replaying a batch changes nothing.
-    Only the log partitions the batch touches are rewritten.
+    A batch writes no more than it carries, and nothing is overwritten, so a
+    crash cannot harm what is there. Tombstones are kept as rows with a NULL
+    value, so that an older record can never come back.
     """
-    spark = batch_rows.sparkSession
-    latest = batch_rows.groupBy("topic", "partition", "key").agg(
-        F.max_by(F.struct("offset", "value", "timestamp"), "offset").alias("r")
-    ).select("topic", "partition", "key", "r.offset", "r.value", "r.timestamp")
-    if path_exists(spark, target_path):
-        touched = latest.select(*PARTITION_KEY).distinct()
-        current = spark.read.schema(CHANGELOG_SCHEMA).parquet(target_path).join(touched, PARTITION_KEY, "left_semi")
-        combined = current.unionByName(latest)
-        latest = combined.groupBy("topic", "partition", "key").agg(
-            F.max_by(F.struct("offset", "value", "timestamp"), "offset").alias("r")
-        ).select("topic", "partition", "key", "r.offset", "r.value", "r.timestamp")
-    # Materialised first: the target is both read and overwritten.
-    merged = cut_lineage(latest)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_KEY)
-        .parquet(target_path)
-    )
+    latest_by_key(batch_rows).write.mode("append").parquet(target_path)
+
+
+def read_changelog(spark: SparkSession, target_path: str) -> DataFrame:
+    """The keyed table: all changes merged, deleted keys left out. Repeated changes make no difference."""
+    merged = latest_by_key(read_or_empty(spark, target_path, CHANGELOG_SCHEMA))
+    return merged.where(F.col("value").isNotNull()).select(*CHANGELOG_SCHEMA.fieldNames())
 
 
 def changelog_merge_stream(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, merger_group: str = "changelog-merge"
+    spark: SparkSession,
+    base_dir: str,
+    max_files_per_trigger: int | None = None,
+    merger_group: str = "changelog-merge",
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Stream compacted topics into a keyed table: upsert latest values, delete on tombstones.
 
-    Offsets of merged batches are committed under ``merger_group`` so a restart
-    resumes after them; the merge itself is idempotent, so a crash between the
-    merge and the commit causes no doubled or lost updates.
+    Offsets of merged batches are committed under ``merger_group``; the merge
+    itself is idempotent and free of order, so a crash between the merge and
+    the commit causes no doubled or lost updates. Passing ``work_dir`` of an
+    earlier run resumes it.
     """
     t = LogTables(spark, base_dir)
-    ws = Workspace(spark, "changelog-merge")
+    ws = Workspace(spark, "changelog-merge", root=work_dir)
     compact = [r.topic for r in t.topics.where(F.col("cleanup_policy") == "compact").select("topic").collect()]
     subs = spark.createDataFrame([(merger_group, c) for c in compact], "group_id string, topic string")
-    positions = GroupPositions(spark, merger_group, CommitLog(spark, ws("commits")), subs)
+    nothing = spark.createDataFrame([], "group_id string, topic string, partition int, start_offset long, start_seq long")
+    positions = GroupPositions(spark, merger_group, CommitLog(spark, ws("commits")), subs, nothing)
 
     def output(rows: DataFrame, batch_id: int) -> None:
         keyed = rows.where(F.col("key").isNotNull()).select(*CHANGELOG_SCHEMA.fieldNames())
-        merge_changelog_batch(ws("table"), keyed)
+        merge_changelog_batch(ws("changes"), keyed)
 
     stream = t.stream_log(max_files_per_trigger).where(F.col("topic").isin(compact))
-    run_stream(stream, AtLeastOnceRunner(positions, output), ws("checkpoint"))
-    table = read_or_empty(spark, ws("table"), CHANGELOG_SCHEMA)
-    return table.where(F.col("value").isNotNull()).select(*CHANGELOG_SCHEMA.fieldNames())
+    run_stream(stream, AtLeastOnceRunner(positions, output, idempotent=True), ws("checkpoint"))
+    return read_changelog(spark, ws("changes"))
 
 
 THROUGHPUT_SCHEMA = T.StructType(
@@ -375,15 +412,18 @@ THROUGHPUT_SCHEMA = T.StructType(
 )
 
 
-def throughput_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def throughput_stream(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Running counts of landed rows and bytes per topic in 5-minute windows of record time.
 
     A stateful streaming aggregation without a watermark: late rows still
     count, window state lives in the checkpoint (a restart does not double
     count), and each batch replaces the output with the complete result.
+    Passing ``work_dir`` of an earlier run resumes it.
     """
     t = LogTables(spark, base_dir)
-    ws = Workspace(spark, "throughput")
+    ws = Workspace(spark, "throughput", root=work_dir)
     counts = (
         t.stream_log(max_files_per_trigger)
         .groupBy("topic", F.window("timestamp", "5 minutes").alias("w"))
@@ -411,14 +451,17 @@ def throughput_stream(spark: SparkSession, base_dir: str, max_files_per_trigger:
     return read_or_empty(spark, ws("out"), THROUGHPUT_SCHEMA)
 
 
-def dedupe_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def dedupe_stream(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Emit each address of the streamed log once, whichever landing of it arrived first.
 
     Seen addresses live in the streaming state store (kept across batches and,
     through the checkpoint, across restarts); the file sink is exactly-once.
+    Passing ``work_dir`` of an earlier run resumes it.
     """
     t = LogTables(spark, base_dir)
-    ws = Workspace(spark, "dedupe")
+    ws = Workspace(spark, "dedupe", root=work_dir)
     rows = t.stream_log(max_files_per_trigger).select(*RECORD_COLUMNS).dropDuplicates(["topic", "partition", "offset"])
     query = (
         rows.writeStream.format("parquet")
@@ -445,11 +488,14 @@ BATCH_REPORT_SCHEMA = T.StructType(
 
 
 def batch_ranges_of(batch: DataFrame, previous_ends: DataFrame) -> DataFrame:
-    """Offset ranges of one batch per partition: from the previous batch's end
-    (or the batch's first offset) to its last offset + 1."""
+    """Offset ranges of one batch per partition, to its last offset + 1.
+
+    They begin at the end of what was read before, or at the batch's first
+    offset where that is lower or nothing was read.
+    """
     ends = batch.groupBy(*PARTITION_KEY).agg(F.min("offset").alias("_first"), (F.max("offset") + 1).alias("until_offset"))
     return ends.join(previous_ends, PARTITION_KEY, "left").select(
-        *PARTITION_KEY, F.coalesce("_prev", "_first").alias("from_offset"), "until_offset"
+        *PARTITION_KEY, F.coalesce(F.least("_prev", "_first"), "_first").alias("from_offset"), "until_offset"
     )
 
 
@@ -466,8 +512,8 @@ def transform_batches(
     """Apply ``fn(batch, ranges) -> DataFrame`` to every batch and append its result.
 
     ``ranges`` holds the batch's half-open offset range per partition; batch
-    ends are committed under ``runner_group`` so ranges of consecutive batches
-    meet without gap or overlap.
+    ends are committed under ``runner_group`` so that, in a log read in order,
+    ranges of consecutive batches meet without gap or overlap.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -475,7 +521,10 @@ def transform_batches(
         recs = latest_versions(batch)
         ranges = cut_lineage(batch_ranges_of(recs, prev))
         fn(recs, ranges).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
-        commit_log.append(ranges.select(F.lit(runner_group).alias("group_id"), *PARTITION_KEY, F.col("until_offset").alias("next_offset")), return_rows=False)
+        ends = ranges.join(prev, PARTITION_KEY, "left").select(
+            F.lit(runner_group).alias("group_id"), *PARTITION_KEY, F.greatest("until_offset", "_prev").alias("next_offset")
+        )
+        commit_log.append(ends, return_rows=False)
 
     return run_stream(stream, on_batch, checkpoint_dir, processing_time=processing_time)
 
@@ -572,17 +621,20 @@ def stop_across_batches(
         AtLeastOnceRunner(positions, output, stop_at_stop_record=True),
         ws("checkpoint"),
     )
+    final = commit_log.read().groupBy(*GROUP_PARTITION).agg(
+        F.max_by("next_offset", "commit_seq").alias("_end"),
+        F.coalesce(F.max_by("metadata", "commit_seq") == F.lit(STOPPED), F.lit(False)).alias("_stopped"),
+    )
+    # A stop record that arrived late also ends what was processed before it came.
     processed = (
         read_or_empty(spark, ws("processed"), STOP_REPORT_SCHEMA)
         .select(*GROUP_PARTITION, "offset")
         .distinct()
+        .join(bounded_broadcast(final, bound), GROUP_PARTITION)
+        .where(~F.col("_stopped") | (F.col("offset") < F.col("_end")))
         .groupBy(*GROUP_PARTITION)
         .agg(F.count("*").alias("n_processed"))
     )
-    final = commit_log.read().groupBy(*GROUP_PARTITION).agg(
-        F.max_by("next_offset", "commit_seq").alias("_end"),
-        (F.max_by("metadata", "commit_seq") == F.lit(STOPPED)).alias("_stopped"),
-    )
     return (
         start.join(final, GROUP_PARTITION, "left")
         .join(processed, GROUP_PARTITION, "left")
@@ -618,6 +670,7 @@ WHERE c.next_offset IS NULL OR rec."offset" >= c.next_offset"""
 EXACTLY_ONCE_TABLE_SINK_SQL = f"""WITH {RECORDS_CTE}
 SELECT rec.topic, rec."partition", rec."offset", rec.key, rec.value, rec."timestamp"
 FROM rec JOIN (SELECT DISTINCT topic FROM consumer_groups WHERE group_id = 'search-indexer') g USING (topic)
+JOIN (SELECT DISTINCT topic, "partition" FROM topic_partitions) d USING (topic, "partition")
 LEFT JOIN (SELECT * FROM cur WHERE group_id = 'search-indexer') c USING (topic, "partition")
 WHERE c.next_offset IS NULL OR rec."offset" >= c.next_offset"""
 
@@ -625,6 +678,7 @@ WHERE c.next_offset IS NULL OR rec."offset" >= c.next_offset"""
 PROCESS_THEN_COMMIT_BYTES_SQL = f"""WITH {RECORDS_CTE}
 SELECT rec.topic, rec."partition", rec."offset", rec.value
 FROM rec JOIN (SELECT DISTINCT topic FROM consumer_groups WHERE group_id = 'fraud-scorer') g USING (topic)
+JOIN (SELECT DISTINCT topic, "partition" FROM topic_partitions) d USING (topic, "partition")
 LEFT JOIN (SELECT * FROM cur WHERE group_id = 'fraud-scorer') c USING (topic, "partition")
 LEFT JOIN ext USING (topic, "partition")
 WHERE rec."offset" >= least(greatest(coalesce(c.next_offset, ext.earliest), ext.earliest), ext.latest)"""

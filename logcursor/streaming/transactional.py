@@ -18,12 +18,14 @@ is shared only by processes of one machine and suits local runs and tests.
 from __future__ import annotations
 
 import sqlite3
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from logcursor.functions import decode_utf8
 from logcursor.operators.joins import bounded_broadcast
@@ -41,6 +43,16 @@ RESULTS_DDL = (
 )
 
 
+STARTS_DDL = (
+    'CREATE TABLE IF NOT EXISTS starts (topic TEXT NOT NULL, "partition" INTEGER NOT NULL, '
+    'start_offset INTEGER NOT NULL, PRIMARY KEY (topic, "partition"))'
+)
+# Records may arrive after the stored offset has passed them, and again after a replay.
+INSERT_RESULTS = (
+    'INSERT INTO results (topic, "partition", "offset", value) VALUES (?, ?, ?, ?) ON CONFLICT DO NOTHING'
+)
+
+
 class BatchGapError(RuntimeError):
     """A batch does not start where the stored offset says the partition is."""
 
@@ -52,12 +64,13 @@ def sqlite_connector(path: str) -> Callable[[], sqlite3.Connection]:
         con = sqlite3.connect(path, timeout=120, isolation_level=None)
         con.execute(OFFSETS_DDL)
         con.execute(RESULTS_DDL)
+        con.execute(STARTS_DDL)
         return con
 
     return connect
 
 
-def store_partition_batch(con, topic: str, partition: int, start: int, end: int, rows: list[tuple]) -> str:
+def store_partition_batch(con, topic: str, partition: int, start: int, end: int, rows: Iterable[tuple]) -> str:
     """Store one log partition's batch ``[start, end)`` in one transaction.
 
     Returns ``stored`` or ``skipped`` (already stored); raises ``BatchGapError``
@@ -70,9 +83,7 @@ def store_partition_batch(con, topic: str, partition: int, start: int, end: int,
             (end, topic, partition, start),
         )
         if cur.rowcount == 1:
-            con.executemany(
-                'INSERT INTO results (topic, "partition", "offset", value) VALUES (?, ?, ?, ?)', rows
-            )
+            con.executemany(INSERT_RESULTS, rows)
             con.execute("COMMIT")
             return "stored"
         found = con.execute(
@@ -83,9 +94,7 @@ def store_partition_batch(con, topic: str, partition: int, start: int, end: int,
             con.execute(
                 'INSERT INTO offsets (topic, "partition", next_offset) VALUES (?, ?, ?)', (topic, partition, end)
             )
-            con.executemany(
-                'INSERT INTO results (topic, "partition", "offset", value) VALUES (?, ?, ?, ?)', rows
-            )
+            con.executemany(INSERT_RESULTS, rows)
             con.execute("COMMIT")
             return "stored"
         con.execute("ROLLBACK")
@@ -111,34 +120,18 @@ STATUS_SCHEMA = T.StructType(
 def _store_partitions(connect: Callable) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Store rows sorted by (topic, partition, offset), one transaction per log partition.
 
-    Only the rows of the log partition being read are held in memory.
+    Rows are inserted as they arrive, so a partition's batch is never held in memory.
     """
+    columns = ["topic", "partition", "from_offset", "until_offset", "offset", "value"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         con = connect()
+        rows = (row for pdf in batches for row in zip(*(pdf[c].astype(object).where(pdf[c].notna(), None) for c in columns)))
         out = []
-        current: tuple | None = None
-        rows: list[tuple] = []
-        bounds = (0, 0)
-
-        def flush():
-            if current is not None:
-                status = store_partition_batch(con, current[0], current[1], bounds[0], bounds[1], rows)
-                out.append((current[0], current[1], bounds[0], bounds[1], status))
-
         try:
-            for pdf in batches:
-                for key, part in pdf.groupby(["topic", "partition"], sort=False):
-                    k = (str(key[0]), int(key[1]))
-                    if k != current:
-                        flush()
-                        current, rows = k, []
-                        bounds = (int(part["from_offset"].iloc[0]), int(part["until_offset"].iloc[0]))
-                    values = part["value"].astype(object).where(part["value"].notna(), None)
-                    rows.extend(
-                        (k[0], k[1], int(o), v) for o, v in zip(part["offset"].tolist(), values.tolist())
-                    )
-            flush()
+            for (topic, partition, start, end), part in groupby(rows, key=lambda r: r[:4]):
+                values = ((topic, partition, offset, value) for *_, offset, value in part)
+                out.append((topic, partition, start, end, store_partition_batch(con, topic, partition, start, end, values)))
             yield pd.DataFrame(out, columns=STATUS_SCHEMA.fieldNames())
         finally:
             con.close()
@@ -160,6 +153,10 @@ def seed_offsets(positions: DataFrame, connect: Callable) -> None:
                     'INSERT OR IGNORE INTO offsets (topic, "partition", next_offset) VALUES (?, ?, ?)',
                     [(t, int(p), int(o)) for t, p, o in rows],
                 )
+                con.executemany(
+                    'INSERT OR IGNORE INTO starts (topic, "partition", start_offset) VALUES (?, ?, ?)',
+                    [(t, int(p), int(o)) for t, p, o in rows],
+                )
                 con.execute("COMMIT")
                 n += len(rows)
         finally:
@@ -179,16 +176,18 @@ def stored_offsets(spark: SparkSession, partitions: DataFrame, connect: Callable
                 out = []
                 for t, p in zip(pdf["topic"], pdf["partition"]):
                     row = con.execute(
-                        'SELECT next_offset FROM offsets WHERE topic = ? AND "partition" = ?', (t, int(p))
+                        'SELECT next_offset, coalesce(start_offset, 0) FROM offsets LEFT JOIN starts USING (topic, "partition")'
+                        ' WHERE topic = ? AND "partition" = ?',
+                        (t, int(p)),
                     ).fetchone()
                     if row is not None:
-                        out.append((t, int(p), int(row[0])))
-                yield pd.DataFrame(out, columns=["topic", "partition", "stored_offset"])
+                        out.append((t, int(p), int(row[0]), int(row[1])))
+                yield pd.DataFrame(out, columns=["topic", "partition", "stored_offset", "start_offset"])
         finally:
             con.close()
 
     return partitions.select(*PARTITION_KEY).mapInPandas(
-        run, "topic string, partition int, stored_offset long"
+        run, "topic string, partition int, stored_offset long, start_offset long"
     )
 
 
@@ -203,8 +202,9 @@ def read_results(partitions: DataFrame, connect: Callable) -> DataFrame:
                     rows = con.execute(
                         'SELECT topic, "partition", "offset", value FROM results WHERE topic = ? AND "partition" = ?',
                         (t, int(p)),
-                    ).fetchall()
-                    yield pd.DataFrame(rows, columns=["topic", "partition", "offset", "value"])
+                    )
+                    while part := rows.fetchmany(10_000):
+                        yield pd.DataFrame(part, columns=["topic", "partition", "offset", "value"])
         finally:
             con.close()
 
@@ -216,10 +216,11 @@ def read_results(partitions: DataFrame, connect: Callable) -> DataFrame:
 class TransactionalPartitionRunner:
     """``foreachBatch`` step storing each log partition's batch in one transaction.
 
-    The batch is filtered by the stored offsets first (partitions commit
-    independently), the batch range of each partition runs from its stored
-    offset to its last record + 1, and the executors then store rows and
-    offsets together. Nothing is collected to the driver.
+    Rows before a partition's start are dropped. The batch range of each
+    partition runs from its stored offset to one past the last record read so
+    far, and the executors store rows and offsets together. Records that arrive
+    after the stored offset has passed them are added; those stored already are
+    left alone. Nothing is collected to the driver.
     """
 
     def __init__(self, spark: SparkSession, connect: Callable, topics: list[str]):
@@ -228,23 +229,30 @@ class TransactionalPartitionRunner:
         self.topics = topics
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        recs = latest_versions(batch.where(F.col("topic").isin(self.topics)))
+        recs = latest_versions(batch.where(F.col("topic").isin(self.topics))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.store(recs)
+        finally:
+            recs.unpersist()
+
+    def store(self, recs: DataFrame) -> None:
         parts = recs.select(*PARTITION_KEY).distinct()
         # Fixed once per batch, so task retries see the offsets the batch started from.
         stored = cut_lineage(stored_offsets(self.spark, parts, self.connect))
         rows = recs.join(bounded_broadcast(stored, stored.count()), PARTITION_KEY, "left").where(
-            F.col("stored_offset").isNull() | (F.col("offset") >= F.col("stored_offset"))
+            F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
         )
-        ranges = rows.groupBy(*PARTITION_KEY).agg(
-            F.coalesce(F.first("stored_offset"), F.min("offset")).alias("from_offset"),
-            (F.max("offset") + 1).alias("until_offset"),
+        ranges = cut_lineage(
+            rows.groupBy(*PARTITION_KEY).agg(
+                F.coalesce(F.first("stored_offset"), F.min("offset")).alias("from_offset"),
+                F.greatest(F.max("offset") + 1, F.first("stored_offset")).alias("until_offset"),
+            )
         )
         prepared = (
-            rows.join(ranges, PARTITION_KEY)
+            rows.join(bounded_broadcast(ranges, ranges.count()), PARTITION_KEY)
             .select(*PARTITION_KEY, "offset", decode_utf8("value").alias("value"), "from_offset", "until_offset")
             .repartition(*PARTITION_KEY)
             .sortWithinPartitions(*PARTITION_KEY, "offset")
         )
-        status = prepared.mapInPandas(_store_partitions(self.connect), STATUS_SCHEMA)
         # One status row per stored log partition; counting runs the writes.
-        status.count()
+        prepared.mapInPandas(_store_partitions(self.connect), STATUS_SCHEMA).count()
