@@ -70,8 +70,9 @@ def pack_histogram(counts: dict[int, int], size: int) -> np.ndarray:
             if open_packs and open_packs[0][0] + length <= size:
                 used, first, packs = heapq.heappop(open_packs)
             else:
-                used, first, packs = 0, sequences, left
-                sequences += left
+                # Only as many new packs as these pieces can fill together.
+                used, first, packs = 0, sequences, -(-left // (size // length))
+                sequences += packs
             placed = min(left, packs)
             rows.append((length, rank, placed, first, used))
             if placed < packs:
