@@ -167,7 +167,7 @@ def earlier_windows(documents: DataFrame, window: int) -> DataFrame:
     """
     runs = cut_lineage(find_runs(documents.filter("doc_id IS NOT NULL"), window))
     shared = runs.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    repeated = runs.join(shared.select("gram"), "gram", "left_semi")
+    repeated = cut_lineage(runs.join(shared.select("gram"), "gram", "left_semi"))
     distinct = repeated.groupBy("gram", "content").agg(F.min(F.struct("doc_id", "row", "start", "windows")).alias("one"))
     distinct = cut_lineage(distinct.select("gram", "content", F.col("one.doc_id").alias("first"), "one.row", "one.start", "one.windows"))
     sizes = distinct.groupBy("gram").agg(F.count("*").alias("n"))
