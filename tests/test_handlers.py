@@ -1,5 +1,8 @@
 """Python record handlers: order, stop, veto and clean-up, against the built-in expression job."""
 
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +74,43 @@ def test_failure_raises(spark):
         run_record_handler(_tiny(spark), Failing, OUT).collect()
 
 
+class Counted(RunningBytes):
+    """Leaves a file in a folder at each release; ends the way it is told to."""
+
+    def __init__(self, folder, ending):
+        self.folder, self.ending = folder, ending
+
+    def init(self, topic, partition):
+        super().init(topic, partition)
+        self.partition = partition
+        return self.ending != "veto"
+
+    def handle(self, rec):
+        if self.ending == "failure" and rec["offset"] == 2:
+            raise ValueError("made-up failure for the test")
+        rows, go_on = super().handle(rec)
+        return rows, go_on and not (self.ending == "stop" and rec["offset"] == 2)
+
+    def release(self):
+        os.close(tempfile.mkstemp(prefix=f"{self.partition}-", dir=self.folder)[0])
+
+
+@pytest.mark.parametrize("ending", ["veto", "stop", "end of input", "failure"])
+def test_release_runs_once(spark, tmp_path, ending):
+    folder = str(tmp_path)
+    records = _tiny(spark)
+    if ending == "failure":
+        records = records.where("partition = 0")  # the other partition's task may be cancelled
+    run = run_record_handler(records, lambda: Counted(folder, ending), OUT)
+    if ending == "failure":
+        with pytest.raises(Exception, match="made-up failure"):
+            run.collect()
+    else:
+        assert len(run.collect()) == {"veto": 0, "stop": 6, "end of input": 8}[ending]
+    released = sorted(name.split("-")[0] for name in os.listdir(folder))
+    assert released == (["0"] if ending == "failure" else ["0", "1"])
+
+
 def test_one_task_many_partitions(spark):
     recs = _tiny(spark).coalesce(1)
     got = run_record_handler(recs, RunningBytes, OUT)
