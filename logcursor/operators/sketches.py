@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logcursor.workspace import cut_lineage
+
 
 def _shrink(counts: dict, capacity: int) -> None:
     if len(counts) <= capacity:
@@ -29,18 +31,22 @@ def _shrink(counts: dict, capacity: int) -> None:
 
 
 def frequent_keys(df: DataFrame, group: str, key: str, capacity: int) -> tuple[DataFrame, DataFrame]:
-    """Per-group frequent-key estimates and exact group sizes.
+    """Per-group frequent-key estimates and exact group sizes, from one pass over ``df``.
 
     Returns ``(estimates, totals)``: ``estimates`` has ``group, key, est``
     (a lower bound, short by at most ``n / (capacity + 1)``); ``totals`` has
     ``group, n``. Rows whose key is NULL count in ``n`` but get no counter.
+    The merged counters are materialised, so neither frame reads ``df`` again.
     """
     key_type = df.schema[key].dataType.simpleString()
     group_type = df.schema[group].dataType.simpleString()
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict = {}
+        sizes: dict = {}
         for pdf in batches:
+            for g, c in pdf.groupby(group).size().items():
+                sizes[g] = sizes.get(g, 0) + int(c)
             keyed = pdf[pdf[key].notna()]
             if keyed.empty:
                 continue
@@ -51,14 +57,16 @@ def frequent_keys(df: DataFrame, group: str, key: str, capacity: int) -> tuple[D
             for per in counters.values():
                 _shrink(per, capacity)
         rows = [(g, k, c) for g, per in counters.items() for k, c in per.items()]
+        # A group's size travels as the counter of its NULL key.
+        rows += [(g, None, n) for g, n in sizes.items()]
         yield pd.DataFrame(rows, columns=[group, key, "est"])
 
     schema = f"{group} {group_type}, {key} {key_type}, est long"
-    estimates = (
+    counted = cut_lineage(
         df.select(group, key)
         .mapInPandas(summarise, schema)
         .groupBy(group, key)
         .agg(F.sum("est").alias("est"))
     )
-    totals = df.groupBy(group).agg(F.count("*").alias("n"))
-    return estimates, totals
+    totals = counted.where(F.col(key).isNull()).select(group, F.col("est").alias("n"))
+    return counted.where(F.col(key).isNotNull()), totals
