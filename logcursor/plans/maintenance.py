@@ -36,6 +36,15 @@ def write_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
+def by_log_partition(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out for a write by topic and partition.
+
+    The number of files follows the data: small log partitions share a task,
+    and a large one is split over several.
+    """
+    return rows.hint("rebalance", *[F.col(c) for c in PARTITION_KEY])
+
+
 def _commit_log_for(t: LogTables, commits_dir: str | None, job: str) -> CommitLog:
     if commits_dir:
         return CommitLog(t.spark, commits_dir)
@@ -134,7 +143,7 @@ def rate_limited_backfill(
         (F.coalesce("_top", F.lit(0).cast("long")) + F.col("batch_no") + 1).alias("commit_seq"),
     )
     if process_batch is None:
-        log.append(commits.drop("batch_no"))
+        log.append(commits.drop("batch_no"), single_file=False, return_rows=False)
     else:
         n_batches = plan.agg(F.max("batch_no")).first()[0]
         for b in range(0 if n_batches is None else int(n_batches) + 1):
@@ -242,7 +251,7 @@ def retention_trim(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     kept = t.log.join(plan.select(*PARTITION_KEY, "new_earliest"), PARTITION_KEY, "left").where(
         F.col("new_earliest").isNull() | (F.col("offset") >= F.col("new_earliest"))
     )
-    kept.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy(*PARTITION_KEY).parquet(out)
+    by_log_partition(kept.select(*LOG_SCHEMA.fieldNames())).write.mode("overwrite").partitionBy(*PARTITION_KEY).parquet(out)
     return plan
 
 
@@ -292,7 +301,7 @@ def land_raw_log(spark: SparkSession, base_dir: str, out_dir: str | None = None,
             .dropDuplicates(ADDRESS)
             .withColumn("timestamp", F.when(no_time_set("timestamp"), F.lit(None)).otherwise(F.col("timestamp")))
         )
-        clean.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy(*PARTITION_KEY).parquet(f"{out}/clean")
+        by_log_partition(clean.select(*LOG_SCHEMA.fieldNames())).write.mode("overwrite").partitionBy(*PARTITION_KEY).parquet(f"{out}/clean")
     finally:
         flagged.unpersist()
     return read_or_empty(spark, f"{out}/clean", LOG_SCHEMA).select(*LOG_SCHEMA.fieldNames())
