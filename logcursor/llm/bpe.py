@@ -39,8 +39,8 @@ BYTE = (-1, -1, -1)
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^SLN]+|[S]+(?![^S])|[S]+"
 
 
-@lru_cache(maxsize=2)
-def word_pattern(characters: int) -> re.Pattern:
+@lru_cache(maxsize=4)
+def word_pattern(characters: int, pattern: str = PATTERN) -> re.Pattern:
     """The pattern for texts of the first so many characters, each kind of them written out as ranges."""
 
     def kind(code: int) -> str:
@@ -52,13 +52,17 @@ def word_pattern(characters: int) -> re.Pattern:
         if name:
             codes = list(codes)
             ranges[name].append(f"\\U{codes[0]:08x}-\\U{codes[-1]:08x}")
-    return re.compile(re.sub("[LNS]", lambda m: "".join(ranges[m[0]]), PATTERN))
+    return re.compile(re.sub("[LNS]", lambda m: "".join(ranges[m[0]]), pattern))
+
+
+def is_latin(text: str) -> bool:
+    """Whether ``text`` has only the first 256 characters, as most have; for these matching is fastest."""
+    return len(text.encode("latin-1", "ignore")) == len(text)
 
 
 def split_words(text: str) -> list[str]:
-    """The tokenizer's words. Most texts need only the first 256 characters, for which matching is fastest."""
-    few = len(text.encode("latin-1", "ignore")) == len(text)
-    return word_pattern(256 if few else sys.maxunicode + 1).findall(text)
+    """The tokenizer's words."""
+    return word_pattern(256 if is_latin(text) else sys.maxunicode + 1).findall(text)
 
 
 def byte_letters() -> dict[str, int]:

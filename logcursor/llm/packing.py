@@ -15,8 +15,12 @@ are separate documents; an empty table gives no pieces.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -26,14 +30,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from logcursor.llm.bpe import byte_letters, is_latin, word_pattern
 from logcursor.llm.tables import SLICE_ROWS
 from logcursor.workspace import cut_lineage
 
 WORD_CACHE = 500_000
+#: How lower-casing word tokenizers cut text; as their definitions have it, and with L, N and S for letters, numbers and white space.
+CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[L]+|[N]|[^SLN]+"
+LOWER_CASING = ["NFC", "Replace", "Lowercase"]
+
+
+class PartIds(dict):
+    """Ids of lower-case word parts, which the tokenizer's model encodes one by one."""
+
+    def __init__(self, model) -> None:
+        super().__init__()
+        self.model = model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def __missing__(self, part: str) -> bytes:
+        tokens = self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
+        ids = pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        if len(self) < WORD_CACHE:
+            self[part] = ids
+        return ids
 
 
 class WordTokens(dict):
-    """Token ids of words between ASCII white space, which no token crosses."""
+    """Token ids of words between ASCII white space, which no token crosses.
+
+    Where the definition is a lower-casing word tokenizer, new words of Latin
+    letters are cut into its word parts here, since parts recur more often.
+
+    The first words seen are kept, most of the frequent ones among them. Once
+    many others had to be encoded, the texts have changed and it starts anew.
+    """
 
     def __init__(self, definition: str) -> None:
         super().__init__()
@@ -43,16 +75,40 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        steps = json.loads(definition)
+        marks = [re.escape(t["content"]) for t in steps["added_tokens"]]
+        self.find_mark = re.compile("|".join(marks) or "(?!)").search
+        normal = [n["type"] for n in (steps["normalizer"] or {}).get("normalizers", [])]
+        cuts = (steps["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        self.has_parts = normal == LOWER_CASING and cuts[0].get("pattern") == {"Regex": CUTS} and [c["type"] for c in cuts[1:]] == ["ByteLevel"]
+        self.parts = PartIds(self.tokenizer.model)
+        self.cut = word_pattern(256, PATTERN).findall
+        self.missed = 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.has_parts and is_latin(text) and not self.find_mark(text):
+            ids = b"".join(map(self.parts.__getitem__, self.cut(text.lower())))
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.missed += 1
+        if self.missed <= WORD_CACHE:
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None], closing: bytes) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers, with ``closing`` at the end."""
-        split = [(t or "").encode().split() for t in texts]
-        if len(self) > WORD_CACHE:
+        if self.missed > 8 * WORD_CACHE:
             self.clear()
-        new = list(set().union(*split) - self.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([*map(self.__getitem__, words), closing]) for words in split]
+            self.parts.clear()
+            self.missed = 0
+        return [b"".join([*map(self.__getitem__, (t or "").encode().split()), closing]) for t in texts]
+
+
+@lru_cache(maxsize=1)
+def shared_tokens(definition: str) -> WordTokens:
+    """One cache of words for all tasks that a Python process runs."""
+    return WordTokens(definition)
 
 
 def pack_histogram(counts: dict[int, int], size: int) -> np.ndarray:
@@ -88,7 +144,7 @@ def cut_into_pieces(documents: DataFrame, definition: str, closing_id: int, size
     closing = np.array([closing_id], "<u4").tobytes()
 
     def work(batches):
-        words, task = WordTokens(definition), TaskContext.get().partitionId()
+        words, task = shared_tokens(definition), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
         for batch in batches:
             for at in range(0, len(batch), SLICE_ROWS):
