@@ -34,7 +34,7 @@ from logcursor.llm.bpe import byte_letters, is_latin, word_pattern
 from logcursor.llm.tables import SLICE_ROWS
 from logcursor.workspace import cut_lineage
 
-WORD_CACHE = 500_000
+WORD_CACHE = 1_000_000
 #: How lower-casing word tokenizers cut text; as their definitions have it, and with L, N and S for letters, numbers and white space.
 CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[L]+|[N]|[^SLN]+"
@@ -50,7 +50,9 @@ class PartIds(dict):
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def __missing__(self, part: str) -> bytes:
-        tokens = self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
+        # Printable ASCII characters stand for themselves.
+        shown = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.letters)
+        tokens = self.model.tokenize(shown)
         ids = pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         if len(self) < WORD_CACHE:
             self[part] = ids
@@ -87,7 +89,7 @@ class WordTokens(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if self.has_parts and is_latin(text) and not self.find_mark(text):
+        if self.has_parts and (text.isascii() or is_latin(text)) and not self.find_mark(text):
             ids = b"".join(map(self.parts.__getitem__, self.cut(text.lower())))
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
