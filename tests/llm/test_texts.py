@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from logcursor.llm import packing
 from logcursor.llm.bpe import Codec, decode, encode, read_definition
 from logcursor.llm.html_text import main_text
 from logcursor.llm.language_id import fit_language
@@ -60,6 +61,16 @@ def test_packing_places_every_token_once(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []
 
 
+def test_words_encode_alike_when_the_cache_is_full(monkeypatch):
+    monkeypatch.setattr(packing, "WORD_CACHE", 50)
+    path, rng = tokenizer("word_bpe_49k.json"), random.Random(4)
+    words, library = packing.WordTokens(read_definition(path)), Tokenizer.from_file(path)
+    for _ in range(200):
+        text = "".join(rng.choices(LETTERS, k=60)) + rng.choice(["", "<|endoftext|>", "É'S"])
+        assert np.frombuffer(words.encode([text], b"")[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(words) <= 50 and len(words.parts) <= 50
+
+
 def test_histogram_packing_fills_packs():
     rng = np.random.default_rng(3)
     # As with documents, short ones are the most frequent.
