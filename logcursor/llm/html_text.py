@@ -3,8 +3,9 @@
 A page is read once as a stream of parser events and cut into lines at block
 elements. The ratio of text to tags in each line is smoothed over neighbouring
 lines with a Gaussian; lines above a threshold belong to content, and the
-element that holds most of that content is taken whole, with its short lines,
-but without parts that are never main text: navigation, adverts, forms,
+element that holds them all is taken whole, with its short lines and the
+headline before it. Where articles hold most of the content, only what is in
+them counts. Left out are parts that are never main text: navigation, adverts, forms,
 comments and the like.
 
 Defined results: a null or empty page, or one without such text, gives an empty
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,7 @@ class Line:
 
     holders: tuple[int, ...]
     left_out: bool
+    headline: bool = False
     text: list[str] = field(default_factory=list)
     tags: int = 0
 
@@ -65,7 +68,7 @@ class Lines(HTMLParser):
 
     def begin(self) -> None:
         _, left_out, holders = self.stack[-1] if self.stack else ("", False, ())
-        self.lines.append(Line(holders, left_out))
+        self.lines.append(Line(holders, left_out, any(name == "h1" for name, *_ in self.stack)))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "p" or tag == "li":
@@ -127,6 +130,19 @@ def smoothed(ratio: np.ndarray, width: float = 1.0) -> np.ndarray:
     return np.convolve(np.pad(ratio, 3, mode="edge"), weight / weight.sum(), "valid")
 
 
+def content_holder(regions: list[tuple[int, ...]], sizes: list[int], articles: dict[int, str]) -> int | None:
+    """The element that holds all regions of content, each given by the holders around it and its size.
+
+    That is the outermost article or main element around them if there is one.
+    Regions outside such elements do not count where most content is inside.
+    """
+    within = [any(articles[h] in ("article", "main") for h in holders) for holders in regions]
+    if 2 * sum(size for size, inside in zip(sizes, within, strict=True) if inside) > sum(sizes):
+        regions = [holders for holders, inside in zip(regions, within, strict=True) if inside]
+    common = [level[0] for level in takewhile(lambda level: len(set(level)) == 1, zip(*regions, strict=False))]
+    return next((h for h in common if articles[h] in ("article", "main")), common[-1] if common else None)
+
+
 def main_text(html: str | None) -> str:
     parser = Lines()
     parser.feed(html or "")
@@ -138,16 +154,16 @@ def main_text(html: str | None) -> str:
     ratio = np.array([len(text) / (1 + line.tags) for line, text in lines])
     dense = smoothed(ratio)
     content = dense >= min(dense.std(), dense.max())
-    # The innermost element with most of the content text is the article.
-    held: dict[int, int] = {}
-    total = 0
-    for (line, text), chosen in zip(lines, content, strict=True):
-        if chosen and not line.left_out:
-            total += len(text)
-            for holder in line.holders:
-                held[holder] = held.get(holder, 0) + len(text)
-    article = max((h for h, size in held.items() if 2 * size > total), default=None)
-    return "\n".join(text for line, text in open_lines if article is None or article in line.holders)
+    regions = [(line.holders, len(text)) for (line, text), chosen in zip(lines, content, strict=True) if chosen and not line.left_out]
+    article = content_holder([holders for holders, _ in regions], [size for _, size in regions], parser.articles)
+    if article is None:
+        return "\n".join(text for _, text in open_lines)
+    inside = [article in line.holders for line, _ in open_lines]
+    if not any(line.headline for (line, _), held in zip(open_lines, inside, strict=True) if held):
+        before = [i for i, (line, _) in enumerate(open_lines[: inside.index(True)]) if line.headline]
+        for i in before[-1:]:
+            inside[i] = True
+    return "\n".join(text for (_, text), held in zip(open_lines, inside, strict=True) if held)
 
 
 def extract(html: Column) -> Column:

@@ -100,6 +100,19 @@ def test_main_text_leaves_the_rest_of_the_page():
     assert [main_text(p) for p in (None, "", "<p", "<nav>a</nav>", "plain &lt; text", "<p>open <b>end")] == ["", "", "<p", "", "plain < text", "open end"]
 
 
+def test_main_text_of_an_article_in_unequal_parts():
+    long, short = "A sentence of the longer part. " * 6, "A sentence of the shorter part. " * 4
+    want = ["Headline", long.strip(), short.strip()]
+    parts = f"<section><p>{long}</p></section><section><p>{short}</p></section>"
+    for page in (
+        f"<article><h1>Headline</h1>{parts}</article>",
+        f"<main><h1>Headline</h1>{parts.replace('section', 'article')}</main>",
+        f"<div><h1>Headline</h1>{parts.replace('section', 'div')}</div>",
+        f"<h1>Headline</h1><div>{parts}</div>",
+    ):
+        assert main_text(f"<body><nav>Menu</nav>{page}<footer>End</footer></body>").split("\n") == want
+
+
 def test_statistics_of_texts():
     found = describe("a b c a b c\n#x\n#x\n\n \xa0y")
     assert (found["n_words"], found["word_chars"], found["n_symbols"], found["n_dup_lines"], found["n_repeat_words"]) == (9, 12, 2, 1, 6)
