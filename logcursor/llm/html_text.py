@@ -5,8 +5,9 @@ elements. The ratio of text to tags in each line is smoothed over neighbouring
 lines with a Gaussian; lines above a threshold belong to content, and the
 element that holds them all is taken whole, with its short lines and the
 headline before it. Where articles hold most of the content, only what is in
-them counts. Left out are parts that are never main text: navigation, adverts, forms,
-comments and the like.
+them counts. Left out are parts that are never main text: navigation, adverts,
+forms, comments and the like, known by their element or by a name that says
+nothing else, unless an element so named holds most of the content.
 
 Defined results: a null or empty page, or one without such text, gives an empty
 string. Broken markup is read as far as it goes. White space within a block
@@ -16,6 +17,7 @@ becomes one space; blocks are joined by line breaks in page order.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import takewhile
@@ -35,21 +37,29 @@ BLOCKS = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never main text.
 LEFT_OUT = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
-#: Words in a class, id or role that mark such parts.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Words that mark such parts, and words for place and shape that may go with them.
+MARK = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter"
+    r"|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+BESIDE = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|form|global|icons?|inner|items?|left|links?|list|main|mobile|overlay"
+    r"|page|posts?|primary|right|secondary|section|signup|site|slot|thread|top|unit|wrap|wrapper|\d+)"
+)
+#: A class, id or role that marks such a part: a whole name made of these words and no others.
+MARKS = re.compile(rf"(?<!\S)(?:{BESIDE}[_-]+)*{MARK}(?:[_-]+(?:{MARK}|{BESIDE}))*(?!\S)", re.IGNORECASE)
+#: Those of readers' comments, which may be longer than the article.
+THREADS = re.compile(r"(?<![^\s_-])(?:comments?|disqus|replies|respond)(?![^\s_-])", re.IGNORECASE)
 #: Elements that hold content as a whole.
 HOLDERS = frozenset("article main section div td body".split())
 
 
 @dataclass
 class Line:
-    """A block's text, the tags in it, and the elements around it that may hold content."""
+    """A block's text, the tags in it, and the elements around it that may hold content or are marked."""
 
     holders: tuple[int, ...]
+    marked: tuple[int, ...]
     left_out: bool
     headline: bool = False
     text: list[str] = field(default_factory=list)
@@ -62,13 +72,18 @@ class Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.stack: list[tuple[str, bool, tuple[int, ...]]] = []  # element, whether it is left out, holders so far
+        # Each open element, whether it is left out, and the holders and marked elements so far.
+        self.stack: list[tuple[str, bool, tuple[int, ...], tuple[int, ...]]] = []
         self.articles: dict[int, str] = {}
+        self.besides: list[str] = []  # what each marked element stands beside: any content, an article, or nothing
         self.begin()
 
+    def around(self) -> tuple[str, bool, tuple[int, ...], tuple[int, ...]]:
+        return self.stack[-1] if self.stack else ("", False, (), ())
+
     def begin(self) -> None:
-        _, left_out, holders = self.stack[-1] if self.stack else ("", False, ())
-        self.lines.append(Line(holders, left_out, any(name == "h1" for name, *_ in self.stack)))
+        _, left_out, holders, marked = self.around()
+        self.lines.append(Line(holders, marked, left_out, any(name == "h1" for name, *_ in self.stack)))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "p" or tag == "li":
@@ -80,17 +95,24 @@ class Lines(HTMLParser):
             if tag in BLOCKS:
                 self.begin()
             return
-        _, left_out, holders = self.stack[-1] if self.stack else ("", False, ())
+        _, left_out, holders, marked = self.around()
         if not left_out:
             marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             inside = any(self.articles[h] in ("article", "main") for h in holders)
-            left_out = tag in LEFT_OUT or (tag == "header" and not inside) or (tag not in ("body", "html") and bool(MARKS.search(marks)))
+            left_out = tag in LEFT_OUT or (tag == "header" and not inside)
+            thread = bool(THREADS.search(marks))
+            if tag not in ("body", "html") and MARKS.search(marks):
+                marked = (*marked, len(self.besides))
+                self.besides.append("content" if thread else "" if inside else "article")
+            if tag in ("h1", "main") or (tag == "article" and not thread):
+                for part in marked:  # what encloses the article is not beside it, whatever its name
+                    self.besides[part] = ""
         if tag in HOLDERS:
             number = len(self.articles)
             self.articles[number] = tag
             holders = (*holders, number)
-        self.stack.append((tag, left_out, holders))
-        if tag in BLOCKS or left_out != self.lines[-1].left_out:
+        self.stack.append((tag, left_out, holders, marked))
+        if tag in BLOCKS or (left_out, marked) != (self.lines[-1].left_out, self.lines[-1].marked):
             self.begin()
 
     def end(self, tag: str) -> None:
@@ -111,9 +133,8 @@ class Lines(HTMLParser):
         else:
             for at in range(len(self.stack) - 1, -1, -1):
                 if self.stack[at][0] == tag:
-                    was = self.stack[at][1]
                     del self.stack[at]
-                    if was:
+                    if self.around()[1::2] != (self.lines[-1].left_out, self.lines[-1].marked):
                         self.begin()
                     return
                 if self.stack[at][0] in BLOCKS:
@@ -130,6 +151,25 @@ def smoothed(ratio: np.ndarray, width: float = 1.0) -> np.ndarray:
     return np.convolve(np.pad(ratio, 3, mode="edge"), weight / weight.sum(), "valid")
 
 
+def leave_out_marked(lines: list[Line], sizes: list[int], parser: Lines) -> None:
+    """Leaves out the lines in marked elements, given the size of each line's content.
+
+    A marked element with most of the page's content is no such part, and stays.
+    Threads of comments count only on pages without content besides them, and
+    other marked elements outside of articles only on pages without an article.
+    """
+    counted = [(line, size) for line, size in zip(lines, sizes, strict=True) if size and not line.left_out]
+    own = [(line, size) for line, size in counted if not any(parser.besides[m] for m in line.marked)]
+    if not any(parser.articles[h] in ("article", "main") for line, _ in own for h in line.holders):
+        own = [(line, size) for line, size in counted if not any(parser.besides[m] == "content" for m in line.marked)]
+    held: Counter = Counter()
+    for line, size in own or counted:
+        held.update(dict.fromkeys(line.marked, size))
+    total = sum(size for _, size in own or counted)
+    for line in lines:
+        line.left_out |= any(2 * held[m] <= total for m in line.marked)
+
+
 def content_holder(regions: list[tuple[int, ...]], sizes: list[int], articles: dict[int, str]) -> int | None:
     """The element that holds all regions of content, each given by the holders around it and its size.
 
@@ -148,12 +188,13 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     lines = [(line, text) for line in parser.lines if (text := " ".join("".join(line.text).split()))]
-    open_lines = [(line, text) for line, text in lines if not line.left_out]
-    if not open_lines:
+    if not lines:
         return ""
     ratio = np.array([len(text) / (1 + line.tags) for line, text in lines])
     dense = smoothed(ratio)
     content = dense >= min(dense.std(), dense.max())
+    leave_out_marked([line for line, _ in lines], [len(text) * chosen for (_, text), chosen in zip(lines, content, strict=True)], parser)
+    open_lines = [(line, text) for line, text in lines if not line.left_out]
     regions = [(line.holders, len(text)) for (line, text), chosen in zip(lines, content, strict=True) if chosen and not line.left_out]
     article = content_holder([holders for holders, _ in regions], [size for _, size in regions], parser.articles)
     if article is None:

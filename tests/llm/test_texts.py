@@ -113,6 +113,22 @@ def test_main_text_of_an_article_in_unequal_parts():
         assert main_text(f"<body><nav>Menu</nav>{page}<footer>End</footer></body>").split("\n") == want
 
 
+def test_main_text_within_elements_named_like_side_parts():
+    text, other = "A sentence of the article. " * 9, "Something that is not the article. " * 3
+    article = f"<h1>Headline</h1><p>{text}</p><p>{text}</p>"
+    names = ["content-area no-sidebar", "elementor-widget-text-editor", "post category-social-media", "site has-comments", "widget", "comments"]
+    for name in names:
+        for inner in (article, f"<article>{article}</article>"):
+            page = f'<body><div class="{name}">{inner}</div><div class="cookie-notice">{other}</div><div id="site-footer">{other}</div></body>'
+            assert main_text(page).split("\n") == ["Headline", text.strip(), text.strip()], name
+    inner = f'<article><h1>Headline</h1><p>{other}</p><div class="widget"><p>{text}</p></div></article>'
+    assert main_text(f"<body>{inner}</body>").split("\n") == ["Headline", other.strip(), text.strip()]
+    advert = '<div class="ad">An advert that is longer than the article.</div>'
+    assert main_text(f"<body>{advert}<article><h1>Head</h1><p>Short text.</p></article></body>") == "Head\nShort text."
+    thread = f'<ol class="comment-list"><li class="comment"><article class="comment-body"><p>{other * 20}</p></article></li></ol>'
+    assert main_text(f'<body><div class="widget">{article}</div>{thread}</body>').split("\n") == ["Headline", text.strip(), text.strip()]
+
+
 def test_statistics_of_texts():
     found = describe("a b c a b c\n#x\n#x\n\n \xa0y")
     assert (found["n_words"], found["word_chars"], found["n_symbols"], found["n_dup_lines"], found["n_repeat_words"]) == (9, 12, 2, 1, 6)
