@@ -8,6 +8,9 @@ follow-the-regularised-leader rule, whose elastic-net penalties leave most
 weights at zero. A temperature fitted on texts unseen in training makes the
 scores probabilities.
 
+Every language that occurs in the labels is learned, however many there are.
+The work of learning grows with the number of languages times that of rows.
+
 Defined results: a null text, or one without a letter, is ``und`` with score 0.
 Without labelled rows every text is ``und``.
 """
@@ -28,6 +31,8 @@ from logcursor.llm.tables import SLICE_ROWS, text_udf
 SLOTS = 1 << 13
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
+#: Rows that each language is learned from, if it has them, however many languages there are.
+LANGUAGE_ROWS = 40
 
 
 def slot_counts(text: str | None) -> np.ndarray | None:
@@ -129,20 +134,22 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], label: np.ndarr
 
 
 def fit_language(documents: DataFrame, learn: Column, bound: int = 4_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``bound`` of the rows where ``learn`` holds.
+    """Learn from ``text`` and ``lang`` of about ``bound`` of the rows where ``learn`` holds.
 
-    Rarer languages get as many rows as frequent ones where they have them;
-    document frequencies are counted over all documents.
+    Rarer languages get as many rows as frequent ones where they have them, and
+    each gets ``LANGUAGE_ROWS`` even if that makes more than ``bound``. Document
+    frequencies are counted over all documents.
     """
     known = documents.filter(learn & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(500).collect()}
+    sizes = known.groupBy("lang").count().collect()
     frequency, texts = document_frequencies(documents)
     rarity = np.log((1 + texts) / (1 + frequency))
     if not sizes:
         return LanguageModel([], rarity, np.zeros((SLOTS, 0)), 1.0)
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, bound / len(sizes) / n))])
+    each = max(bound / len(sizes), LANGUAGE_ROWS)
+    shares = documents.sparkSession.createDataFrame([(r["lang"], each / r["count"]) for r in sizes], "lang string, share double")
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 24)) / float(1 << 24)
-    sample = known.filter(chance < F.element_at(share, F.col("lang")))
+    sample = known.join(F.broadcast(shares), "lang").filter(chance < F.col("share"))
 
     def sparse():
         def work(texts: list) -> list:
@@ -158,12 +165,17 @@ def fit_language(documents: DataFrame, learn: Column, bound: int = 4_000) -> Lan
     rows = sample.select("lang", F.xxhash64("text").alias("order"), text_udf(sparse, "array<int>", pa.list_(pa.int32()))("text").alias("x"))
     rows = rows.filter(F.size("x") > 0).toArrow().sort_by("order")
     languages = sorted(set(rows["lang"].to_pylist()))
-    label = np.array([languages.index(x) for x in rows["lang"].to_pylist()], int)
+    places = {lang: i for i, lang in enumerate(languages)}
+    label = np.array([places[x] for x in rows["lang"].to_pylist()], int)
     examples = []
     for packed in rows["x"]:
         packed = packed.values.to_numpy()
         examples.append((packed >> 16, weighted(packed & 65535, rarity[packed >> 16])))
-    held = np.arange(len(examples)) % 5 == 0
+    # Every fifth row of a language is held back, but never its first ones.
+    nth = np.zeros(len(label), int)
+    for i in range(len(languages)):
+        nth[label == i] = np.arange((label == i).sum())
+    held = nth % 5 == 4
     learned = [x for x, h in zip(examples, held, strict=True) if not h]
     weights = follow_the_leader(learned, label[~held], len(languages))
     logits = np.array([v @ weights[s] for (s, v), h in zip(examples, held, strict=True) if h]).reshape(-1, len(languages))

@@ -196,6 +196,17 @@ def test_languages_of_unseen_documents(corpus):
     assert [found[i][1:] for i in (900, 901, 902)] == [("und", 0.0)] * 3
 
 
+def test_every_language_is_learned(spark):
+    """Invented languages, each with letters of its own."""
+    names = {f"l{i:03}": "".join(chr(0x4E00 + 3 * i + k) for k in range(3)) for i in range(520)}
+    rows = [(i, f"{word} {word}", lang) for i, (lang, word) in enumerate([*names.items()] * 2)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language(documents, F.lit(True))
+    assert model.languages == sorted(names)
+    found = model.scorer()([f"{word} {word}" for word in names.values()])
+    assert np.mean([f["language"] == lang for f, lang in zip(found, names, strict=True)]) > 0.97
+
+
 def test_models_without_labels(spark, corpus):
     documents, labels = corpus
     none = labels.filter("doc_id < 0")
