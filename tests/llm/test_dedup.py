@@ -140,6 +140,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_every_vector_of_a_repeated_id_takes_part(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [3.0, 1.0]), (1, [2.0, 5.0]), (1, [2.0, 5.0])]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, scale=1)
+    want = [(0, 1, 1, 3), (0, 2, 1, 2), (0, 3, 0, 0), (0, 1, 1, 5), (0, 2, 1, 1), (0, 3, 0, 0)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(empty).collect() == []
