@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcursor.llm.bpe import decode, encode
+from logcursor.llm.class_model import text_probabilities
 from logcursor.llm.html_text import extract
 from logcursor.llm.language_id import fit_language
+from logcursor.llm.lexical_search import ranked_documents
 from logcursor.llm.packing import pack_documents
+from logcursor.llm.periodic_runs import periodic_runs, strongest
 from logcursor.llm.quality_classifier import fit_quality
 from logcursor.llm.quality_rules import fit_rules, passes, statistics
 from logcursor.llm.simhash import hexadecimal, near_duplicates
@@ -110,3 +113,31 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best vectors for every fiftieth one, by inner product of whole numbers."""
     return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, count=5, scale=256)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the strongest one, and digests of all runs and of what stays without repeats."""
+    found = documents.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("top", strongest(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    return ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), count=20)
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a language model; a seventh of the documents is kept from the model."""
+    held = F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    found = text_probabilities(read_table(spark, folder, "documents"), ~held)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
