@@ -15,10 +15,13 @@ expressions (``operators.sequence``) where the logic is a running aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
 
+import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.functions import SkipRestOfInputTableException, udtf
+from pyspark.sql.types import StructType
 
 from logcursor.schema import PARTITION_KEY
 
@@ -82,3 +85,26 @@ def run_record_handler(
 
     fn = udtf(PartitionHandler, returnType=output_schema)
     return fn(records.asTable().partitionBy(*PARTITION_KEY).orderBy("offset"))
+
+
+#: Rows that a partition function's results are handed on in.
+OUTPUT_ROWS = 10_000
+
+
+def apply_in_order(records: DataFrame, fn: Callable[[Iterator], Iterable[tuple]], output: StructType) -> DataFrame:
+    """Call ``fn`` once per log partition of ``records`` and return the rows it gives.
+
+    ``fn`` gets an iterator over the partition's records in offset order, each
+    with the columns of ``records`` as attributes, and may stop before its end.
+    Records stream through; a partition is never held in memory as a whole.
+    """
+    names = output.fieldNames()
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(b.itertuples(index=False, name="Record") for b in batches)
+        results = chain.from_iterable(fn(own) for _, own in groupby(rows, key=lambda r: (r.topic, r.partition)))
+        while part := list(islice(results, OUTPUT_ROWS)):
+            yield pd.DataFrame(part, columns=names, dtype=object)
+
+    ordered = records.repartition(*PARTITION_KEY).sortWithinPartitions(*PARTITION_KEY, "offset")
+    return ordered.mapInPandas(work, output)

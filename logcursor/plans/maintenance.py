@@ -307,6 +307,19 @@ def land_raw_log(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     return read_or_empty(spark, f"{out}/clean", LOG_SCHEMA).select(*LOG_SCHEMA.fieldNames())
 
 
+def compact_commit_log(spark: SparkSession, base_dir: str, commits_dir: str | None = None) -> DataFrame:
+    """Leave each group's current position and last commit number in the live commit log; archive the rest.
+
+    Returns the live log afterwards. ``commits_dir`` names the log to compact;
+    without it a copy of the folder's commits is. Groups may go on committing
+    and reading meanwhile. See ``CommitLog.compact``.
+    """
+    t = LogTables(spark, base_dir)
+    log = CommitLog(spark, commits_dir) if commits_dir else seeded_commit_log(t, Workspace(spark, "compact-commits"))
+    log.compact()
+    return log.read()
+
+
 # SQL statements of the jobs' results over the tables they read.
 _RECORDS_CTE = """rec AS (
     SELECT * FROM (
@@ -390,3 +403,9 @@ SELECT topic, "partition", "offset", key, value,
        CASE WHEN "timestamp" = TIMESTAMP '1969-12-31 23:59:59.999' THEN NULL ELSE "timestamp" END AS "timestamp",
        timestamp_type, headers
 FROM ok"""
+
+COMPACT_COMMIT_LOG_SQL = """WITH last AS (
+    SELECT group_id, topic, "partition", max(commit_seq) AS top, max(commit_seq) FILTER (next_offset >= 0) AS usable
+    FROM commits GROUP BY ALL)
+SELECT DISTINCT c.* FROM commits c JOIN last USING (group_id, topic, "partition")
+WHERE c.commit_seq = last.top OR c.commit_seq = last.usable"""

@@ -46,6 +46,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files directly in a folder, hidden and unfinished ones left out."""
+    hpath, fs = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = [s.getPath() for s in fs.listStatus(hpath) if s.isFile()]
+    return sorted(p.toString() for p in found if not p.getName().startswith(("_", ".")))
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())

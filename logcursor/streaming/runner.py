@@ -297,7 +297,7 @@ def read_committed(
     ``schema`` describes the output rows (without the batch column).
     """
     committed = (
-        commit_log.read()
+        commit_log.history()
         .where((F.col("group_id") == group) & (F.col("metadata") == output_path))
         .select(F.col("commit_seq").alias("batch"))
         .distinct()
