@@ -6,11 +6,14 @@ lines with a Gaussian; lines above a threshold belong to content, and the
 element that holds them all is taken whole, with its short lines and the
 headline before it. Where articles hold most of the content, only what is in
 them counts. Left out are parts that are never main text: navigation, adverts,
-forms, comments and the like, known by their element or by a name that says
-nothing else, unless an element so named holds most of the content.
+forms, comments and the like, known by their element, by a name that says
+nothing else, or by being little but links, unless such an element holds most of
+the content.
 
 Defined results: a null or empty page, or one without such text, gives an empty
-string. Broken markup is read as far as it goes. White space within a block
+string. Broken markup is read as far as it goes, unknown declarations as
+comments, and elements nested more deeply than ``DEEPEST`` as their parents'
+siblings, as browsers do. White space within a block
 becomes one space; blocks are joined by line breaks in page order.
 """
 
@@ -35,12 +38,14 @@ BLOCKS = frozenset(
 )
 #: Elements without an end.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Open elements that are told apart, at most.
+DEEPEST = 512
 #: Elements whose text is never main text.
-LEFT_OUT = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+LEFT_OUT = frozenset("aside button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 #: Words that mark such parts, and words for place and shape that may go with them.
 MARK = (
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookie\w*|disqus|footer|gdpr|login|menu|modal|nav|navbar|navigation|newsletter"
+    r"|notice|outbrain|popup|promo\w*|recommend\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|taboola|toolbar|trending|widget)"
 )
 BESIDE = (
     r"(?:area|articles?|bar|block|bottom|box|buttons?|container|form|global|icons?|inner|items?|left|links?|list|main|mobile|overlay"
@@ -64,6 +69,7 @@ class Line:
     headline: bool = False
     text: list[str] = field(default_factory=list)
     tags: int = 0
+    linked: int = 0  # characters in links
 
 
 class Lines(HTMLParser):
@@ -75,6 +81,8 @@ class Lines(HTMLParser):
         # Each open element, whether it is left out, and the holders and marked elements so far.
         self.stack: list[tuple[str, bool, tuple[int, ...], tuple[int, ...]]] = []
         self.articles: dict[int, str] = {}
+        self.deeper: Counter = Counter()  # open elements beyond the deepest that are told apart
+        self.links = self.headlines = 0  # open ones
         self.besides: list[str] = []  # what each marked element stands beside: any content, an article, or nothing
         self.begin()
 
@@ -83,12 +91,14 @@ class Lines(HTMLParser):
 
     def begin(self) -> None:
         _, left_out, holders, marked = self.around()
-        self.lines.append(Line(holders, marked, left_out, any(name == "h1" for name, *_ in self.stack)))
+        self.lines.append(Line(holders, marked, left_out, self.headlines > 0))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "p" or tag == "li":
             self.end(tag)  # the one before ends here
         self.lines[-1].tags += 1
+        if tag == "a":
+            self.links = 1
         if tag == "br":
             self.lines[-1].text.append(" ")
         if tag in EMPTY:
@@ -96,12 +106,17 @@ class Lines(HTMLParser):
                 self.begin()
             return
         _, left_out, holders, marked = self.around()
+        if len(self.stack) >= DEEPEST:
+            self.deeper[tag] += 1
+            if tag in BLOCKS:
+                self.begin()
+            return
         if not left_out:
             marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             inside = any(self.articles[h] in ("article", "main") for h in holders)
             left_out = tag in LEFT_OUT or (tag == "header" and not inside)
             thread = bool(THREADS.search(marks))
-            if tag not in ("body", "html") and MARKS.search(marks):
+            if tag == "form" or (tag not in ("body", "html") and MARKS.search(marks)):
                 marked = (*marked, len(self.besides))
                 self.besides.append("content" if thread else "" if inside else "article")
             if tag in ("h1", "main") or (tag == "article" and not thread):
@@ -112,6 +127,7 @@ class Lines(HTMLParser):
             self.articles[number] = tag
             holders = (*holders, number)
         self.stack.append((tag, left_out, holders, marked))
+        self.headlines += tag == "h1"
         if tag in BLOCKS or (left_out, marked) != (self.lines[-1].left_out, self.lines[-1].marked):
             self.begin()
 
@@ -120,6 +136,7 @@ class Lines(HTMLParser):
         for at in range(len(self.stack) - 1, -1, -1):
             name = self.stack[at][0]
             if name == tag:
+                self.headlines -= sum(name == "h1" for name, *_ in self.stack[at:])
                 del self.stack[at:]
                 self.begin()
                 return
@@ -128,7 +145,13 @@ class Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
-        if tag in BLOCKS:
+        if tag == "a":
+            self.links = 0
+        if self.deeper[tag]:
+            self.deeper[tag] -= 1
+            if tag in BLOCKS:
+                self.begin()
+        elif tag in BLOCKS:
             self.end(tag)
         else:
             for at in range(len(self.stack) - 1, -1, -1):
@@ -142,6 +165,14 @@ class Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.lines[-1].text.append(data)
+        self.lines[-1].linked += self.links * len(data.strip())
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Where the section that begins at ``i`` ends; one of an unknown kind is a comment up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
 
 def smoothed(ratio: np.ndarray, width: float = 1.0) -> np.ndarray:
@@ -170,6 +201,20 @@ def leave_out_marked(lines: list[Line], sizes: list[int], parser: Lines) -> None
         line.left_out |= any(2 * held[m] <= total for m in line.marked)
 
 
+def leave_out_links(lines: list[tuple[Line, str]]) -> None:
+    """Leaves out elements with three lines or more that are little but links, and not most of the text."""
+    held: dict[int, list[tuple[Line, str]]] = {}
+    for line, text in lines:
+        if not line.left_out and line.holders:
+            held.setdefault(line.holders[-1], []).append((line, text))
+    total = sum(len(text) for own in held.values() for _, text in own)
+    for own in held.values():
+        size = sum(len(text) for _, text in own)
+        if sum(line.linked > 0 for line, _ in own) >= 3 and sum(line.linked for line, _ in own) > 0.8 * size and 2 * size < total:
+            for line, _ in own:
+                line.left_out = True
+
+
 def content_holder(regions: list[tuple[int, ...]], sizes: list[int], articles: dict[int, str]) -> int | None:
     """The element that holds all regions of content, each given by the holders around it and its size.
 
@@ -194,6 +239,7 @@ def main_text(html: str | None) -> str:
     dense = smoothed(ratio)
     content = dense >= min(dense.std(), dense.max())
     leave_out_marked([line for line, _ in lines], [len(text) * chosen for (_, text), chosen in zip(lines, content, strict=True)], parser)
+    leave_out_links(lines)
     open_lines = [(line, text) for line, text in lines if not line.left_out]
     regions = [(line.holders, len(text)) for (line, text), chosen in zip(lines, content, strict=True) if chosen and not line.left_out]
     article = content_holder([holders for holders, _ in regions], [size for _, size in regions], parser.articles)

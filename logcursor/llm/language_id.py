@@ -38,7 +38,7 @@ LANGUAGE_ROWS = 40
 def slot_counts(text: str | None) -> np.ndarray | None:
     """How often each slot's n-grams occur, or None for a text without a letter."""
     letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # numerals such as fractions are no letters
         return None
     code = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     two = code[:-1] * np.uint32(0x9E3779B1) + code[1:]
@@ -48,7 +48,7 @@ def slot_counts(text: str | None) -> np.ndarray | None:
 
 
 def document_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
-    """In how many texts each slot occurs, and how many texts have letters; over all documents."""
+    """In how many texts each slot occurs, and how many texts have letters."""
 
     def work(batches):
         total, texts = np.zeros(SLOTS, np.int64), 0
@@ -138,11 +138,12 @@ def fit_language(documents: DataFrame, learn: Column, bound: int = 4_000) -> Lan
 
     Rarer languages get as many rows as frequent ones where they have them, and
     each gets ``LANGUAGE_ROWS`` even if that makes more than ``bound``. Document
-    frequencies are counted over all documents.
+    frequencies are counted over all rows where ``learn`` holds.
     """
-    known = documents.filter(learn & F.col("lang").isNotNull())
+    learnable = documents.filter(learn)
+    known = learnable.filter(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     sizes = known.groupBy("lang").count().collect()
-    frequency, texts = document_frequencies(documents)
+    frequency, texts = document_frequencies(learnable)
     rarity = np.log((1 + texts) / (1 + frequency))
     if not sizes:
         return LanguageModel([], rarity, np.zeros((SLOTS, 0)), 1.0)

@@ -184,8 +184,10 @@ def spanning_links(value: np.ndarray, node: np.ndarray, distance: int) -> list[d
 
 def links_within(nodes: DataFrame, distance: int) -> DataFrame:
     """Links ``(a, b)`` that connect all ``nodes (print, node)`` within ``distance`` bits."""
-    both = joint_counts(nodes)
-    parts = plan_parts(both, nodes.count(), distance)
+    size = nodes.count()
+    if size < 2:
+        return nodes.sparkSession.createDataFrame([], "a long, b long")
+    parts = plan_parts(joint_counts(nodes), size, distance)
     keys = []
     for i, part in enumerate(parts):
         own = F.struct(F.lit(i).alias("part"), F.col("print").bitwiseAND(part.mask).alias("key"))
@@ -217,12 +219,16 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -
 
     Documents belong together when a chain of fingerprints leads from one to
     the other in which neighbours differ in at most ``distance`` bits. The
-    component's id is its smallest document id.
+    component's id is its smallest document id. Rows that share an id are
+    documents of their own, and so are rows without one. Ids may be of any type
+    that has an order.
     """
     prints = cut_lineage(documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")))
-    nodes = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("node")))
-    groups = smallest_reachable(links_within(nodes.filter("node IS NOT NULL"), distance))
-    named = nodes.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    nodes = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
+    groups = smallest_reachable(links_within(nodes.select("print", F.col("print").alias("node")), distance))
+    named = nodes.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+    ids = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = named.join(ids, "component").select("print", "component_id")
     return prints.join(named, "print").select("doc_id", "print", "component_id")
 
 

@@ -6,9 +6,8 @@ each query, and those lists are merged per query. Only blocks are copied and
 only short lists are shuffled.
 
 Defined results: vectors that are null, or hold nulls or numbers that are not
-finite, take no part; rows with the same id and vector count once, different
-vectors of one id are candidates and queries of their own, each with its own
-ranks; vectors of different lengths are never compared; equal scores go to the smaller
+finite, take no part; rows that repeat an id, or an id and its vector, are
+candidates and queries of their own, each with its own ranks; vectors of different lengths are never compared; equal scores go to the smaller
 id. Scores beyond 64 bits are not supported.
 """
 
@@ -29,7 +28,8 @@ def usable_vectors(rows: DataFrame, vector: str, scale: int) -> DataFrame:
     whole = rows.filter(F.col("vec_id").isNotNull() & F.col(vector).isNotNull() & F.coalesce(finite, F.lit(False)))
     numbers = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
     vectors = whole.select("vec_id", numbers.alias("vector")).withColumn("mark", F.xxhash64("vector"))
-    return vectors.groupBy("vec_id", "mark").agg(F.min("vector").alias("vector"))
+    copy = F.row_number().over(Window.partitionBy("vec_id", "mark").orderBy("vector"))
+    return vectors.withColumn("mark", F.xxhash64("mark", copy))
 
 
 def blocks(vectors: DataFrame) -> DataFrame:

@@ -79,10 +79,10 @@ def test_passage_index_finds_every_window():
 
 def components_of(rows, distance=2):
     prints = {(t or ""): simhash.fingerprint_of(t, 3) for _, t, *_ in rows}
-    nodes: dict = {}
+    nodes: dict = dict.fromkeys(prints.values(), 1 << 60)  # rows without an id link others too
     for i, t, *_ in rows:
         if i is not None:
-            nodes[prints[t or ""]] = min(i, nodes.get(prints[t or ""], i))
+            nodes[prints[t or ""]] = min(i, nodes[prints[t or ""]])
     label = {p: i for p, i in nodes.items()}
     changed = True
     while changed:
@@ -91,7 +91,7 @@ def components_of(rows, distance=2):
             for b in nodes:
                 if bin((a ^ b) & (1 << 64) - 1).count("1") <= distance and label[b] < label[a]:
                     label[a], changed = label[b], True
-    return [(i, prints[t or ""], label.get(prints[t or ""])) for i, t, *_ in rows]
+    return [(i, prints[t or ""], label[prints[t or ""]] if label[prints[t or ""]] < 1 << 60 else None) for i, t, *_ in rows]
 
 
 @pytest.mark.parametrize("bucket", [100_000, 1])
@@ -131,19 +131,20 @@ def test_nearest_vectors_match_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(400, None), (401, [1.0, None] + [0.0] * 6), (402, [float("nan")] * 8), (403, [float("inf")] * 8), (None, [1.0] * 8), (404, [1.0]), (50, vectors[50].tolist())]
     found = nearest(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
-    whole = np.floor(vectors * 256).astype(int)
+    ids = np.append(np.arange(300), 50)  # row 50 is there twice, as a query and as a candidate
+    whole = np.floor(vectors[ids] * 256).astype(int)
     want = []
-    for q in range(0, 300, 50):
+    for q in np.flatnonzero(ids % 50 == 0):
         scores = whole @ whole[q]
-        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
-        want += [(q, r + 1, int(i), int(scores[i])) for r, i in enumerate(best)]
-    assert sorted(map(tuple, found.collect())) == want
+        best = [i for i in np.lexsort((ids, -scores)) if i != q][:5]
+        want += [(int(ids[q]), r + 1, int(ids[i]), int(scores[i])) for r, i in enumerate(best)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
 def test_every_vector_of_a_repeated_id_takes_part(spark):
     rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [3.0, 1.0]), (1, [2.0, 5.0]), (1, [2.0, 5.0])]
     found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, scale=1)
-    want = [(0, 1, 1, 3), (0, 2, 1, 2), (0, 3, 0, 0), (0, 1, 1, 5), (0, 2, 1, 1), (0, 3, 0, 0)]
+    want = [(0, 1, 1, 3), (0, 2, 1, 2), (0, 3, 1, 2), (0, 4, 0, 0), (0, 1, 1, 5), (0, 2, 1, 5), (0, 3, 1, 1), (0, 4, 0, 0)]
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
