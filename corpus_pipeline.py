@@ -35,10 +35,16 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group, once; rows without an id stay."""
-    groups = near_duplicates(docs, shingle=3, distance=2)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    """One document of each group: that with the smallest id, rows without an id last.
+
+    Documents are told apart by id and text, so that others with the same id stay.
+    """
+    text = F.coalesce(F.sha2("text", 256), F.lit(""))
+    key = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), text)
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, distance=2)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row_key")).distinct()
+    kept = docs.withColumn("_row_key", key).join(first, "_row_key", "left_semi")
+    return kept.dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,11 +52,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that lose nothing keep their white space; ``n_chars`` follows the text.
     """
+    names = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]  # free of the operator's own
     text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept")).otherwise(F.col("text"))
-    cut = remove_repeated_passages(docs, window=50).withColumn("text", text)
+    cut = remove_repeated_passages(docs.toDF(*names), window=50).withColumn("text", text).select(names).toDF(*docs.columns)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    return cut
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
