@@ -165,6 +165,13 @@ def count_records_in_ranges(
     )
 
 
+def any_of(terms: list[Column]) -> Column:
+    """All ``terms`` joined by OR, halved each time, so that many make no deep expression."""
+    while len(terms) > 1:
+        terms = [a | b for a, b in zip(terms[::2], terms[1::2])] + terms[len(terms) & ~1 :]
+    return terms[0]
+
+
 def offset_floor_predicate(ranges: DataFrame, lo: str = "from_offset") -> Column:
     """A literal predicate ``topic = t AND offset >= m_t`` (OR over topics) from small ``ranges``.
 
@@ -178,10 +185,29 @@ def offset_floor_predicate(ranges: DataFrame, lo: str = "from_offset") -> Column
     terms = [
         (F.col("topic") == r.topic) & (F.col("offset") >= int(r["_m"])) if r["_m"] is not None else F.col("topic") == r.topic
         for r in floors
-    ] or [F.lit(False)]
-    while len(terms) > 1:  # halved each time, so that many topics make no deep expression
-        terms = [a | b for a, b in zip(terms[::2], terms[1::2])] + terms[len(terms) & ~1 :]
-    return terms[0]
+    ]
+    return any_of(terms or [F.lit(False)])
+
+
+def unread_predicate(start: DataFrame) -> Column:
+    """A literal predicate that holds for all records at or after ``start`` (group, partition, ``start_offset``).
+
+    Per topic it bounds the offset from below, which lets the Parquet reader skip
+    what every group has read. A partition without a start is read from its
+    beginning, so a topic gets a bound only if each of its groups has a start on
+    all partitions from 0 on, and only up to the lowest of their last ones.
+    ``start`` is collected per group and topic: metadata-sized.
+    """
+    starts = start.groupBy("group_id", "topic").agg(
+        F.min("start_offset").alias("low"), F.max("partition").alias("last"), F.count_distinct("partition").alias("n"), F.min("partition").alias("first"),
+        F.max(F.col("start_offset").isNull()).alias("open"),
+    )
+    topics = starts.groupBy("topic").agg(
+        F.min("low").alias("low"), F.min("last").alias("last"), F.bool_and(F.coalesce((F.col("n") == F.col("last") + 1) & (F.col("first") == 0) & ~F.col("open"), F.lit(False))).alias("whole")
+    )
+    bounded = [r for r in topics.collect() if r.whole]
+    terms = [(F.col("topic") == r.topic) & ((F.col("offset") >= int(r.low)) | (F.col("partition") > int(r["last"]))) for r in bounded]
+    return any_of([*terms, ~F.col("topic").isin([r.topic for r in bounded])])
 
 
 def offset_for_time(log: DataFrame, partitions: DataFrame, at: str) -> DataFrame:

@@ -9,10 +9,13 @@ columns only break ties deterministically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logcursor.functions import is_stop
+from logcursor.operators.joins import bounded_broadcast
 from logcursor.schema import ADDRESS, PARTITION_KEY
+from logcursor.workspace import cut_lineage
 
 
 def distinct_offsets(log: DataFrame) -> DataFrame:
@@ -59,6 +62,31 @@ def latest_versions(log: DataFrame, key: list[str] | None = None) -> DataFrame:
     )
 
 
+def versions_at(log: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The latest versions of the records at a few ``addresses``: only their rows are shuffled."""
+    few = cut_lineage(addresses)
+    return latest_versions(log.select(*ADDRESS, "timestamp", "value").join(bounded_broadcast(few, few.count()), ADDRESS, "left_semi"))
+
+
+def latest_facts(log: DataFrame, facts: dict[str, Column]) -> DataFrame:
+    """One row per address with ``facts``, small values computed from the latest version's payload.
+
+    Payloads are shuffled only for the few addresses that have several versions;
+    everywhere else their facts and a hash are enough.
+    """
+    rows = log.select(*ADDRESS, "timestamp", F.xxhash64("value").alias("_hash"), *[c.alias(name) for name, c in facts.items()])
+    same = (F.min("timestamp") == F.max("timestamp")) & (F.min("_hash") == F.max("_hash"))
+    each = rows.groupBy(*ADDRESS).agg(same.alias("_same"), *[F.first(name).alias(name) for name in facts])
+    rewritten = versions_at(log, each.where(~F.col("_same")).select(*ADDRESS))
+    rewritten = rewritten.select(*ADDRESS, *[c.alias(name) for name, c in facts.items()])
+    return each.where("_same").drop("_same").unionByName(rewritten)
+
+
+def stop_records(log: DataFrame) -> DataFrame:
+    """Addresses of all stop records. The scan looks for their exact payload, so few rows leave it."""
+    return versions_at(log, log.where(is_stop("value")).select(*ADDRESS).distinct()).where(is_stop("value")).select(*ADDRESS)
+
+
 def partition_record_counts(log: DataFrame) -> DataFrame:
     """Number of records (distinct addresses) per log partition."""
     return distinct_offsets(log).groupBy(*PARTITION_KEY).agg(F.count("*").alias("n_records"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from logcursor.functions.json import is_object, number_field, strict_json, string_field
 from logcursor.operators.handlers import apply_in_order
 from logcursor.operators.joins import bounded_broadcast
-from logcursor.plans.streams import Workspace, run_commit_log, subscribed_stream
+from logcursor.plans.streams import Workspace, run_commit_log
 from logcursor.schema import ADDRESS
 from logcursor.sinks.commits import CommitLog
 from logcursor.sources import LogTables
@@ -71,7 +71,7 @@ def custom_logic_stream(
     start = ws.once("start", GroupPositions(spark, group, log, t.groups).start)
     positions = GroupPositions(spark, group, log, t.groups, start, declared=lambda: t.partitions)
     runner = LedgerRunner(positions, ws("ledger"), lambda records: {"results": apply_in_order(records, logic, output)})
-    source = stream.where(F.col("topic").isin(positions.topics())) if stream is not None else subscribed_stream(t, positions, max_files_per_trigger)
+    source = positions.readable(stream if stream is not None else t.stream_log(max_files_per_trigger))
     run_stream(source.select(*RECORD.fieldNames()), runner, checkpoint_dir or ws("checkpoint"))
     results = runner.read("results", output)
     if set(ADDRESS) <= set(output.fieldNames()):

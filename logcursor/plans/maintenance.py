@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from logcursor.functions import format_record, is_stop, no_time_set, text_or_null_word
+from logcursor.functions import format_record, no_time_set, text_or_null_word
 from logcursor.operators import positions as pos
-from logcursor.operators.joins import bounded_broadcast, join_back
-from logcursor.operators.records import distinct_offsets, latest_versions
+from logcursor.operators.joins import bounded_broadcast
+from logcursor.operators.records import distinct_offsets, latest_versions, stop_records
 from logcursor.operators.sequence import with_neighbour, with_prefix
 from logcursor.plans.streams import Workspace, read_or_empty, seeded_commit_log
 from logcursor.schema import ADDRESS, GROUP_PARTITION, LOG_SCHEMA, PARTITION_KEY
@@ -183,8 +183,9 @@ def partition_record_consumer(
         .join(bounded_broadcast(start, bound), PARTITION_KEY)
         .where(F.col("offset") >= F.col("start"))
     )
-    stops = recs.where(is_stop("value")).groupBy(*GROUP_PARTITION).agg(F.min("offset").alias("_stop"))
-    read = join_back(recs, stops, GROUP_PARTITION).where(
+    stops = stop_records(t.log).join(bounded_broadcast(start, bound), PARTITION_KEY).where(F.col("offset") >= F.col("start"))
+    stops = stops.groupBy(*GROUP_PARTITION).agg(F.min("offset").alias("_stop"))
+    read = recs.join(bounded_broadcast(stops, bound), GROUP_PARTITION, "left").where(
         F.col("_stop").isNull() | (F.col("offset") <= F.col("_stop"))
     )
     numbered = with_prefix(read.select(*GROUP_PARTITION, "offset", "value"), GROUP_PARTITION, "offset", [("seq", "count", F.lit(1), True)])

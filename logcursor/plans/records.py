@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from logcursor.functions import byte_length, decode_utf8, hour_of, format_record as format_line, is_stop, no_time_set, seconds_between
 from logcursor.operators import positions as pos
-from logcursor.operators.joins import bounded_broadcast, join_back
-from logcursor.operators.records import distinct_offsets, latest_versions, record_times
+from logcursor.operators.joins import bounded_broadcast
+from logcursor.operators.records import distinct_offsets, latest_facts, latest_versions, record_times, stop_records
 from logcursor.operators.sequence import with_neighbour, with_prefix
 from logcursor.schema import ADDRESS, GROUP_PARTITION, PARTITION_KEY
 from logcursor.sources import LogTables
@@ -138,18 +138,20 @@ def ordered_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbered.select(*ADDRESS, "seq", decode_utf8("value").alias("value"))
 
 
-def stop_offsets(recs: DataFrame) -> DataFrame:
-    """Offset of the first stop record per partition (partitions without one are absent)."""
-    return recs.where(is_stop("value")).groupBy(*PARTITION_KEY).agg(F.min("offset").alias("stop_offset"))
+def until_stop(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """``rows`` up to and including the first stop record of their partition of ``log``."""
+    stops = cut_lineage(stop_records(log).groupBy(*PARTITION_KEY).agg(F.min("offset").alias("_stop")))
+    return (
+        rows.join(bounded_broadcast(stops, stops.count()), PARTITION_KEY, "left")
+        .where(F.col("_stop").isNull() | (F.col("offset") <= F.col("_stop")))
+        .drop("_stop")
+    )
 
 
 def take_until(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records up to and including each partition's first stop record; all without one."""
-    r = records(LogTables(spark, base_dir)).select(*ADDRESS, "value")
-    kept = join_back(r, stop_offsets(r), PARTITION_KEY).where(
-        F.col("stop_offset").isNull() | (F.col("offset") <= F.col("stop_offset"))
-    )
-    return kept.select(*ADDRESS)
+    log = LogTables(spark, base_dir).log
+    return until_stop(distinct_offsets(log), log)
 
 
 TAKE_UNTIL_SQL = """WITH rec AS (
@@ -170,17 +172,15 @@ def record_handler(spark: SparkSession, base_dir: str) -> DataFrame:
     is computed as a blocked prefix sum: no partition is funnelled through one
     task. ``logcursor.operators.handlers`` runs arbitrary Python handlers.
     """
-    r = records(LogTables(spark, base_dir)).select(*ADDRESS, "value")
-    kept = join_back(r, stop_offsets(r), PARTITION_KEY).where(
-        F.col("stop_offset").isNull() | (F.col("offset") <= F.col("stop_offset"))
-    )
+    log = LogTables(spark, base_dir).log
+    sized = latest_facts(log, {"_bytes": byte_length("value"), "is_stop": is_stop("value")})
     state = with_prefix(
-        kept,
+        until_stop(sized, log),
         PARTITION_KEY,
         "offset",
-        [("seq", "count", F.lit(1), True), ("running_bytes", "sum", byte_length("value"), True)],
+        [("seq", "count", F.lit(1), True), ("running_bytes", "sum", F.col("_bytes"), True)],
     )
-    return state.select(*ADDRESS, "seq", "running_bytes", is_stop("value").alias("is_stop"))
+    return state.select(*ADDRESS, "seq", "running_bytes", "is_stop")
 
 
 def per_partition_logic(spark: SparkSession, base_dir: str) -> DataFrame:

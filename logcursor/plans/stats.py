@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logcursor.functions import decode_utf8
-from logcursor.operators.records import latest_versions
+from logcursor.operators.records import distinct_offsets, latest_facts, latest_versions, versions_at
 from logcursor.operators.sketches import frequent_keys
 from logcursor.schema import ADDRESS, PARTITION_KEY
 from logcursor.sources import LogTables
@@ -62,8 +62,7 @@ SELECT k.topic, k.key, n / total AS approx_share FROM k JOIN t USING (topic) WHE
 
 def approx_value_size_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 100_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of payload size per topic (bytes)."""
-    recs = latest_versions(LogTables(spark, base_dir).log.select(*ADDRESS, "value", "timestamp"))
-    sized = recs.where(F.col("value").isNotNull()).withColumn("_size", F.octet_length("value"))
+    sized = latest_facts(LogTables(spark, base_dir).log, {"_size": F.octet_length("value")}).where("_size IS NOT NULL")
     q = F.percentile_approx("_size", [0.5, 0.9, 0.99], accuracy)
     return (
         sized.groupBy("topic")
@@ -96,13 +95,11 @@ def sample_per_partition(spark: SparkSession, base_dir: str, k: int = 100, seed:
     Each record gets a seeded hash of its address as a random key and the ``k``
     smallest keys per partition are kept. Spark applies the rank limit within
     each task before the shuffle, so at most ``k`` rows per partition and task
-    move, however large a partition is.
+    move, however large a partition is. Payloads are read for the chosen
+    addresses only.
     """
-    recs = latest_versions(LogTables(spark, base_dir).log.select(*ADDRESS, "value", "timestamp"))
+    log = LogTables(spark, base_dir).log
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in ADDRESS])
     w = Window.partitionBy(*PARTITION_KEY).orderBy(draw, F.col("offset"))
-    return (
-        recs.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= k)
-        .select(*ADDRESS, decode_utf8("value").alias("value"))
-    )
+    chosen = distinct_offsets(log).withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).select(*ADDRESS)
+    return versions_at(log, chosen).select(*ADDRESS, decode_utf8("value").alias("value"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from logcursor.functions import byte_length, decode_utf8, text_or_null_word
 from logcursor.operators import positions as pos
 from logcursor.operators.joins import bounded_broadcast
 from logcursor.operators.records import latest_versions
-from logcursor.schema import GROUP_PARTITION, LOG_SCHEMA, PARTITION_KEY
+from logcursor.schema import ADDRESS, GROUP_PARTITION, LOG_SCHEMA, PARTITION_KEY
 from logcursor.sinks.commits import CommitLog
 from logcursor.sources import LogTables
 from logcursor.sources.tables import path_exists, stream_log
@@ -100,15 +102,26 @@ def run_commit_log(t: LogTables, ws: Workspace, commits_dir: str | None) -> Comm
     return CommitLog(t.spark, ws("commits")) if path_exists(t.spark, ws("commits")) else seeded_commit_log(t, ws)
 
 
-def run_positions(t: LogTables, ws: Workspace, group: str, log: CommitLog, start: DataFrame) -> GroupPositions:
-    """Positions of a run over the declared partitions of a group; the start is kept for when it is resumed."""
-    first = GroupPositions(t.spark, group, log, t.groups, start)
-    return GroupPositions(t.spark, group, log, t.groups, ws.once("start", first.start), declared=lambda: t.partitions)
+START_SCHEMA = "group_id string, topic string, partition int, start_offset long, start_seq long"
 
 
-def subscribed_stream(t: LogTables, positions: GroupPositions, max_files_per_trigger: int | None) -> DataFrame:
-    """The log as a stream, restricted to the groups' topics by a literal filter the scan receives."""
-    return t.stream_log(max_files_per_trigger).where(F.col("topic").isin(positions.topics()))
+def run_positions(t: LogTables, ws: Workspace, group: str, log: CommitLog, start: Callable[[], DataFrame]) -> GroupPositions:
+    """Positions of a run over the declared partitions of a group.
+
+    ``start`` is called when the job first runs; a resumed run reads what was kept of it.
+    """
+    if path_exists(t.spark, posixpath.join(ws("start"), "_SUCCESS")):
+        kept = t.spark.read.schema(START_SCHEMA).parquet(ws("start"))
+    else:
+        kept = ws.once("start", GroupPositions(t.spark, group, log, t.groups, start()).start)
+    return GroupPositions(t.spark, group, log, t.groups, kept, declared=lambda: t.partitions)
+
+
+def subscribed_stream(
+    t: LogTables, positions: GroupPositions, max_files_per_trigger: int | None, columns: tuple[str, ...] = ("value", "timestamp")
+) -> DataFrame:
+    """The log as a stream of addresses and ``columns``, without what the groups have read before the run."""
+    return positions.readable(t.stream_log(max_files_per_trigger)).select(*ADDRESS, *columns)
 
 
 def runner_start(t: LogTables, group: str, commits: DataFrame) -> DataFrame:
@@ -136,13 +149,10 @@ def stream_from_offsets(
     t = LogTables(spark, base_dir)
     ws = Workspace(spark, "stream-from-offsets", root=work_dir)
     topics = [r.topic for r in t.groups.where(F.col("group_id") == group).select("topic").distinct().collect()]
-    start = ws.once(
-        "start",
-        pos.current_commits(t.commits.where(F.col("group_id") == group)).select(
-            *PARTITION_KEY, F.col("next_offset").alias("_from")
-        ),
-    )
-    stream = t.stream_log(max_files_per_trigger).where(F.col("topic").isin(topics))
+    committed = pos.current_commits(t.commits.where((F.col("group_id") == group) & F.col("topic").isin(topics)))
+    start = ws.once("start", committed.select(*PARTITION_KEY, F.col("next_offset").alias("_from")))
+    starts = start.select(F.lit(group).alias("group_id"), *PARTITION_KEY, F.col("_from").alias("start_offset"))
+    stream = t.stream_log(max_files_per_trigger).where(F.col("topic").isin(topics) & pos.unread_predicate(starts)).select(*RECORD_COLUMNS)
     # Materialised above, so counting it is cheap and proves its size.
     rows = stream.join(bounded_broadcast(start, start.count()), PARTITION_KEY, "left").where(
         F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))
@@ -229,7 +239,7 @@ def process_then_commit(
     t = LogTables(spark, base_dir)
     ws = Workspace(spark, "process-then-commit", root=work_dir)
     log = run_commit_log(t, ws, commits_dir)
-    positions = run_positions(t, ws, group, log, runner_start(t, group, log.read()))
+    positions = run_positions(t, ws, group, log, lambda: runner_start(t, group, log.read()))
 
     def output(rows: DataFrame, batch_id: int) -> None:
         rows.select(*PARTITION_KEY, "offset", decode_utf8("value").alias("value")).write.mode("append").parquet(
@@ -259,11 +269,11 @@ def streaming_resume_commit_per_batch(
     t = LogTables(spark, base_dir)
     ws = Workspace(spark, "streaming-job", root=work_dir)
     log = run_commit_log(t, ws, commits_dir)
-    start = cut_lineage(
-        pos.start_all_or_latest(t.log, log.read(), t.groups.where(F.col("group_id") == group), t.partitions).select(
-            *GROUP_PARTITION, "start_offset"
-        )
-    )
+
+    def start() -> DataFrame:
+        mine = t.groups.where(F.col("group_id") == group)
+        return cut_lineage(pos.start_all_or_latest(t.log, log.read(), mine, t.partitions).select(*GROUP_PARTITION, "start_offset"))
+
     positions = run_positions(t, ws, group, log, start)
 
     def output(rows: DataFrame, batch_id: int) -> None:
@@ -301,7 +311,8 @@ def exactly_once_table_sink(
     start = ws.once("start", positions.start)
     positions = GroupPositions(spark, group, commit_log, t.groups, start, declared=lambda: t.partitions)
     runner = ExactlyOnceTableRunner(positions, ws("out"), RECORD_COLUMNS)
-    run_stream(subscribed_stream(t, positions, max_files_per_trigger), runner, checkpoint_dir or ws("checkpoint"))
+    stream = subscribed_stream(t, positions, max_files_per_trigger, columns=("key", "value", "timestamp"))
+    run_stream(stream, runner, checkpoint_dir or ws("checkpoint"))
     return read_committed(spark, ws("out"), commit_log, group, RECORD_SCHEMA)
 
 
@@ -311,22 +322,29 @@ def transactional_partition_sink(
     group: str = "fraud-scorer",
     max_files_per_trigger: int | None = None,
     connect=None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Store each partition's batch results and its new offset in one database transaction.
 
     ``connect`` opens the database from any executor. Without it a SQLite file
-    in the run's folder is used, which only the processes of one machine share.
+    in the run's folder is used, which only the processes of one machine share;
+    a folder elsewhere raises an error. Passing ``work_dir`` of an earlier run,
+    and the same database, resumes it.
     """
     t = LogTables(spark, base_dir)
-    ws = Workspace(spark, "transactional")
+    ws = Workspace(spark, "transactional", root=work_dir)
     if connect is None:
-        local_root = ws.root.removeprefix("file:")
+        local_root = re.sub("^file:(//)?(?=/)", "", ws.root)
+        if "://" in local_root:
+            raise ValueError(f"{ws.root} is not a local folder: pass connect for a database that all executors reach")
         os.makedirs(local_root, exist_ok=True)
         connect = sqlite_connector(posixpath.join(local_root, "results.sqlite"))
-    start = pos.positions_with_extent(t.log, t.commits, t.groups.where(F.col("group_id") == group), t.partitions)
-    seed_offsets(start.select(*PARTITION_KEY, F.coalesce("position", "earliest").alias("next_offset")), connect)
+    where = pos.positions_with_extent(t.log, t.commits, t.groups.where(F.col("group_id") == group), t.partitions)
+    start = ws.once("start", where.select(*GROUP_PARTITION, F.coalesce("position", "earliest").alias("start_offset")))
+    seed_offsets(start.select(*PARTITION_KEY, F.col("start_offset").alias("next_offset")), connect)
     topics = [r.topic for r in t.groups.where(F.col("group_id") == group).select("topic").distinct().collect()]
-    stream = t.stream_log(max_files_per_trigger).where(F.col("topic").isin(topics))
+    unread = F.col("topic").isin(topics) & pos.unread_predicate(start)
+    stream = t.stream_log(max_files_per_trigger).where(unread).select(*ADDRESS, "value", "timestamp")
     run_stream(stream, TransactionalPartitionRunner(spark, connect, topics), ws("checkpoint"))
     parts = (
         t.partitions.select(*PARTITION_KEY)

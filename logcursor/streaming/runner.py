@@ -27,6 +27,7 @@ from pyspark.storagelevel import StorageLevel
 
 from logcursor.functions import is_stop
 from logcursor.operators.joins import bounded_broadcast
+from logcursor.operators.positions import unread_predicate
 from logcursor.operators.records import latest_versions
 from logcursor.schema import ADDRESS, GROUP_PARTITION, LOG_SCHEMA, PARTITION_KEY
 from logcursor.sinks.commits import CommitLog
@@ -117,6 +118,15 @@ class GroupPositions:
         """Subscribed topic names (metadata, a handful of rows)."""
         return [r.topic for r in self.subscriptions.select("topic").distinct().collect()]
 
+    def readable(self, log: DataFrame) -> DataFrame:
+        """The part of a log, or log stream, that may hold unread records, by a literal filter that reaches the scan.
+
+        Groups that subscribe to a topic but have no start on it read all of it.
+        """
+        topics = self.topics()
+        started = self.start.join(self.subscriptions, ["group_id", "topic"], "right")
+        return log.where(F.col("topic").isin(topics) & unread_predicate(started))
+
     def current(self) -> DataFrame:
         """``start_offset``, ``start_seq``, ``position`` and ``stopped`` per group and partition.
 

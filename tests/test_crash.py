@@ -358,3 +358,8 @@ def test_transactional_crash_after_store_replays_to_no_change(spark, three_file_
         if cur.get((r.topic, r.partition)) is None or r.offset >= cur[(r.topic, r.partition)]
     }
     assert set(rows) == want
+
+
+def test_a_database_file_needs_a_local_folder(spark):
+    with pytest.raises(ValueError, match="local folder"):
+        s.transactional_partition_sink(spark, data_dir("sf0.001"), work_dir="hdfs://nowhere/run")
