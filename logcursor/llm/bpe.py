@@ -32,7 +32,12 @@ from pyspark.sql import Column
 
 from logcursor.llm.tables import text_udf
 
-WORD_CACHE = 800_000
+#: Memory for encoded words in each Python process, in bytes, about; longer words are not kept.
+WORD_CACHE, LONGEST_KEPT = 80_000_000, 64
+#: Bytes that Python needs for a kept word besides its letters and ids, about.
+ENTRY_BYTES = 220
+#: Arcs kept at a time, of about 200 bytes each.
+ARC_CACHE = 250_000
 #: When a byte was merged, and from what: never.
 BYTE = (-1, -1, -1)
 #: How byte-level tokenizers split text into words; L, N and S stand for letters, numbers and white space.
@@ -96,6 +101,8 @@ class TokenAutomaton:
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` can follow the token that leads to ``state``, once all merges are in."""
+        if len(self.arcs) >= ARC_CACHE:
+            self.arcs.clear()
         known = self.arcs[state, token] = self.arc_at(state, token, len(self.removed))
         return known
 
@@ -162,17 +169,29 @@ class TokenAutomaton:
 
 
 class WordIds(dict):
-    """Encodings of words as little-endian 32-bit ids."""
+    """Encodings of words as little-endian 32-bit ids, the lately used ones kept.
+
+    When half of the memory is used, all words step back; those that are used
+    again return, the others go when the next half is full.
+    """
 
     def __init__(self, automaton: TokenAutomaton) -> None:
         super().__init__()
         self.automaton = automaton
+        self.before: dict[str, bytes] = {}
+        self.size = 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > WORD_CACHE:
-            self.clear()
-            self.automaton.arcs.clear()
-        self[word] = ids = np.array(self.automaton.encode(word.encode()), "<u4").tobytes()
+        ids = self.before.get(word)
+        if ids is None:
+            ids = np.array(self.automaton.encode(word.encode()), "<u4").tobytes()
+        if len(word) <= LONGEST_KEPT:
+            self.size += ENTRY_BYTES + len(word) + len(ids)
+            if self.size > WORD_CACHE // 2:
+                self.before = dict(self)
+                self.clear()
+                self.size = 0
+            self[word] = ids
         return ids
 
 
