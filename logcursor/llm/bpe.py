@@ -23,7 +23,7 @@ import json
 import re
 import sys
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -33,11 +33,11 @@ from pyspark.sql import Column
 from logcursor.llm.tables import text_udf
 
 #: Memory for encoded words in each Python process, in bytes, about; longer words are not kept.
-WORD_CACHE, LONGEST_KEPT = 80_000_000, 64
+WORD_CACHE, LONGEST_KEPT = 40_000_000, 64
 #: Bytes that Python needs for a kept word besides its letters and ids, about.
 ENTRY_BYTES = 220
 #: Arcs kept at a time, of about 200 bytes each.
-ARC_CACHE = 250_000
+ARC_CACHE = 150_000
 #: When a byte was merged, and from what: never.
 BYTE = (-1, -1, -1)
 #: How byte-level tokenizers split text into words; L, N and S stand for letters, numbers and white space.
@@ -77,13 +77,17 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def token_bytes(vocabulary: dict[str, int]) -> dict[int, bytes]:
+    """What each token of a vocabulary spells."""
+    letters = byte_letters()
+    return {token: bytes(letters[c] for c in name) for name, token in vocabulary.items() if all(c in letters for c in name)}
+
+
 class TokenAutomaton:
     """States and arcs over the tokens of a merge list."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> None:
-        letters = byte_letters()
-        spelled = {name: bytes(letters[c] for c in name) for name in vocabulary if all(c in letters for c in name)}
-        self.labels = {vocabulary[name]: text for name, text in spelled.items()}
+        self.labels = token_bytes(vocabulary)
         self.tokens = {text: token for token, text in self.labels.items() if len(text) == 1}
         self.made: dict[int, tuple[int, int, int]] = {}  # for a merged token: when, left, right
         self.removed: dict[tuple[int, int], int] = {}  # arcs that a merge took away, and when
@@ -203,10 +207,10 @@ class Codec:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parts["model"]["merges"]]
         self.automaton = TokenAutomaton(parts["model"]["vocab"], merges)
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.labels = self.automaton.labels | {i: t.encode() for t, i in self.special.items()}
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.marks = re.compile(f"({'|'.join(names)})") if names else None
         self.cache = WordIds(self.automaton)
+        self.definition = definition
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
@@ -219,8 +223,16 @@ class Codec:
                 found.extend(map(self.cache.__getitem__, split_words(piece)))
         return b"".join(found)
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+    @cached_property
+    def decode(self):
+        return decoder(self.definition)
+
+
+def decoder(definition: str):
+    """Turns ids back into text; needs no more than what each token spells."""
+    parts = json.loads(definition)
+    labels = token_bytes(parts["model"]["vocab"]) | {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
+    return lambda ids: b"".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
 @lru_cache(maxsize=1)
@@ -253,7 +265,7 @@ def decode(ids: Column, tokenizer: str) -> Column:
     definition = read_definition(tokenizer)
 
     def start():
-        codec = shared_codec(definition)
-        return lambda rows: [codec.decode(i or b"") for i in rows]
+        text_of = decoder(definition)
+        return lambda rows: [text_of(i or b"") for i in rows]
 
     return text_udf(start, "string", pa.string())(ids)
