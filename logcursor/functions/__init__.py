@@ -3,6 +3,7 @@
 from logcursor.functions.text import (
     NO_TIME_SET,
     STOP_BYTES,
+    account_name,
     byte_length,
     decode_utf8,
     format_record,
@@ -16,6 +17,7 @@ from logcursor.functions.text import (
 __all__ = [
     "NO_TIME_SET",
     "STOP_BYTES",
+    "account_name",
     "byte_length",
     "decode_utf8",
     "format_record",

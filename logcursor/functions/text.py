@@ -24,6 +24,11 @@ def decode_utf8(c: Column | str) -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
+def account_name(key: Column | str) -> Column:
+    """The account that a record's key names: its text in lower case, without trailing white space."""
+    return F.lower(F.regexp_replace(decode_utf8(key), r"(?U)\s+\z", ""))
+
+
 def format_record(offset: Column | str, value: Column | str) -> Column:
     """The line 'Offset <offset>, message: <value>'; a NULL value prints as 'null'."""
     text = F.coalesce(decode_utf8(value), F.lit("null"))

@@ -62,22 +62,25 @@ def latest_versions(log: DataFrame, key: list[str] | None = None) -> DataFrame:
     )
 
 
-def versions_at(log: DataFrame, addresses: DataFrame) -> DataFrame:
+def versions_at(log: DataFrame, addresses: DataFrame, content: tuple[str, ...] = ("value",)) -> DataFrame:
     """The latest versions of the records at a few ``addresses``: only their rows are shuffled."""
     few = cut_lineage(addresses)
-    return latest_versions(log.select(*ADDRESS, "timestamp", "value").join(bounded_broadcast(few, few.count()), ADDRESS, "left_semi"))
+    return latest_versions(log.select(*ADDRESS, "timestamp", *content).join(bounded_broadcast(few, few.count()), ADDRESS, "left_semi"))
 
 
-def latest_facts(log: DataFrame, facts: dict[str, Column]) -> DataFrame:
-    """One row per address with ``facts``, small values computed from the latest version's payload.
+def latest_facts(log: DataFrame, facts: dict[str, Column], content: tuple[str, ...] = ("value",)) -> DataFrame:
+    """One row per address with ``facts``, small values computed from the latest version's timestamp and ``content``.
 
     Payloads are shuffled only for the few addresses that have several versions;
     everywhere else their facts and a hash are enough.
     """
-    rows = log.select(*ADDRESS, "timestamp", F.xxhash64("value").alias("_hash"), *[c.alias(name) for name, c in facts.items()])
-    same = (F.min("timestamp") == F.max("timestamp")) & (F.min("_hash") == F.max("_hash"))
+    hashes = [F.xxhash64(c).alias(f"_hash_{c}") for c in content]
+    rows = log.select(*ADDRESS, "timestamp", *hashes, *[c.alias(name) for name, c in facts.items()])
+    same = F.min("timestamp") == F.max("timestamp")
+    for c in content:
+        same &= F.min(f"_hash_{c}") == F.max(f"_hash_{c}")
     each = rows.groupBy(*ADDRESS).agg(same.alias("_same"), *[F.first(name).alias(name) for name in facts])
-    rewritten = versions_at(log, each.where(~F.col("_same")).select(*ADDRESS))
+    rewritten = versions_at(log, each.where(~F.col("_same")).select(*ADDRESS), content)
     rewritten = rewritten.select(*ADDRESS, *[c.alias(name) for name, c in facts.items()])
     return each.where("_same").drop("_same").unionByName(rewritten)
 
