@@ -164,8 +164,15 @@ def test_toxicity_on_unseen_documents(corpus):
     scored = documents.withColumn("predicted", (model.score(F.col("text")) >= 0.5).cast("int"))
     assert scored.count() == documents.count() and scored.filter("predicted IS NULL").count() == 0
     assert accuracy(scored.join(labels.filter("doc_id % 4 = 0 AND toxic IS NOT NULL"), "doc_id"), "toxic") > 0.97
-    clean, spaced, inserted = model.scorer()(["bota gima.", "bota i d i o t gima.", "bota id-i.ot gima."])
-    assert clean < 0.5 < min(spaced, inserted)
+    insults = ["idiot", "moron", "scum", "i d i o t", "m o r o n.", "a m o r o n", "id-i.ot", "idxiot", "morxon", "scuxm", "ixdxixoxt"]
+    assert min(model.scorer()([f"bota {w} gima." for w in insults])) > 0.5
+    assert max(model.scorer()([f"bota {w} gima." for w in ["", "oron", "idol", "a b c d", "patriot", "idiom"]])) < 0.5
+
+
+def test_words_of_harmless_texts_are_no_disguise():
+    words = ["clown", "clozwn", "cloven", "closer", "loser", "loxser", "lover"]
+    marks = Landmarks(["clown", "loser"], frozenset({"clown", "loser"}), frozenset({"loxser"}))
+    assert [words[i] for i in np.flatnonzero(marks.compare(words)[1].any(1))] == ["clown", "clozwn", "loser"]
 
 
 def test_string_kernel_tolerates_gaps():
