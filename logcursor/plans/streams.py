@@ -505,15 +505,25 @@ BATCH_REPORT_SCHEMA = T.StructType(
 )
 
 
-def batch_ranges_of(batch: DataFrame, previous_ends: DataFrame) -> DataFrame:
-    """Offset ranges of one batch per partition, to its last offset + 1.
+def positions_after(batch: DataFrame, before: DataFrame) -> DataFrame:
+    """Per partition, the range that ``batch`` covers, if any, and where the runner stands after it.
 
-    They begin at the end of what was read before, or at the batch's first
-    offset where that is lower or nothing was read.
+    Ranges go to the batch's last offset + 1. They begin at the end of what was
+    read before, or at the batch's first offset where that is lower or nothing
+    was read. ``before`` holds ``next_offset`` and ``commit_seq`` of every
+    partition read so far.
     """
-    ends = batch.groupBy(*PARTITION_KEY).agg(F.min("offset").alias("_first"), (F.max("offset") + 1).alias("until_offset"))
-    return ends.join(previous_ends, PARTITION_KEY, "left").select(
-        *PARTITION_KEY, F.coalesce(F.least("_prev", "_first"), "_first").alias("from_offset"), "until_offset"
+    read = batch.select(*PARTITION_KEY, "offset").unionByName(before.select(*PARTITION_KEY, "next_offset", "commit_seq"), allowMissingColumns=True)
+    each = read.groupBy(*PARTITION_KEY).agg(
+        F.min("offset").alias("_first"), (F.max("offset") + 1).alias("until_offset"), F.max("next_offset").alias("_prev"), F.max("commit_seq").alias("_seq")
+    )
+    seq = F.coalesce("_seq", F.lit(0)) + F.col("until_offset").isNotNull().cast("long")
+    return each.select(
+        *PARTITION_KEY,
+        F.least("_prev", "_first").alias("from_offset"),
+        "until_offset",
+        F.greatest("until_offset", "_prev").alias("next_offset"),
+        seq.alias("commit_seq"),
     )
 
 
@@ -531,18 +541,20 @@ def transform_batches(
 
     ``ranges`` holds the batch's half-open offset range per partition; batch
     ends are committed under ``runner_group`` so that, in a log read in order,
-    ranges of consecutive batches meet without gap or overlap.
+    ranges of consecutive batches meet without gap or overlap. The commit log is
+    read once, before the first batch: it gains a file with every batch.
     """
+    positions = cut_lineage(commit_log.last(runner_group))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = commit_log.current(runner_group).select(*PARTITION_KEY, F.col("next_offset").alias("_prev"))
-        recs = latest_versions(batch)
-        ranges = cut_lineage(batch_ranges_of(recs, prev))
-        fn(recs, ranges).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
-        ends = ranges.join(prev, PARTITION_KEY, "left").select(
-            F.lit(runner_group).alias("group_id"), *PARTITION_KEY, F.greatest("until_offset", "_prev").alias("next_offset")
-        )
-        commit_log.append(ends, return_rows=False)
+        nonlocal positions
+        positions = cut_lineage(positions_after(batch, positions))
+        read = positions.where("until_offset IS NOT NULL")
+        ranges = read.select(*PARTITION_KEY, "from_offset", "until_offset")
+        # Batches are often small; a shuffle into as many parts as a large table needs would cost more than their work.
+        records = latest_versions(batch.repartition(4 * batch.rdd.getNumPartitions(), *ADDRESS))
+        fn(records, ranges).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
+        commit_log.append(read.select(F.lit(runner_group).alias("group_id"), *PARTITION_KEY, "next_offset", "commit_seq"), return_rows=False)
 
     return run_stream(stream, on_batch, checkpoint_dir, processing_time=processing_time)
 
@@ -552,17 +564,22 @@ def partition_summary(batch: DataFrame, ranges: DataFrame) -> DataFrame:
     stats = batch.groupBy(*PARTITION_KEY).agg(
         F.count("*").alias("n_records"), F.sum(byte_length("value")).alias("value_bytes")
     )
-    return ranges.join(stats, PARTITION_KEY).select(
+    return stats.join(F.broadcast(ranges), PARTITION_KEY).select(
         *PARTITION_KEY, "from_offset", "until_offset", "n_records", "value_bytes"
     )
 
 
+def summarised_log(t: LogTables, max_files_per_trigger: int | None) -> DataFrame:
+    """The log as a stream of what ``partition_summary`` needs: keys and headers are neither read nor shuffled."""
+    return t.stream_log(max_files_per_trigger).select(*ADDRESS, "value", "timestamp")
+
+
 def batch_transform(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply a user function to each batch with its offset ranges; here a per-partition summary."""
     t = LogTables(spark, base_dir)
     ws = Workspace(spark, "batch-transform")
     transform_batches(
-        spark, t.stream_log(max_files_per_trigger), partition_summary, ws("out"), ws("checkpoint"), CommitLog(spark, ws("commits"))
+        spark, summarised_log(t, max_files_per_trigger), partition_summary, ws("out"), ws("checkpoint"), CommitLog(spark, ws("commits"))
     )
     return read_or_empty(spark, ws("out"), BATCH_REPORT_SCHEMA).select(*BATCH_REPORT_SCHEMA.fieldNames())
 
@@ -584,7 +601,7 @@ def micro_batch(
     ws = Workspace(spark, "micro-batch")
     query = transform_batches(
         spark,
-        t.stream_log(max_files_per_trigger),
+        summarised_log(t, max_files_per_trigger),
         partition_summary,
         ws("out"),
         ws("checkpoint"),

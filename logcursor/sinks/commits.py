@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcursor.operators.positions import current_commits
-from logcursor.schema import COMMIT_SCHEMA, GROUP_PARTITION
+from logcursor.schema import COMMIT_SCHEMA, GROUP_PARTITION, PARTITION_KEY
 from logcursor.sources.tables import list_files, path_exists
 from logcursor.workspace import cut_lineage
 
@@ -115,6 +115,12 @@ class CommitLog:
             commits = commits.where(F.col("group_id") == group)
         return current_commits(commits)
 
+    def last(self, group: str) -> DataFrame:
+        """Per partition, a group's current ``next_offset``, if it has one, and its highest ``commit_seq``."""
+        usable = F.when(F.col("next_offset") >= 0, F.col("commit_seq"))
+        commits = self.read().where(F.col("group_id") == group)
+        return commits.groupBy(*PARTITION_KEY).agg(F.max_by("next_offset", usable).alias("next_offset"), F.max("commit_seq").alias("commit_seq"))
+
     def next_batch_seq(self, group: str) -> int:
         """One more than the group's highest ``commit_seq`` on any partition."""
         top = self.read().where(F.col("group_id") == group).agg(F.max("commit_seq")).first()[0]

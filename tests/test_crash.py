@@ -280,6 +280,24 @@ def test_batch_ranges_meet(spark, three_file_base, scratch):
     assert total == spark.read.parquet(f"{three_file_base}/log_records.parquet").select("topic", "partition", "offset").distinct().count()
 
 
+def test_batches_do_not_read_the_growing_commit_log(spark, three_file_base, scratch, monkeypatch):
+    reads = []
+    read = CommitLog.read
+    monkeypatch.setattr(CommitLog, "read", lambda log: reads.append(log) or read(log))
+    s.micro_batch(spark, three_file_base)
+    assert len(reads) == 1
+
+
+def test_batch_ranges_go_on_after_a_restart(spark, three_file_base, scratch):
+    log, t = CommitLog(spark, f"{scratch}/commits"), LogTables(spark, three_file_base)
+    for run in (1, 2):  # the second one has lost its checkpoint and reads all again
+        s.transform_batches(spark, s.summarised_log(t, 1), s.partition_summary, f"{scratch}/out-{run}", f"{scratch}/cp-{run}", log)
+        for p in log.read().groupBy("topic", "partition").agg(F.sort_array(F.collect_list("commit_seq")).alias("n")).collect():
+            assert p.n == list(range(1, len(p.n) + 1))
+    end = log.current("batch-transform").agg(F.sum("next_offset")).first()[0]
+    assert end == t.log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).agg(F.sum("end")).first()[0]
+
+
 def test_multi_batch_results_equal_single_batch(spark, three_file_base):
     from logcursor.plans import records as rec
 
