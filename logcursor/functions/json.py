@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once for each row, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def strict_json(value: Column) -> Column:
     """A binary value as a parsed JSON text within an array of one, or NULL when it is not valid.
 
@@ -15,10 +22,12 @@ def strict_json(value: Column) -> Column:
     itself, so that such texts are parsed once more within braces.
     """
     text = value.cast("string")
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     closed = ~F.contains(text, F.lit("]")) | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    one = F.schema_of_variant(F.try_variant_get(listed, "$[1]", "variant")).isNull()
-    return F.when(F.is_valid_utf8(text) & closed & one, listed)
+
+    def alone(listed: Column) -> Column:
+        return F.when(F.schema_of_variant(F.try_variant_get(listed, "$[1]", "variant")).isNull(), listed)
+
+    return F.when(F.is_valid_utf8(text) & closed, computed_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), alone))
 
 
 def _kind(json: Column, path: str) -> Column:

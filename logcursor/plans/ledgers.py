@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logcursor.functions.json import is_object, number_field, strict_json, string_field
+from logcursor.functions.json import computed_once, is_object, number_field, strict_json, string_field
 from logcursor.operators.handlers import apply_in_order
 from logcursor.operators.joins import bounded_broadcast
 from logcursor.plans.streams import Workspace, run_commit_log
@@ -93,16 +93,23 @@ REJECTED_SCHEMA = T.StructType([*ADDRESS_FIELDS, T.StructField("reason", T.Strin
 
 
 def meter_reading(value: Column, timestamp: Column) -> Column:
-    """``device``, ``day`` and ``kwh`` of a reading, or the ``reason`` why a payload is none."""
-    json = strict_json(value)
-    device, kwh = string_field(json, "dev"), number_field(json, "kwh")
-    reason = (
-        F.when(value.isNull(), "no value")
-        .when(~is_object(json), "not a JSON object")
-        .when(device.isNull(), "no device")
-        .when(kwh.isNull(), "no reading")
-    )
-    return F.struct(device.alias("device"), timestamp.cast("date").alias("day"), kwh.alias("kwh"), reason.alias("reason"))
+    """``device``, ``day`` and ``kwh`` of a reading, or only the ``reason`` why a payload is none. Payloads are parsed once."""
+
+    def checked(found: Column) -> Column:
+        reason = (
+            F.when(value.isNull(), "no value")
+            .when(found["device"].isNull(), F.when(is_object(found["json"]), "no device").otherwise("not a JSON object"))
+            .when(found["kwh"].isNull(), "no reading")
+        )
+        return computed_once(reason, lambda r: F.struct(*[F.when(r.isNull(), c).alias(n) for n, c in fields(found).items()], r.alias("reason")))
+
+    def fields(found: Column) -> dict[str, Column]:
+        return {"device": found["device"], "day": timestamp.cast("date"), "kwh": found["kwh"]}
+
+    def parsed(json: Column) -> Column:
+        return F.struct(json.alias("json"), string_field(json, "dev").alias("device"), number_field(json, "kwh").alias("kwh"))
+
+    return computed_once(computed_once(strict_json(value), parsed), checked)
 
 
 def usage_tables(records: DataFrame) -> dict[str, DataFrame]:
@@ -115,9 +122,11 @@ def usage_tables(records: DataFrame) -> dict[str, DataFrame]:
     old = records.where("replaces").select(*ADDRESS, meter_reading(F.col("old_value"), F.col("old_timestamp")).alias("r"), F.lit(-1).alias("sign"))
     totals = (
         new.unionByName(old)
-        .where("r.reason IS NULL")
         .groupBy("r.device", "r.day")
-        .agg(F.sum("sign").alias("n_readings"), F.sum(F.col("sign") * F.col("r.kwh")).alias("kwh"))
+        .agg(F.sum("sign").alias("n_readings"), F.sum(F.col("sign") * F.col("r.kwh")).alias("kwh"), F.count("r.kwh").alias("_valid"))
+        # Rejected records have no device. Left out any earlier, every payload would be parsed again to find them.
+        .where("_valid > 0")
+        .drop("_valid")
     )
     rejected = records.select(*ADDRESS, "replaces", meter_reading(F.col("value"), F.col("timestamp"))["reason"].alias("reason"))
     return {"totals": totals, "rejected": rejected.where("reason IS NOT NULL OR replaces").drop("replaces")}

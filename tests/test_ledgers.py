@@ -14,7 +14,7 @@ from logcursor.plans.ledgers import custom_logic_stream, daily_usage_stream, den
 from logcursor.plans.missed_acks import missed_ack_stream
 from logcursor.sinks.commits import CommitLog
 from logcursor.sources.tables import stream_log
-from logcursor.streaming.ledger import RECORD
+from logcursor.streaming.ledger import HANDLED, RECORD
 from tests.conftest import data_dir
 from tests.oracle import assert_same, canon_rows, duck
 
@@ -160,3 +160,11 @@ def test_a_timely_acknowledgement_takes_a_report_back(spark, scratch):
     assert batch(ack(4, 30)) == [2]
     assert batch(ack(4, 30), record(2, 10)) == [2]
     assert watch.read("reports", missed_acks.REPORTS).count() == 3
+
+
+def test_meter_payloads_are_parsed_once(spark):
+    """Each table that a batch saves names the parser once per version of a record, not once per field and check."""
+    tables = ledgers.usage_tables(spark.createDataFrame([], HANDLED))
+    for name, most in (("totals", 4), ("rejected", 4)):
+        plan = tables[name]._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.count("parseJson") <= most, name
