@@ -74,11 +74,11 @@ def latest_facts(log: DataFrame, facts: dict[str, Column], content: tuple[str, .
     Payloads are shuffled only for the few addresses that have several versions;
     everywhere else their facts and a hash are enough.
     """
-    hashes = [F.xxhash64(c).alias(f"_hash_{c}") for c in content]
+    hashes = [F.xxhash64(c).alias(f"_{c}_hash") for c in content]
     rows = log.select(*ADDRESS, "timestamp", *hashes, *[c.alias(name) for name, c in facts.items()])
     same = F.min("timestamp") == F.max("timestamp")
     for c in content:
-        same &= F.min(f"_hash_{c}") == F.max(f"_hash_{c}")
+        same &= F.min(f"_{c}_hash") == F.max(f"_{c}_hash")
     each = rows.groupBy(*ADDRESS).agg(same.alias("_same"), *[F.first(name).alias(name) for name in facts])
     rewritten = versions_at(log, each.where(~F.col("_same")).select(*ADDRESS), content)
     rewritten = rewritten.select(*ADDRESS, *[c.alias(name) for name, c in facts.items()])
