@@ -53,11 +53,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts that lose nothing keep their white space; ``n_chars`` follows the text.
     """
     names = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]  # free of the operator's own
+    known = docs.toDF(*names)
     text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept")).otherwise(F.col("text"))
-    cut = remove_repeated_passages(docs.toDF(*names), window=50).withColumn("text", text).select(names).toDF(*docs.columns)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut
+    if "n_chars" not in docs.columns:
+        return remove_repeated_passages(known, window=50).withColumn("text", text).select(names).toDF(*docs.columns)
+    n_chars = names[docs.columns.index("n_chars")]  # left out of the shuffle, since it is counted anew
+    cut = remove_repeated_passages(known.drop(n_chars), window=50).withColumn("text", text)
+    return cut.withColumn(n_chars, F.length("text").cast(docs.schema["n_chars"].dataType)).select(names).toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ id.
 Windows are first dealt out by the smallest hash of the short word groups in
 them: equal windows have equal smallest groups, and neighbouring windows mostly
 share theirs, so that a document falls into a few runs of windows. Runs whose
-group occurs in one document only are unique and drop out. The distinct
-remaining runs go to shards of bounded size. Each shard builds a compressed
+group occurs in one document only are unique and drop out, and those whose group
+has the same words around it everywhere need no search. The other distinct runs
+go to shards of bounded size. Each shard builds a compressed
 full-text index of its runs and searches all of them backwards, which gives
 every window the smallest document that has it. A word group with very many
 different runs around it is spread over several shards; their windows are then
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcursor.llm.fm_index import PassageIndex
@@ -111,16 +112,20 @@ def find_runs(documents: DataFrame, window: int) -> DataFrame:
     return documents.mapInArrow(work, "row long, doc_id long, start long, windows long, gram long, content long")
 
 
-def fetch_words(documents: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """``runs`` with their word hashes, taken from the documents that they name."""
-    wanted = runs.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "gram", "content", "first", "shard", "spread")).alias("runs"))
+def fetch_words(keyed: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """``runs`` with their word hashes, taken from the documents that they name.
+
+    The documents keep all their columns up to here: the texts are then dealt out
+    just as for the final cut, and Spark shuffles them once for both.
+    """
+    wanted = runs.groupBy(F.col("row").alias("cut")).agg(F.collect_list(F.struct("start", "windows", "gram", "content", "first", "shard", "spread")).alias("cut runs"))
 
     def work(batches):
         hashes = WordHashes()
         for batch in batches:
             for at in range(0, len(batch), SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
-                runs = part.column("runs")
+                runs = part.column("cut runs")
                 rows = runs.flatten()
                 begin = rows.field("start").to_numpy()
                 end = begin + rows.field("windows").to_numpy() + window - 1
@@ -130,7 +135,7 @@ def fetch_words(documents: DataFrame, runs: DataFrame, window: int) -> DataFrame
                 names = ["gram", "content", "first", "shard", "spread"]
                 yield pa.RecordBatch.from_arrays([*(rows.field(n) for n in names), pa.array(words, pa.binary())], [*names, "words"])
 
-    return documents.select("row", "text").join(wanted, "row").mapInArrow(work, "gram long, content long, first long, shard long, spread boolean, words binary")
+    return keyed.join(wanted, "cut").mapInArrow(work, "gram long, content long, first long, shard long, spread boolean, words binary")
 
 
 def search_shard(window: int):
@@ -160,28 +165,32 @@ def search_shard(window: int):
     return work
 
 
-def earlier_windows(documents: DataFrame, window: int) -> DataFrame:
-    """``(row, hits)``: for documents ``(row, doc_id, text)``, where windows of earlier documents are.
+def earlier_windows(keyed: DataFrame, window: int) -> DataFrame:
+    """``(row, hits)``: for documents ``(cut, doc_id, text, ...)``, ``cut`` being the row's key, where windows of earlier documents are.
 
     ``hits`` holds first windows and bit masks of the windows from there on.
     """
-    runs = cut_lineage(find_runs(documents.filter("doc_id IS NOT NULL"), window))
-    shared = runs.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    repeated = runs.join(shared.select("gram"), "gram", "left_semi")
+    alike = Window.partitionBy("gram")
+    runs = find_runs(keyed.filter("doc_id IS NOT NULL").select(F.col("cut").alias("row"), "doc_id", "text"), window)
+    repeated = runs.withColumn("low", F.min("doc_id").over(alike)).withColumn("high", F.max("doc_id").over(alike)).filter("low < high")
+    repeated = cut_lineage(repeated.drop("low", "high"))
     distinct = repeated.groupBy("gram", "content").agg(F.min(F.struct("doc_id", "row", "start", "windows")).alias("one"))
-    distinct = cut_lineage(distinct.select("gram", "content", F.col("one.doc_id").alias("first"), "one.row", "one.start", "one.windows"))
-    sizes = distinct.groupBy("gram").agg(F.count("*").alias("n"))
-    shards = distinct.count() // SHARD_RUNS + 1
+    distinct = distinct.select("gram", "content", F.col("one.doc_id").alias("first"), "one.row", "one.start", "one.windows")
+    distinct = cut_lineage(distinct.withColumn("n", F.count("*").over(alike)))
+    # Where all runs of a word group are equal, so are their windows: the first document is known.
+    equal = distinct.filter("n = 1").withColumn("mask", F.expr("shiftleft(1L, int(windows)) - 1"))
+    various = distinct.filter("n > 1")
+    shards = various.count() // SHARD_RUNS + 1
     parts = F.ceil(F.col("n") / SHARD_RUNS)
-    spread = distinct.join(sizes, "gram").withColumn("spread", F.col("n") > SHARD_RUNS)
-    spread = spread.withColumn("shard", F.pmod(F.xxhash64("gram", F.pmod("content", parts)), F.lit(shards)))
-    searched = fetch_words(documents, spread, window).groupBy("shard").applyInArrow(
+    dealt = various.withColumn("spread", F.col("n") > SHARD_RUNS)
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("gram", F.pmod("content", parts)), F.lit(shards)))
+    searched = fetch_words(keyed, dealt, window).groupBy("shard").applyInArrow(
         search_shard(window), "gram long, content long, mask long, first long, print long, spread boolean"
     )
-    searched = cut_lineage(searched)
-    apart = searched.filter("spread")
-    apart = apart.drop("first").join(apart.groupBy("print").agg(F.min("first").alias("first")), "print")
-    found = searched.filter("NOT spread").select("gram", "content", "mask", "first").unionByName(apart.select("gram", "content", "mask", "first"))
+    # Windows of spread groups meet by fingerprint; others keep the document that their shard found.
+    same = Window.partitionBy("gram", "print", F.when(~F.col("spread"), F.col("first")))
+    searched = searched.withColumn("first", F.min("first").over(same))
+    found = searched.select("gram", "content", "mask", "first").unionByName(equal.select("gram", "content", "mask", "first"))
     hits = repeated.join(found, ["gram", "content"]).filter("first < doc_id")
     return hits.groupBy("row").agg(F.collect_list(F.struct("start", "mask")).alias("hits"))
 
@@ -222,7 +231,6 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     if window > 64:
         raise ValueError("windows of more than 64 words do not fit the runs")
     keyed = documents.withColumn("cut", F.xxhash64("doc_id", "text"))
-    plain = keyed.select(F.col("cut").alias("row"), "doc_id", "text")
-    hits = earlier_windows(plain, window).withColumnRenamed("row", "cut").withColumnRenamed("hits", "cut hits")
+    hits = earlier_windows(keyed, window).withColumnRenamed("row", "cut").withColumnRenamed("hits", "cut hits")
     joined = keyed.join(hits, "cut", "left")
     return joined.withColumn("cut", keep_words(window)("text", "cut hits")).select(*[c for c in documents.columns if c != "cut"], "cut")

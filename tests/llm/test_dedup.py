@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logcursor.llm import simhash, substring_dedup
 from logcursor.llm.components import smallest_reachable
 from logcursor.llm.fm_index import PassageIndex
@@ -62,6 +64,32 @@ def test_passages_go_where_an_earlier_document_has_them(spark, monkeypatch, shar
     assert in_order(cut.select("doc_id", "cut.*").collect()) == in_order(without_repeats(rows, 12))
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, lambda docs: corpus_pipeline.cut_repeated_passages(docs.sparkSession, docs, "")])
+def test_texts_are_shuffled_once(spark, remove):
+    """The search for repeats and the final cut share one shuffle of the texts."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(1, passage, 0), (2, f"own {passage} words", 0), (3, f"{passage} end", 0)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = remove(spark.createDataFrame(rows, "doc_id long, text string, n_chars int"))
+        cut.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"ReusedExchange \[[^\]]*\btext#", cut._jdf.queryExecution().executedPlan().toString())
+
+
+def test_equal_surroundings_are_not_searched(spark, monkeypatch):
+    """Of copies, the first document is known; their words need not be fetched."""
+    fetched = []
+    fetch = substring_dedup.fetch_words
+    monkeypatch.setattr(substring_dedup, "fetch_words", lambda keyed, runs, window: fetched.append(runs.count()) or fetch(keyed, runs, window))
+    text = " ".join(f"c{i}" for i in range(200))
+    cut = remove_repeated_passages(spark.createDataFrame([(i, text) for i in (5, 3, 9)], "doc_id long, text string"))
+    assert sorted(cut.select("doc_id", "cut.n_removed").collect()) == [(3, 0), (5, 200), (9, 200)]
+    assert fetched == [0]
+
+
 def test_passage_index_finds_every_window():
     rng = np.random.default_rng(2)
     sizes = np.array([30, 9, 10, 55, 1])
