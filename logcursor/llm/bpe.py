@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from logcursor.llm.tables import text_udf
+from logcursor.llm.tables import keep_in_process, text_udf
 
 #: Memory for encoded words in each Python process, in bytes, about; longer words are not kept.
 WORD_CACHE, LONGEST_KEPT = 40_000_000, 64
@@ -235,12 +235,6 @@ def decoder(definition: str):
     return lambda ids: b"".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
-@lru_cache(maxsize=1)
-def shared_codec(definition: str) -> Codec:
-    """One codec for all tasks that a Python process runs."""
-    return Codec(definition)
-
-
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -254,7 +248,7 @@ def encode(text: Column, tokenizer: str) -> Column:
     definition = read_definition(tokenizer)
 
     def start():
-        codec = shared_codec(definition)
+        codec = keep_in_process(Codec, definition)
         return lambda texts: [codec.encode(t) for t in texts]
 
     return text_udf(start, "binary", pa.binary())(text)

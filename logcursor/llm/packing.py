@@ -19,7 +19,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from struct import pack
 from zlib import crc32
 
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from logcursor.llm.bpe import byte_letters, is_latin, word_pattern
-from logcursor.llm.tables import SLICE_ROWS
+from logcursor.llm.tables import SLICE_ROWS, keep_in_process
 from logcursor.workspace import cut_lineage
 
 WORD_CACHE = 1_000_000
@@ -107,12 +106,6 @@ class WordTokens(dict):
         return [b"".join([*map(self.__getitem__, (t or "").encode().split()), closing]) for t in texts]
 
 
-@lru_cache(maxsize=1)
-def shared_tokens(definition: str) -> WordTokens:
-    """One cache of words for all tasks that a Python process runs."""
-    return WordTokens(definition)
-
-
 def pack_histogram(counts: dict[int, int], size: int) -> np.ndarray:
     """Where pieces go: rows of length, first rank, number of pieces, first sequence, offset.
 
@@ -146,7 +139,7 @@ def cut_into_pieces(documents: DataFrame, definition: str, closing_id: int, size
     closing = np.array([closing_id], "<u4").tobytes()
 
     def work(batches):
-        words, task = shared_tokens(definition), TaskContext.get().partitionId()
+        words, task = keep_in_process(WordTokens, definition), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
         for batch in batches:
             for at in range(0, len(batch), SLICE_ROWS):

@@ -12,6 +12,23 @@ from pyspark.sql import functions as F
 SLICE_ROWS = 512
 
 
+#: What this process keeps for its next tasks, by the function that made it and what it was given.
+kept: dict = {}
+
+
+def keep_in_process(make: Callable, given: str):
+    """``make(given)``, once for all tasks that a Python process runs with it.
+
+    One such thing is kept at a time. Tasks that gather much of their own call
+    ``kept.clear()`` first: Spark reuses the process for other jobs, and what one
+    of them left behind would take memory from the next.
+    """
+    if (make, given) not in kept:
+        kept.clear()
+        kept[make, given] = make(given)
+    return kept[make, given]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logcursor.llm.calibration import fit_logistic, sigmoid
-from logcursor.llm.tables import labelled_sample, text_udf
+from logcursor.llm.tables import kept, labelled_sample, text_udf
 
 LETTERS = 1 << 14
 #: Offsets of the second and third letter after the first, and what the skipped letters cost.
@@ -182,6 +182,7 @@ class WordValues:
     """Looks words up in a table that ``work`` fills for many new words at a time."""
 
     def __init__(self, work) -> None:
+        kept.clear()
         self.work, self.numbers, self.table = work, WordNumbers(), None
 
     def of(self, texts: list[list[str]]) -> list[np.ndarray]:
@@ -191,7 +192,7 @@ class WordValues:
         numbers = self.numbers
         places = [np.array([numbers[w] for w in words], np.int64) for words in texts]
         new, numbers.new = numbers.new, []
-        parts = [self.work(new[at : at + 4096]) for at in range(0, len(new), 4096)]
+        parts = [self.work(new[at : at + 512]) for at in range(0, len(new), 512)]
         if parts:
             self.table = np.concatenate(parts if self.table is None else [self.table, *parts])
         return [self.table[p] if len(p) else p for p in places]
@@ -256,7 +257,8 @@ def choose_landmarks(sample: DataFrame, count: int) -> dict[str, int]:
     words = [r["word"] for r in best]
     taken: list[int] = []
     if words:
-        alike = Landmarks(words).similarity(words)
+        # A few landmarks at a time: the driver needn't hold the tables of all.
+        alike = np.concatenate([Landmarks(words[at : at + 64]).similarity(words) for at in range(0, len(words), 64)], axis=1)
         for i in range(len(words)):
             if len(taken) < count and (not taken or alike[i, taken].max() < 0.4):
                 taken.append(i)
@@ -268,7 +270,7 @@ def harmless_words(sample: DataFrame, marks: Landmarks) -> frozenset[str]:
 
     def work(texts: list) -> list[list[str]]:
         words = sorted({NOT_LETTERS.sub("", w) for t in texts for w in words_of(t)})
-        found = [words[i] for at in range(0, len(words), 4096) for i in at + np.flatnonzero(marks.compare(words[at : at + 4096])[1].any(1))]
+        found = [words[i] for at in range(0, len(words), 512) for i in at + np.flatnonzero(marks.compare(words[at : at + 512])[1].any(1))]
         return [found] + [[]] * (len(texts) - 1)
 
     found = sample.filter("label = 0").select(F.explode(text_udf(lambda: work, "array<string>", pa.list_(pa.string()))("text")).alias("word"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
+import weakref
 from zlib import crc32
 
 import numpy as np
@@ -11,14 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logcursor.llm import packing
+from logcursor.llm import packing, tables
 from logcursor.llm.bpe import Codec, decode, encode, read_definition
 from logcursor.llm.html_text import main_text
 from logcursor.llm.language_id import fit_language
 from logcursor.llm.packing import pack_documents, pack_histogram
 from logcursor.llm.quality_classifier import fit_quality
 from logcursor.llm.quality_rules import describe, fit_rules, passes, statistics
-from logcursor.llm.toxicity import Landmarks, fit_toxicity
+from logcursor.llm.toxicity import Landmarks, ToxicityModel, fit_toxicity
 
 LETTERS = "aabbtheinoé  \t\n\r\x0b\x1c\x85\xa0　'sreveA1²三́ß😀.,!_"
 ODD_TEXTS = [None, "", " \n\t", "<|endoftext|>", "x<|endoftext|> y", "a" * 5000, "the end " * 3000, "😀é\n\n  b"]
@@ -71,6 +73,16 @@ def test_words_encode_alike_when_the_cache_is_full(monkeypatch):
         assert len(words) <= 50 and len(words.parts) <= 50
 
 
+def test_toxicity_frees_the_words_that_packing_kept():
+    """Both run in the same reused processes, one after the other; together their words take too much memory."""
+    definition = read_definition(tokenizer("word_bpe_49k.json"))
+    words = weakref.ref(tables.keep_in_process(packing.WordTokens, definition))
+    assert tables.keep_in_process(packing.WordTokens, definition) is words()  # the next packing task still has them
+    ToxicityModel(Landmarks(["idiot"]), np.ones(1), 0.0).scorer()
+    gc.collect()
+    assert words() is None
+
+
 def test_histogram_packing_fills_packs():
     rng = np.random.default_rng(3)
     # As with documents, short ones are the most frequent.
