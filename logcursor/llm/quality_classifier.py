@@ -30,6 +30,8 @@ from logcursor.llm.tables import labelled_sample, text_udf
 
 SLOTS = 1 << 15
 WIDTH = 48
+#: So many slots' vectors travel together.
+SLOTS_A_ROW = 1 << 10
 WORD_CACHE = 1_000_000
 #: A word and the marks after it; marks alone are words, too.
 PARTS = re.compile(r"(\w+|[^\w]+)(.*)", re.DOTALL)
@@ -66,10 +68,16 @@ def index_vectors() -> np.ndarray:
     return out
 
 
-def context_sums(sample: DataFrame, tasks: int = 6) -> np.ndarray:
-    """For each slot, the sum of the random vectors of its neighbours in the sample.
+def unit_length(rows: np.ndarray) -> np.ndarray:
+    return (rows / np.maximum(np.sqrt((rows**2).sum(1, keepdims=True)), 1e-9)).astype(np.float32)
 
-    Every task sums up its own texts and sends one table of fixed size.
+
+def context_vectors(sample: DataFrame, tasks: int = 6) -> DataFrame:
+    """``(slot, vectors)``: meaning vectors of ``SLOTS_A_ROW`` slots from ``slot`` on.
+
+    A slot's vector is its own random vector plus those of its neighbours in the
+    sample, at length one. Every task sums up its own texts; the sums are added
+    up range by range, so that no table but the finished one leaves the tasks.
     """
 
     def sums(batches):
@@ -88,20 +96,27 @@ def context_sums(sample: DataFrame, tasks: int = 6) -> np.ndarray:
                 order = np.argsort(slot, kind="stable")
                 starts = np.flatnonzero(np.diff(slot[order], prepend=-1))
                 total[slot[order[starts]]] += np.add.reduceat(np.concatenate([around, index[word]])[order], starts)
-        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+        for at in range(0, SLOTS, SLOTS_A_ROW):
+            yield pa.RecordBatch.from_pydict({"slot": [at], "sums": [total[at : at + SLOTS_A_ROW].tobytes()]})
+
+    def add(parts: pa.Table) -> pa.Table:
+        at = parts["slot"][0].as_py()
+        total = index_vectors()[at : at + SLOTS_A_ROW].astype(np.float64)
+        for part in parts["sums"]:
+            total += np.frombuffer(part.as_py(), np.float32).reshape(-1, WIDTH)
+        return pa.table({"slot": [at], "vectors": [unit_length(total).tobytes()]})
 
-    total = np.zeros((SLOTS, WIDTH))
-    for row in sample.select("text").repartition(tasks).mapInArrow(sums, "sums binary").collect():
-        total += np.frombuffer(row["sums"], np.float32).reshape(SLOTS, WIDTH)
-    return total
+    parts = sample.select("text").repartition(tasks).mapInArrow(sums, "slot long, sums binary")
+    return parts.groupBy("slot").applyInArrow(add, "slot long, vectors binary")
 
 
 def word_vectors(sample: DataFrame) -> np.ndarray:
-    total = context_sums(sample) + index_vectors()
-    length = np.sqrt((total**2).sum(1, keepdims=True))
-    total /= np.maximum(length, 1e-9)
-    total[0] = 0
-    return total.astype(np.float32)
+    vectors = unit_length(index_vectors())  # all there is without any text
+    rows = context_vectors(sample).toArrow()
+    for at, part in zip(rows["slot"].to_pylist(), rows["vectors"], strict=True):
+        vectors[at : at + SLOTS_A_ROW] = np.frombuffer(part.as_buffer(), np.float32).reshape(-1, WIDTH)
+    vectors[0] = 0
+    return vectors
 
 
 def pooler(vectors: np.ndarray):
@@ -183,7 +198,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
 
     rows = sample.select("label", text_udf(pooled, "array<float>", pa.list_(pa.float32()))("text").alias("x")).toArrow()
     width = 3 * WIDTH + 3
-    x = np.array(rows["x"].to_pylist(), np.float64).reshape(-1, width)
+    x = rows["x"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, width)
     y = rows["label"].to_numpy().astype(np.float64)
     if not len(y) or y.min() == y.max():
         sure = 30.0 if len(y) and y[0] > 0 else -30.0

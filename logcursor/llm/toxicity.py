@@ -106,6 +106,8 @@ class Landmarks:
     A word that begins and ends like one of the ``insults`` among them and holds
     all its letters in order, with others in between, is taken for that insult
     in disguise, unless it is one of the ``harmless`` words.
+
+    Tasks are sent the words only and make the tables, which are far larger, anew.
     """
 
     words: list[str]
@@ -124,6 +126,9 @@ class Landmarks:
         self.any_plain = self.plain.max(1)
         self.needed = np.where(sought, self.plain.sum(0), np.inf)
 
+    def __reduce__(self) -> tuple:
+        return Landmarks, (self.words, self.insults, self.harmless)
+
     def near(self, words: list[str]) -> np.ndarray:
         """Places of the words that can reach the least similarity to any landmark, or hold one."""
         top, size, shared = np.zeros(len(words)), np.full(len(words), 1e-9), np.zeros(len(words))
@@ -313,7 +318,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
         return work
 
     rows = sample.select("label", text_udf(nearest, "array<float>", pa.list_(pa.float32()))("text").alias("x")).toArrow()
-    x = np.array(rows["x"].to_pylist(), np.float64).reshape(-1, len(words))
+    x = rows["x"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, len(words))
     y = rows["label"].to_numpy().astype(np.float64)
     alone = np.repeat(marks.similarity(words), list(insults.values()), axis=0)
     x, y = np.concatenate([x, alone]), np.concatenate([y, np.ones(len(alone))])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import gc
 import os
+import pickle
 import random
+import tracemalloc
 import weakref
 from zlib import crc32
 
@@ -18,7 +20,7 @@ from logcursor.llm.bpe import Codec, decode, encode, read_definition
 from logcursor.llm.html_text import main_text
 from logcursor.llm.language_id import fit_language
 from logcursor.llm.packing import pack_documents, pack_histogram
-from logcursor.llm.quality_classifier import fit_quality
+from logcursor.llm.quality_classifier import SLOTS, WIDTH, WordSlots, fit_quality, index_vectors, slots_of, word_vectors
 from logcursor.llm.quality_rules import describe, fit_rules, passes, statistics
 from logcursor.llm.toxicity import Landmarks, ToxicityModel, fit_toxicity
 
@@ -83,6 +85,39 @@ def test_toxicity_frees_the_words_that_packing_kept():
     assert words() is None
 
 
+def test_landmarks_are_sent_to_tasks_without_their_tables():
+    """A driver with little memory would otherwise hold many megabytes for each column that uses them."""
+    marks = Landmarks(["clown", "loser"], frozenset({"clown"}), frozenset({"crlown"}))
+    sent = pickle.dumps(marks)
+    assert len(sent) < 1000
+    words = ["clown", "clxown", "crlown", "losers", "other"]
+    assert (pickle.loads(sent).similarity(words) == marks.similarity(words)).all()
+
+
+def test_word_vectors_reach_the_driver_as_one_table(spark):
+    """Each task has a table of its own; the driver must not have to hold all of them."""
+    rng = random.Random(5)
+    texts = [None, "", "one", *(" ".join(rng.choices(["red", "green,", "blue.", "ink", "!"], k=rng.randint(1, 30))) for _ in range(40))]
+    index, total = index_vectors(), np.zeros((SLOTS, WIDTH))
+    for text in texts:
+        word, marks = slots_of(text, WordSlots())
+        for i in range(len(word)):
+            around = sum((index[word[j]] for j in range(max(0, i - 2), min(len(word), i + 3)) if j != i), index[marks[i]])
+            total[word[i]] += around
+            total[marks[i]] += index[word[i]]
+    total += index
+    total[0] = 0
+    sample = spark.createDataFrame([(t,) for t in texts], "text string")
+    tracemalloc.start()
+    try:
+        vectors = word_vectors(sample)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(vectors, total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9), atol=1e-6)
+    assert most < 6 * vectors.nbytes
+
+
 def test_histogram_packing_fills_packs():
     rng = np.random.default_rng(3)
     # As with documents, short ones are the most frequent.
