Count deliveries between two commits together in crash_exposure

Symptom: crash_exposure wrote 170 MB and read 192 MB of shuffle data for 0.09 GB of input, and took 834 CPU seconds a GB.
Evidence: The log was scanned and shuffled three times and the deliveries twice, because each use filtered missing keys differently; every received record was then copied once per digit of its offset. Three quarters of the log lay in partitions without any delivery.
Fix: Keep only log records between a partition's first delivery and its last delivery or position before the shuffle, give all uses the same filters so that they share it, and count records received between the same two commits together before copying them per digit.
Effect: at 1 GB of input CPU 1063 -> 460 s, shuffle 1.73 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.21 GB, longest task 33 -> 5 s, peak JVM execution memory of a task 537 -> 386 MB; at 6 GB of input CPU 4555 -> 1340 s, shuffle 10.89 -> 2.88 GB, spill 0.09 -> 0.04 GB, read 3.19 -> 1.24 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 1376 -> 1682 MB; with hot keys, at 1 GB of input CPU 968 -> 411 s, shuffle 1.61 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.20 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 495 -> 353 MB.

@@ -6,7 +6,9 @@ of joining commits to deliveries, offsets are written in base 16. One offset is
 greater than another exactly if, at the first digit in which they differ, its
 digit is: so for each digit place the records and commits that share all higher
 digits are put in order of time, and running counts per digit give the rest.
-Every record is copied once per digit place, whatever the number of commits.
+All that matters of a record's time is which commits came before it. Records
+received between the same two commits are therefore counted together before
+they are copied, once per digit place.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logcursor.operators.joins import bounded_broadcast
 from logcursor.operators.positions import valid_commits
 from logcursor.operators.records import distinct_offsets
 from logcursor.operators.sequence import with_prefix
 from logcursor.schema import ADDRESS, GROUP_PARTITION, PARTITION_KEY
 from logcursor.sources import LogTables
+from logcursor.workspace import cut_lineage
 
 DIGIT_BITS = 4
 #: Running counts are taken per stretch of this many microseconds, then carried on.
@@ -36,23 +40,37 @@ def count_at_or_after(points: DataFrame, asked: DataFrame, keys: list[str], digi
     ``digits`` digits. ``id`` tells the rows of ``asked`` with the same keys apart.
     """
     both = points.select(*keys, "x", "t", F.lit(None).cast("long").alias("id")).unionByName(asked.select(*keys, "x", "t", "id"))
-    places = both.withColumn("place", F.explode(F.array(*[F.lit(i) for i in range(digits)])))
-    digit = F.expr(f"(x >> ({DIGIT_BITS} * place)) & {(1 << DIGIT_BITS) - 1}")
+    is_asked = F.col("id").isNotNull().cast("long")
+    # At one time, what is asked comes after the points.
+    timed = both.withColumn("at", F.col("t") * 2 + is_asked)
+    turns = with_prefix(timed, keys, "at", [("turn", "sum", is_asked, False)], block_size=2 * TIME_BLOCK)
+    numbers = range(1 << DIGIT_BITS)
+    last = F.expr(f"x & {numbers[-1]}")
+    # Points between the same two rows of ``asked`` differ only in their offsets; where only the last digit differs, they share a row.
+    merged = turns.groupBy(
+        *keys,
+        (F.col("turn") * 2 + is_asked).alias("at"),
+        "id",
+        F.expr(f"x >> {DIGIT_BITS}").alias("rest"),
+        F.when(F.col("id").isNotNull(), last).alias("last"),
+    ).agg(F.count_if(F.col("id").isNull()).alias("points"), *[F.count_if(F.col("id").isNull() & (last == d)).alias(f"points{d}") for d in numbers])
+    places = merged.withColumn("place", F.explode(F.array(*[F.lit(i) for i in range(digits)])))
+    at_last = F.col("place") == 0
+    digit = F.expr(f"(rest >> ({DIGIT_BITS} * (place - 1))) & {numbers[-1]}")
     rows = places.select(
         *keys,
         "place",
-        F.expr(f"(x >> ({DIGIT_BITS} * place)) >> {DIGIT_BITS}").alias("higher"),
-        digit.alias("digit"),
-        # At one time, what is asked comes after the points.
-        (F.col("t") * 2 + F.col("id").isNotNull().cast("long")).alias("at"),
+        F.expr(f"rest >> ({DIGIT_BITS} * place)").alias("higher"),
+        F.when(at_last, F.col("last")).otherwise(digit).alias("digit"),
+        "at",
         "id",
+        *[F.when(at_last, F.col(f"points{d}")).when(digit == d, F.col("points")).otherwise(0).alias(f"points{d}") for d in numbers],
     )
-    is_point = F.col("id").isNull()
-    specs = [(f"n{d}", "sum", (is_point & (F.col("digit") == d)).cast("long"), True) for d in range(1 << DIGIT_BITS)]
-    counted = with_prefix(rows, [*keys, "place", "higher"], "at", specs, block_size=2 * TIME_BLOCK).where("id IS NOT NULL")
+    specs = [(f"n{d}", "sum", F.col(f"points{d}"), True) for d in numbers]
+    counted = with_prefix(rows, [*keys, "place", "higher"], "at", specs).where("id IS NOT NULL")
     # The offset itself counts too, at its last digit.
-    after = sum((F.when((F.col("digit") < d) | ((F.col("digit") == d) & (F.col("place") == 0)), F.col(f"n{d}")).otherwise(0) for d in range(1 << DIGIT_BITS)), F.lit(0))
-    whole = sum((F.col(f"n{d}") for d in range(1 << DIGIT_BITS)), F.lit(0))
+    after = sum((F.when((F.col("digit") < d) | ((F.col("digit") == d) & at_last), F.col(f"n{d}")).otherwise(0) for d in numbers), F.lit(0))
+    whole = sum((F.col(f"n{d}") for d in numbers), F.lit(0))
     found = counted.groupBy(*keys, "id").agg(F.sum(after).alias("n_after"), F.sum(F.when(F.col("place") == digits - 1, whole)).alias("n_by"))
     return asked.join(found, [*keys, "id"])
 
@@ -74,14 +92,15 @@ def crash_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     are not reported.
     """
     t = LogTables(spark, base_dir)
-    log = distinct_offsets(t.log)
     commits = valid_commits(t.commits).dropDuplicates([*GROUP_PARTITION, "commit_seq"]).select(*GROUP_PARTITION, "commit_seq", "next_offset", "committed_at")
-    firsts = t.deliveries.groupBy(*GROUP_PARTITION).agg(F.min("offset").alias("first"))
-    received = t.deliveries.groupBy(*GROUP_PARTITION, "offset").agg(F.min("delivered_at").alias("at")).join(log, ADDRESS)
-    asked = commits.join(firsts, GROUP_PARTITION).withColumn("id", F.col("commit_seq"))
-    top = t.deliveries.agg(F.greatest(F.max("offset"), F.lit(0))).first()[0] or 0
-    highest = max(top, commits.agg(F.max("next_offset")).first()[0] or 0)
-    digits = max(1, -(-highest.bit_length() // DIGIT_BITS))
+    extents = t.deliveries.groupBy(*GROUP_PARTITION).agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    asked = cut_lineage(commits.join(extents, GROUP_PARTITION).withColumn("id", F.col("commit_seq")))
+    # Only what lies between a partition's first delivery and its last delivery or position can count.
+    spans = asked.groupBy(*PARTITION_KEY).agg(F.min("first").alias("low"), F.max(F.greatest("last", "next_offset")).alias("high"))
+    n_spans, highest = spans.agg(F.count("*"), F.max("high")).first()
+    digits = max(1, -(-max(highest or 0, 0).bit_length() // DIGIT_BITS))
+    log = distinct_offsets(t.log.join(bounded_broadcast(spans, n_spans), PARTITION_KEY).where("offset BETWEEN low AND high"))
+    received = t.deliveries.where("group_id IS NOT NULL").join(log, ADDRESS).groupBy(*GROUP_PARTITION, "offset").agg(F.min("delivered_at").alias("at"))
     counted = count_at_or_after(
         received.select(*GROUP_PARTITION, F.col("offset").alias("x"), micros(F.col("at")).alias("t")),
         asked.withColumns({"x": F.col("next_offset"), "t": micros(F.col("committed_at"))}),
