Flag landed log rows in one pass in land_raw_log

Symptom: land_raw_log wrote 439 MB and read 605 MB of shuffle data for 0.08 GB of input, and took 480 CPU seconds a GB.
Evidence: The log was scanned once for rows without an address and once for the others. These were shuffled by address, read twice to join each address's number of versions back, and shuffled by address again to drop repeats.
Fix: Sort each address's rows by content in one window, which tells both whether they are all identical and which one to keep. Rows without an address go through the same scan, spread over all tasks.
Effect: at 1 GB of input CPU 690 -> 548 s, shuffle 4.42 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3022 -> 2072 s, shuffle 26.65 -> 18.13 GB, spill 0.00 -> 0.00 GB, read 25.10 -> 25.11 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 699 -> 521 s, shuffle 4.42 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -6,7 +6,7 @@ output folder is given, and returns what it wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -275,31 +275,32 @@ def land_raw_log(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     declared = pos.declared_partitions(t.partitions).withColumn("_declared", F.lit(True))
     n_declared = t.partitions.count()
     complete = F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
-    # Rows without a full address need no grouping; keeping them out of the
-    # address shuffle stops a mass of NULL keys from landing in one task.
-    missing = raw.where(~complete).withColumn("reason", F.lit("missing_address"))
-    by_address = raw.where(complete).repartition(*ADDRESS)
-    versions = by_address.dropDuplicates().groupBy(*ADDRESS).agg(F.count("*").alias("_versions"))
-    keyed = (
-        by_address.join(versions, ADDRESS, "left")
+    # Rows without a full address belong to no group; a number of their own stops a mass of them from landing in one task.
+    alone = F.when(~complete, F.monotonically_increasing_id())
+    content = [c for c in LOG_SCHEMA.fieldNames() if c not in ADDRESS]
+    rows = Window.partitionBy(*ADDRESS, "_alone").orderBy(*content)
+    # All rows of an address are identical exactly if each is both a first and a last one in the order of their content.
+    identical = (F.rank().over(rows) == 1) & (F.cume_dist().over(rows) == 1)
+    flagged = (
+        raw.withColumn("_alone", alone)
+        .select(*LOG_SCHEMA.fieldNames(), identical.alias("_identical"), F.row_number().over(rows).alias("_copy"))
         .join(bounded_broadcast(declared, n_declared), PARTITION_KEY, "left")
         .withColumn(
             "reason",
-            F.when(F.col("offset") < 0, F.lit("negative_offset"))
+            F.when(~complete, F.lit("missing_address"))
+            .when(F.col("offset") < 0, F.lit("negative_offset"))
             .when(F.col("_declared").isNull(), F.lit("undeclared_partition"))
-            .when(F.col("_versions") > 1, F.lit("conflicting_versions")),
+            .when(~F.col("_identical"), F.lit("conflicting_versions")),
         )
-        .drop("_versions", "_declared")
+        .drop("_identical", "_declared")
     )
-    flagged = keyed.unionByName(missing)
     # Used by both writes; kept for their duration (recomputed if an executor is lost).
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+        flagged.where(F.col("reason").isNotNull()).drop("_copy").write.mode("overwrite").parquet(f"{out}/quarantine")
         clean = (
-            flagged.where(F.col("reason").isNull())
-            .drop("reason")
-            .dropDuplicates(ADDRESS)
+            flagged.where(F.col("reason").isNull() & (F.col("_copy") == 1))
+            .drop("reason", "_copy")
             .withColumn("timestamp", F.when(no_time_set("timestamp"), F.lit(None)).otherwise(F.col("timestamp")))
         )
         by_log_partition(clean.select(*LOG_SCHEMA.fieldNames())).write.mode("overwrite").partitionBy(*PARTITION_KEY).parquet(f"{out}/clean")

@@ -1,12 +1,16 @@
 """Writing jobs: results against SQL statements, and what they leave behind."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from logcursor.plans import maintenance as m
+from logcursor.schema import LOG_SCHEMA
 from logcursor.sinks.commits import CommitLog
 from tests.conftest import data_dir
 from tests.oracle import assert_same, canon_rows, duck, utf8
+from tests.test_scans import plan_of
 
 DATASETS = ["sf0.01", "odd"]
 
@@ -114,10 +118,6 @@ def test_write_lines(spark, scratch):
 
 
 def test_land_raw_log_quarantines_each_kind(spark, scratch):
-    import datetime as dt
-
-    from logcursor.schema import LOG_SCHEMA
-
     base = data_dir("odd")
     t = dt.datetime(2026, 3, 2)
     no_time = dt.datetime(1969, 12, 31, 23, 59, 59, 999000)
@@ -139,3 +139,30 @@ def test_land_raw_log_quarantines_each_kind(spark, scratch):
     assert reasons == sorted(
         ["missing_address", "negative_offset", "undeclared_partition", "conflicting_versions", "conflicting_versions"]
     )
+
+
+def test_land_raw_log_reads_and_shuffles_the_rows_once(spark, scratch, monkeypatch):
+    """Made-up rows, some of them repeated; the plan is that of the rows kept for both writes."""
+    time = dt.datetime(2026, 3, 2)
+    header = [(("h", bytearray(b"1")),), (("h", bytearray(b"2")),)]
+    rows = [
+        *[(None, None, None, None, None, time, 0, None)] * 40,
+        *[("meter-readings", None, 1, None, bytearray(b"v"), time, 0, None)] * 2,
+        *[("meter-readings", 0, 1, None, None, time, 0, list(header[0]))] * 3,  # one record, landed three times
+        *[("meter-readings", 0, 2, None, None, time, 0, list(header[0]))] * 2,  # these two kinds differ in a header
+        ("meter-readings", 0, 2, None, None, time, 0, list(header[1])),
+        ("meter-readings", 0, 3, None, None, time, 0, None),  # a missing value is not an empty one
+        ("meter-readings", 0, 3, None, bytearray(), time, 0, None),
+        ("meter-readings", 0, 3, None, bytearray(b"v"), time, 0, None),
+    ]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{scratch}/landed")
+    frame, plans = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: plans.append(plan_of(df)) or persist(df, *level))
+    clean = m.land_raw_log(spark, data_dir("odd"), out_dir=f"{scratch}/out", log_path=f"{scratch}/landed").collect()
+    assert [(r.topic, r.partition, r.offset) for r in clean] == [("meter-readings", 0, 1)]
+    reasons = spark.read.parquet(f"{scratch}/out/quarantine").groupBy("reason").count().collect()
+    assert {r.reason: r["count"] for r in reasons} == {"missing_address": 42, "conflicting_versions": 6}
+    (plan,) = plans
+    assert plan.count("/landed]") == 1
+    assert plan.count("Exchange hashpartitioning(") == 2  # the rows, and the declared partitions
