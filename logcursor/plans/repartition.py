@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from logcursor.operators.joins import bounded_broadcast
 from logcursor.operators.positions import current_commits
@@ -76,15 +77,19 @@ def repartition_topic(
     """
     t, ws = LogTables(spark, base_dir), Workspace(spark, "repartition")
     count = partitions or max(1, 2 * t.partitions.where(F.col("topic") == topic).select("partition").distinct().count())
-    log = t.log.where(F.col("topic") == topic)
     goes_to = F.coalesce(F.crc32("key"), F.col("partition")) % count
-    places = latest_facts(log, {"time": F.col("timestamp"), "new_partition": goes_to.cast("int")}, ("value", "key"))
-    reached = with_prefix(places, PARTITION_KEY, "offset", [("reached", "max", F.col("time"), True)]).drop("time")
-    numbered = cut_lineage(number_rows(reached, "new_partition", ["reached", "partition", "offset"], "new_offset").drop("reached"))
-    moved = latest_versions(log).join(numbered, ADDRESS).withColumnsRenamed({"partition": "old_partition", "offset": "old_offset"})
-    moved = moved.withColumnsRenamed({"new_partition": "partition", "new_offset": "offset"}).select(*MOVED_SCHEMA.fieldNames())
     path = log_dir or ws("log")
-    moved.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset").write.partitionBy("partition").parquet(path)
+    # Read for the numbers and again for the new log; kept on disk meanwhile, dealt out by address as both need it.
+    records = latest_versions(t.log.where(F.col("topic") == topic)).persist(StorageLevel.DISK_ONLY)
+    try:
+        places = latest_facts(records, {"time": F.col("timestamp"), "new_partition": goes_to.cast("int")}, ("value", "key"))
+        reached = with_prefix(places, PARTITION_KEY, "offset", [("reached", "max", F.col("time"), True)]).drop("time")
+        numbered = cut_lineage(number_rows(reached, "new_partition", ["reached", "partition", "offset"], "new_offset").drop("reached"))
+        moved = records.join(numbered, ADDRESS).withColumnsRenamed({"partition": "old_partition", "offset": "old_offset"})
+        moved = moved.withColumnsRenamed({"new_partition": "partition", "new_offset": "offset"}).select(*MOVED_SCHEMA.fieldNames())
+        moved.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset").write.partitionBy("partition").parquet(path)
+    finally:
+        records.unpersist()
     current = current_commits(t.commits if commits_dir is None else run_commit_log(t, ws, commits_dir).read()).where(F.col("topic") == topic)
     positions = moved_positions(numbered, cut_lineage(current.select("group_id", *PARTITION_KEY, "next_offset")), count)
     run_commit_log(t, ws, commits_dir).append(positions, metadata="repartitioned", return_rows=False)
